@@ -1,0 +1,175 @@
+"""The training rows as a DataFrame of packed blocks, and the passes that Spark makes over them.
+
+A block holds a few ten thousand rows at one byte per input, with each row's current margin under
+every model. Passes keep no state in the executors: a lost task is simply run again from the latest
+checkpoint of the blocks.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from tillwatch.models.batches import INPUTS, pack_inputs, rebatch
+from tillwatch.models.binning import Bins
+from tillwatch.models.growth import Sapling
+from tillwatch.workspace import materialize
+
+_ROWS_PER_BLOCK = 40_000
+
+# Histograms are summed in stages, each task adding up about this many, until this many remain.
+FAN_IN = 16
+
+# Gradients are rounded to multiples of this. Their sums are then exact for billions of rows, so
+# the model does not depend on how the rows are spread over tasks.
+_GRADIENT_UNIT = 2.0**-20
+
+_BLOCK_SCHEMA = "binned binary, is_fraud binary, fold binary, margins binary"
+
+
+class Learner(NamedTuple):
+    """What a pass needs to know about one model in training."""
+
+    index: int
+    held_out_fold: int
+    unapplied: list[Sapling]
+    growing: list[Sapling]
+
+
+class TrainingBlocks:
+    """Binned training rows on the executors. Use as a context manager, to release their cache."""
+
+    def __init__(
+        self, rows: DataFrame, label: str, bins: Sequence[Bins], models: int, fraud_weight: float
+    ):
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in rebatch(batches, _ROWS_PER_BLOCK):
+                binned = np.stack([b.assign(batch[INPUTS].field(b.name)) for b in bins])
+                is_fraud, fold = batch[label].to_numpy() == 1, batch["fold"].to_numpy()
+                margins = np.zeros((models, len(batch)))
+                yield _Block(binned, is_fraud, fold.astype(np.uint8), margins).to_arrow()
+
+        self._bin_counts = [b.size for b in bins]
+        self._fraud_weight = fraud_weight
+        self._partitions = rows.rdd.getNumPartitions()
+        packed = pack_inputs(rows, [b.name for b in bins], [label, "fold"])
+        self._blocks = materialize(packed.mapInArrow(pack, _BLOCK_SCHEMA)).persist()
+
+    def __enter__(self) -> "TrainingBlocks":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._blocks.unpersist()
+
+    def histogram(self, learners: Sequence[Learner]) -> np.ndarray:
+        """One pass: gradient sums for the lowest nodes of all growing trees, one after another."""
+        bin_counts, fraud_weight = self._bin_counts, self._fraud_weight
+
+        def summarise(block: _Block) -> np.ndarray:
+            parts = (_histograms(block, learner, bin_counts, fraud_weight) for learner in learners)
+            return np.concatenate([part for of_learner in parts for part in of_learner], axis=1)
+
+        partial = self._blocks.mapInArrow(
+            lambda batches: _total(map(summarise, _read_blocks(batches))), "sums binary"
+        )
+        parts = self._partitions
+        while parts > FAN_IN:
+            parts = math.ceil(parts / FAN_IN)
+            partial = partial.repartition(parts).mapInArrow(
+                lambda batches: _total(_read_sums(batches)), "sums binary"
+            )
+        return sum(_read_sums(partial.toArrow().to_batches())).reshape(3, -1, sum(bin_counts))
+
+    def apply_trees(self, learners: Sequence[Learner]) -> None:
+        """Add the finished trees to the stored margins, which also cuts the lineage."""
+
+        def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _read_blocks(batches):
+                margins = block.margins.copy()
+                for learner in learners:
+                    margins[learner.index] = _margins(learner, block.binned, block.margins)
+                yield block._replace(margins=margins).to_arrow()
+
+        earlier = self._blocks
+        self._blocks = materialize(earlier.mapInArrow(advance, _BLOCK_SCHEMA)).persist()
+        earlier.unpersist()
+        for learner in learners:
+            learner.unapplied.clear()
+
+
+class _Block(NamedTuple):
+    binned: np.ndarray
+    is_fraud: np.ndarray
+    fold: np.ndarray
+    margins: np.ndarray
+
+    def to_arrow(self) -> pa.RecordBatch:
+        return pa.record_batch({name: [part.tobytes()] for name, part in self._asdict().items()})
+
+
+def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
+    for batch in batches:
+        for cells in zip(*batch.columns, strict=True):
+            binned, is_fraud, fold, margins = (
+                np.frombuffer(cell.as_buffer(), dtype)
+                for cell, dtype in zip(cells, (np.uint8, bool, np.uint8, float), strict=True)
+            )
+            shape = (-1, len(fold))
+            yield _Block(binned.reshape(shape), is_fraud, fold, margins.reshape(shape))
+
+
+def _read_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return (np.frombuffer(cell.as_buffer()) for batch in batches for cell in batch["sums"])
+
+
+def _total(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """One row with the sum of the parts, or no row if there are none."""
+    first = next(parts, None)
+    if first is not None:
+        yield pa.record_batch({"sums": [sum(parts, first).tobytes()]})
+
+
+def _margins(learner: Learner, binned: np.ndarray, stored: np.ndarray) -> np.ndarray:
+    steps = (tree.values.take(tree.slots(binned)) for tree in learner.unapplied)
+    return sum(steps, stored[learner.index])
+
+
+def _histograms(
+    block: _Block, learner: Learner, bin_counts: Sequence[int], fraud_weight: float
+) -> Iterator[np.ndarray]:
+    """One histogram for each growing tree, over the block's rows outside the held-out fold."""
+    fitting = np.flatnonzero(block.fold != learner.held_out_fold)
+    binned, is_fraud = block.binned.take(fitting, axis=1), block.is_fraud[fitting]
+    probability = 1 / (1 + np.exp(-_margins(learner, binned, block.margins.take(fitting, axis=1))))
+    weight = np.where(is_fraud, fraud_weight, 1.0)
+    derivatives = weight * (probability - is_fraud), weight * probability * (1 - probability)
+    addends = [np.rint(values / _GRADIENT_UNIT) * _GRADIENT_UNIT for values in derivatives]
+
+    for saplings in _counted_together(learner.growing, len(fitting)):
+        shape = [2**sapling.depth for sapling in saplings]
+        cell = np.ravel_multi_index([sapling.slots(binned) for sapling in saplings], shape)
+        cells = math.prod(shape)
+        joint = np.empty((3, sum(bin_counts) * cells))
+        sections = np.split(joint, np.cumsum(bin_counts)[:-1] * cells, axis=1)
+        for row_bins, section in zip(binned, sections, strict=True):
+            place = row_bins * np.intp(cells) + cell
+            for sums, values in zip(section, [*addends, None], strict=True):
+                sums[:] = np.bincount(place, values, len(sums))
+        joint = joint.reshape(3, -1, cells)
+        for slots, width in zip(np.unravel_index(np.arange(cells), shape), shape, strict=True):
+            yield (joint @ np.eye(width)[slots]).transpose(0, 2, 1)
+
+
+def _counted_together(saplings: Sequence[Sapling], rows: int) -> Iterator[list[Sapling]]:
+    """Group trees whose nodes can be counted as combinations, as one scan serves a whole group."""
+    max_combinations = rows // 64
+    group = []
+    for sapling in saplings:
+        if group and 2 ** sum(member.depth for member in [*group, sapling]) > max_combinations:
+            yield group
+            group = []
+        group.append(sapling)
+    yield group

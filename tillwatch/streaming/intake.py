@@ -1,0 +1,83 @@
+"""Streams that handle each arriving row on its own: CSV lines, and changes to transactions."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillwatch.operators.joins import with_user_columns
+from tillwatch.operators.slicing import Slicing
+from tillwatch.operators.transaction_features import row_signals
+from tillwatch.sources import csv_lines, schemas
+from tillwatch.sources.csv_lines import TRANSACTION_FORMAT
+from tillwatch.sources.tables import read_users
+from tillwatch.streaming import runner
+from tillwatch.streaming.runner import CATCH_UP, Pace
+from tillwatch.workspace import job_folder, run_together
+
+__all__ = ["stream_csv_intake", "stream_transaction_flags"]
+
+
+def stream_csv_intake(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Load arriving transaction lines into a typed table and a quarantine; account for each file."""
+    folder = f"{job_folder(spark, 'stream', output_dir)}/csv_intake"
+
+    def write_batch(parsed: DataFrame, batch: int) -> None:
+        accepted = csv_lines.accepted_rows(parsed, TRANSACTION_FORMAT)
+        rejected = csv_lines.rejected_lines(parsed, TRANSACTION_FORMAT)
+        run_together(
+            spark,
+            lambda: runner.append_batch(accepted, f"{folder}/transactions", batch),
+            lambda: runner.append_batch(rejected, f"{folder}/quarantine", batch),
+            lambda: runner.append_batch(_file_accounts(parsed), f"{folder}/accounts", batch),
+        )
+
+    lines = runner.stream_table(spark, data_dir, schemas.TRANSACTION_LINES, pace)
+    parsed_lines = csv_lines.parse_lines(lines, TRANSACTION_FORMAT)
+    runner.run_stream(parsed_lines, write_batch, f"{folder}/checkpoint", pace)
+    added_up = ["n_lines", "n_skipped", "n_loaded", "n_rejected", "total_amount"]
+    return (
+        runner.read_appended(spark, f"{folder}/accounts")
+        .groupBy("file_name")
+        .agg(
+            *[F.sum(name).alias(name) for name in added_up],
+            F.min("first_time").alias("first_time"),
+            F.max("last_time").alias("last_time"),
+        )
+    )
+
+
+def stream_transaction_flags(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Attach the signals that need no history to each change, once despite redelivery."""
+    folder = f"{job_folder(spark, 'stream', output_dir)}/transaction_flags"
+    users = read_users(spark, data_dir).select("id_user", "timestamp_reg", "email", "reg_country")
+    signals = row_signals()
+
+    def write_batch(changes: DataFrame, batch: int) -> None:
+        by_user = Slicing.measure(changes, ["id_user"], [F.col("change_id")])
+        flagged = with_user_columns(changes, users, by_user).withColumns(signals)
+        rows = flagged.select("change_id", "tx_id", "id_user", *signals)
+        runner.append_batch(rows, f"{folder}/table", batch)
+
+    feed = runner.stream_table(spark, data_dir, schemas.TRANSACTION_FEED, pace)
+    runner.run_stream(
+        runner.first_sightings(feed, ["change_id"]), write_batch, f"{folder}/checkpoint", pace
+    )
+    return runner.read_appended(spark, f"{folder}/table")
+
+
+def _file_accounts(parsed: DataFrame) -> DataFrame:
+    outcome = F.col("outcome")
+    loaded = outcome == csv_lines.ACCEPTED
+    time = F.when(loaded, F.col("timestamp_tr"))
+    return parsed.groupBy("file_name").agg(
+        F.count("*").alias("n_lines"),
+        F.count_if(outcome == csv_lines.SKIPPED).alias("n_skipped"),
+        F.count_if(loaded).alias("n_loaded"),
+        F.count_if(outcome == csv_lines.REJECTED).alias("n_rejected"),
+        F.zeroifnull(F.sum(F.when(loaded, F.col("amount")))).alias("total_amount"),
+        F.min(time).alias("first_time"),
+        F.max(time).alias("last_time"),
+    )

@@ -1,0 +1,77 @@
+"""Streams that keep a table with one row per user current: features, and fraud scores."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillwatch.models.cross_validation import label_users
+from tillwatch.models.store import read_model_table
+from tillwatch.models.trees import Ensemble
+from tillwatch.operators import user_features as features
+from tillwatch.operators.metrics import DEFAULT_THRESHOLD
+from tillwatch.sources import schemas
+from tillwatch.sources.keyed_table import KeyedTable
+from tillwatch.sources.tables import read_users
+from tillwatch.streaming import runner
+from tillwatch.streaming.runner import CATCH_UP, Pace
+from tillwatch.workspace import job_folder
+
+__all__ = ["stream_user_features", "stream_user_scores"]
+
+
+def stream_user_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep every training user's 17 features current as transactions arrive."""
+    folder = f"{job_folder(spark, 'stream', output_dir)}/live_user_features"
+    return _follow_users(spark, data_dir, "train", lambda rows: rows, folder, pace)
+
+
+def stream_user_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Rescore test users with the saved ensemble whenever their transactions arrive."""
+    model = Ensemble(read_model_table(spark, data_dir).boosters, threshold=DEFAULT_THRESHOLD)
+
+    def score(rows: DataFrame) -> DataFrame:
+        return label_users(rows, model, ["trans_count"]).drop("threshold")
+
+    folder = f"{job_folder(spark, 'stream', output_dir)}/live_user_scores"
+    return _follow_users(spark, data_dir, "test", score, folder, pace)
+
+
+def running_user_totals(transactions: DataFrame) -> DataFrame:
+    """The aggregates behind the user features, as a streaming aggregation.
+
+    A user's state has a fixed size. The cards, countries and errors seen so far are separate state
+    entries, spread over all partitions, and each adds 1 to its distinct count on first sight.
+    """
+    new_values = runner.first_sightings(features.counted_values(transactions))
+    return (
+        transactions.where(F.col("id_user").isNotNull())
+        .unionByName(new_values, allowMissingColumns=True)
+        .groupBy("id_user")
+        .agg(*features.spending_totals(), *features.activity_bounds(), *features.distinct_counts())
+    )
+
+
+def _follow_users(
+    spark: SparkSession,
+    data_dir: str,
+    split: str,
+    finish: Callable[[DataFrame], DataFrame],
+    folder: str,
+    pace: Pace,
+) -> DataFrame:
+    users = read_users(spark, data_dir, split)
+    table = KeyedTable(spark, f"{folder}/table", ["id_user"])
+
+    def write_batch(totals: DataFrame, batch: int) -> None:
+        # The first batch writes every user; later ones only those whose totals moved.
+        how = "inner" if table.exists(before=batch) else "left"
+        table.upsert(finish(features.features_from_totals(users, totals, how)), batch)
+
+    transactions = runner.stream_table(spark, data_dir, schemas.TRANSACTIONS[split], pace)
+    runner.run_stream(running_user_totals(transactions), write_batch, f"{folder}/checkpoint", pace)
+    return table.read()
