@@ -10,8 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, TimestampType
 
-from tillwatch.functions.times import MICROS_PER_MINUTE
-
 # The usual spellings of a missing value in CSV exports. They include Namibia's country code.
 MISSING_TOKENS = (
     "",
@@ -61,25 +59,29 @@ def parse_decimal(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
 
 
-def parse_timestamp(text: Column) -> Column:
+def parse_timestamp(text: Column, other_formats: Sequence[str] = ()) -> Column:
     """An ISO 8601 date with an optional time and offset, cut to microseconds.
 
     Each value is read on its own, so forms may be mixed. No offset means UTC and no time means
-    midnight.
+    midnight. ``other_formats`` are Spark datetime patterns, without an offset, to try after that.
     """
     text = F.trim(text)
-    offset = F.substring(text, -6, 6)
-    has_offset = offset.like("+__:__") | offset.like("-__:__")
-    wall_clock = (
-        F.when(F.length(text) == len("YYYY-MM-DD"), F.concat(text, F.lit("T00:00:00")))
-        .when(has_offset, F.left(text, F.length(text) - len("+hh:mm")))
-        .otherwise(F.rtrim(text, F.lit("Z")))
+    length, offset = F.octet_length(text), F.substring(text, -6, 6)
+
+    def in_utc(wall_clock: Column) -> Column:
+        return F.concat(wall_clock, F.lit("Z")).try_cast("timestamp")
+
+    shifted = in_utc(F.left(text, length - 6)) - offset.try_cast("interval hour to minute")
+    others = [
+        F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{pattern}X"))
+        for pattern in other_formats
+    ]
+    return (
+        F.when(~text.rlike(_TIME), F.coalesce(*others, F.lit(None)))
+        .when(length == len("YYYY-MM-DD"), in_utc(F.concat(text, F.lit("T00:00:00"))))
+        .when(F.substring(text, -6, 1).isin("+", "-"), shifted)
+        .otherwise(in_utc(F.replace(text, F.lit("Z"))))
     )
-    minutes = F.substring(offset, 2, 2).try_cast("long") * 60
-    minutes += F.substring(offset, 5, 2).try_cast("long")
-    ahead = F.when(~has_offset, 0).when(offset.startswith("+"), minutes).otherwise(-minutes)
-    micros = F.unix_micros(F.concat(wall_clock, F.lit("Z")).try_cast("timestamp"))
-    return F.when(text.rlike(_TIME), F.timestamp_micros(micros - ahead * MICROS_PER_MINUTE))
 
 
 def is_unreadable(text: Column, value: Column) -> Column:

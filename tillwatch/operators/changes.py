@@ -18,12 +18,16 @@ from tillwatch.workspace import scratch_table
 # The per-transaction features that depend on other rows, and so move when those rows change.
 MOVING_FEATURES = ("users_per_card", *features.HISTORY_FEATURES)
 
-_TRACKED_COLUMNS = [*TRANSACTION_SCHEMA.names, "change_id"]
+_MOVING_FEATURE_SOURCES = (
+    *("tx_id", "id_user", "timestamp_tr", "amount"),
+    *("status", "error_group", "card_mask_hash", "change_id"),
+)
 
 
 def tracked(transactions: DataFrame) -> DataFrame:
     """Transactions ready to take changes: ``change_id`` is null until one reaches the row."""
-    return transactions.withColumn("change_id", F.lit(None).cast("long")).select(_TRACKED_COLUMNS)
+    no_change = F.lit(None).cast("long").alias("change_id")
+    return transactions.select(*TRANSACTION_SCHEMA.names, no_change)
 
 
 def winning_changes(stored: DataFrame, feed: DataFrame) -> DataFrame:
@@ -36,7 +40,7 @@ def winning_changes(stored: DataFrame, feed: DataFrame) -> DataFrame:
     return (
         newest.join(applied, "tx_id", "left")
         .where(F.col("_applied").isNull() | (F.col("change_id") > F.col("_applied")))
-        .select(_TRACKED_COLUMNS)
+        .select([name for name in stored.columns if name in feed.columns])
     )
 
 
@@ -51,8 +55,9 @@ def changed_user_features(users: DataFrame, stored: DataFrame, changes: DataFram
 
 
 def with_card_and_history_features(transactions: DataFrame) -> DataFrame:
-    """Add the :data:`MOVING_FEATURES`."""
-    return features.with_users_per_card(features.with_history(transactions), transactions)
+    """The :data:`MOVING_FEATURES` of tracked transactions, with the columns they derive from."""
+    sources = transactions.select(*_MOVING_FEATURE_SOURCES)
+    return features.with_users_per_card(features.with_history(sources), sources)
 
 
 def changed_transaction_features(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def card_rings(transactions: DataFrame, users: DataFrame) -> DataFrame:
     """
     links = _links(transactions)
     with_card = links.where(F.col("card").isNotNull())
-    anchors = scratch_table(with_card.groupBy("card").agg(F.min("id_user").alias("anchor")))
+    anchors = scratch_table(_anchors(with_card))
     anchored_cards = anchors.groupBy(F.col("anchor").alias("id_user")).count()
     members = scratch_table(
         links.select("id_user")
@@ -55,23 +55,23 @@ def card_rings(transactions: DataFrame, users: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``vertex`` on the undirected edges ``(a, b)`` with one vertex of its component.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every vertex merges into the
-    neighbour with the lowest hash, or stays. The graph shrinks by a constant factor in each step,
-    so even a long chain takes a logarithmic number of steps, each cheaper than the last.
+    Contraction in a pseudo-random order, after Bögeholz, Brand and Todor (2020): every vertex
+    merges into the neighbour with the lowest hash, unless its own is lower. A chain shrinks by a
+    large share in each step, so steps grow with its logarithm, and each is cheaper than the last.
     """
-    merges = []
+    steps = []
     edges = scratch_table(_simplified(edges))
-    while not merges or not edges.isEmpty():
-        merge = scratch_table(_lowest_neighbours(edges, seed=len(merges)))
-        merges.append(merge)
+    while size := edges.count():
+        merges = scratch_table(_lowest_neighbours(edges))
+        steps.append((merges, size))
         renamed = edges
         for end in ("a", "b"):
-            renamed = lookup(renamed, merge.toDF(end, f"new_{end}"), _sliced(edges, end))
+            renamed = lookup(renamed, merges.toDF(end, f"new_{end}"), _sliced(edges, end, size))
         edges = scratch_table(_simplified(renamed.select("new_a", "new_b").toDF("a", "b")))
 
-    labels = merges.pop()
-    for merge in reversed(merges):
-        later = lookup(merge, labels.toDF("component", "final"), _sliced(merge, "component"))
+    labels = edges.toDF("vertex", "component")
+    for merges, size in reversed(steps):
+        later = lookup(merges, labels.toDF("component", "final"), _sliced(merges, "component", size))
         labels = later.select("vertex", F.coalesce("final", "component").alias("component"))
     return labels
 
@@ -113,15 +113,23 @@ def _links(transactions: DataFrame) -> DataFrame:
     return scratch_table(links.where(F.col("id_user").isNotNull()).distinct())
 
 
-def _sliced(pairs: DataFrame, key: str) -> Slicing:
+def _sliced(pairs: DataFrame, key: str, rows: int | None = None) -> Slicing:
     """Slice a table of distinct rows for joins on one of its columns."""
-    return Slicing.measure(pairs, [key], [F.xxhash64(*pairs.columns)])
+    return Slicing.measure(pairs, [key], [F.xxhash64(*pairs.columns)], rows)
+
+
+def _anchors(links: DataFrame) -> DataFrame:
+    """For each card, its number of users and the one that the others will merge into."""
+    return links.groupBy("card").agg(
+        F.min_by("id_user", F.xxhash64("id_user")).alias("anchor"), F.count("*").alias("users")
+    )
 
 
 def _user_components(links: DataFrame, anchors: DataFrame) -> DataFrame:
     """The components of users who share a card, with each card as a star around its anchor."""
-    stars = lookup(links, anchors, _sliced(links, "card")).select("id_user", "anchor")
-    return connected_components(stars.toDF("a", "b")).toDF("id_user", "component")
+    stars = lookup(links, anchors.where(F.col("users") > 1), _sliced(links, "card"), "inner")
+    edges = stars.select("id_user", "anchor").toDF("a", "b")
+    return connected_components(edges).toDF("id_user", "component")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -129,8 +137,8 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    hash_a, hash_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
+def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+    hash_a, hash_b = F.xxhash64("a"), F.xxhash64("b")
     return (
         edges.select(
             F.explode(F.array("a", "b")).alias("vertex"),
@@ -187,8 +195,7 @@ def _finish_small_parts(
         schema = part.select(["id_user", "hops", "nearest_fraud_user"]).schema
         return pa.Table.from_pylist(found, schema)
 
-    anchors = links.groupBy("card").agg(F.min("id_user").alias("anchor"))
-    located = _user_components(links, anchors).join(frontier, "id_user", "left")
+    located = _user_components(links, _anchors(links)).join(frontier, "id_user", "left")
     parts = scratch_table(lookup(links, located, _sliced(links, "id_user"), "inner"))
     sized = lookup(parts, parts.groupBy("component").count(), _sliced(parts, "component"))
     small = F.col("count") <= max_links

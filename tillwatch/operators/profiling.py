@@ -145,15 +145,20 @@ def top_ranked(df: DataFrame, order: Sequence[Column], top: int) -> DataFrame:
 
 
 def _correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Group by pair of columns, which keeps the generated code small for any number of pairs."""
+    """Group by pair of columns, which keeps the generated code small for any number of pairs.
+
+    One empty observation per pair makes sure that a pair without any rows is still listed.
+    """
     names = list(dict.fromkeys(name for pair in pairs for name in pair))
     places = json.dumps([{"a": names.index(a), "b": names.index(b)} for a, b in pairs])
+    each_pair = F.inline(F.from_json(F.lit(places), "array<struct<a: int, b: int>>"))
     a, b, x, y = F.col("a"), F.col("b"), F.col("x"), F.col("y")
     observations = (
         df.select(F.array([column(name).cast("double") for name in names]).alias("values"))
-        .select("values", F.inline(F.from_json(F.lit(places), "array<struct<a: int, b: int>>")))
+        .select("values", each_pair)
         .select(a, b, F.get("values", a).alias("x"), F.get("values", b).alias("y"))
         .where(x.isNotNull() & y.isNotNull())
+        .unionByName(df.sparkSession.range(1).select(each_pair), allowMissingColumns=True)
     )
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))

@@ -16,12 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tillwatch.functions.basics import flag
+
 # Session setting that fixes the rows per slice instead of deriving them from the table's size.
 SLICE_ROWS_SETTING = "spark.tillwatch.sliceRows"
 
 _MIN_SLICE_ROWS = 5_000
 _MAX_SLICE_ROWS = 2_000_000
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_PARTITION = 16
 
 # Together these bound the sample at about a million narrow rows, however large the table is.
 MAX_SLICES = 65_536
@@ -43,14 +45,16 @@ class Slicing:
     cut_schema: StructType
 
     @classmethod
-    def measure(cls, df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> "Slicing":
-        """Count and sample ``df`` to find its hot keys, the null key included.
+    def measure(
+        cls, df: DataFrame, keys: Sequence[str], order: Sequence[Column], rows: int | None = None
+    ) -> "Slicing":
+        """Sample ``df`` to find its hot keys, the null key included. ``rows`` saves counting it.
 
         Rows that are equal in ``order`` stay together, so it should be close to unique within a
         key. The result applies to any frame with these columns; measure the cheapest one.
         """
         positions = df.select(_position(keys, order))
-        rows = df.count()
+        rows = df.count() if rows is None else rows
         slice_rows = _rows_per_slice(df.sparkSession, rows)
         cuts = []
         if rows > 2 * slice_rows:
@@ -81,7 +85,17 @@ class Slicing:
             return df
         if not self.cuts:
             return df.withColumn(self.column, F.lit(0))
-        return df.withColumn(self.column, F.when(self.is_hot(), self._cuts_passed()).otherwise(0))
+        number = F.col(self.column)
+        position = F.when(self.is_hot(), F.struct(_position(self.keys, self.order)))
+        tagged = df.withColumns({self.column: F.lit(0), "_position": position})
+        # A binary search that finds one bit of the number per step. Emitting each step through a
+        # generator keeps it in generated code, yet stops the optimizer from inlining it twice.
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            pivots = json.dumps(self.cuts[2**bit - 1 :: 2 ** (bit + 1)], default=str)
+            pivot = F.get(F.from_json(F.lit(pivots), ArrayType(self.cut_schema)), number)
+            narrowed = 2 * number + flag(F.col("_position") >= pivot)
+            tagged = tagged.withColumn(self.column, F.explode(F.array(narrowed)))
+        return tagged.drop("_position")
 
     def replicate(self, df: DataFrame) -> DataFrame:
         """Repeat each row of a table with one row per key, once for every slice of that key."""
@@ -94,17 +108,6 @@ class Slicing:
         own = F.when(self.is_hot(), by_key[_key_hash(self.keys).cast("string")])
         return df.withColumn(self.column, F.explode(own.otherwise(F.lit([0]))))
 
-    def _cuts_passed(self) -> Column:
-        """Binary search for the row's position. The cuts travel as one constant in the plan."""
-        cuts = F.from_json(F.lit(json.dumps(self.cuts, default=str)), ArrayType(self.cut_schema))
-        position = F.struct(_position(self.keys, self.order))
-        steps = [2**power for power in reversed(range(len(self.cuts).bit_length()))]
-
-        def advance(passed: Column, step: Column) -> Column:
-            return passed + F.when(F.get(cuts, passed + step - 1) <= position, step).otherwise(0)
-
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
-
 
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0)

@@ -17,10 +17,11 @@ from tillwatch.sources.literals import small_table
 
 ROWS_PER_FILE = 1_000_000
 
-# RFC 4180 quoting. By default Spark would trim fields and treat backslashes as escapes.
+# RFC 4180 quoting. By default Spark would trim fields, and treat backslashes and NULs as escapes.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",

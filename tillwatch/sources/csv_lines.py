@@ -51,7 +51,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def parse_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     """Every line with its ``outcome``, the ``reason`` for a rejection, and its typed fields."""
     fields = line_format.fields
-    texts = {name: F.get("texts", place) for place, name in enumerate(fields.names)}
+    texts = F.col("texts")
     values = [parse_as(texts[field.name], field.dataType).alias(field.name) for field in fields]
     unreadable = [
         F.when(is_unreadable(texts[field.name], F.col(field.name)), f"bad_{field.name}")
@@ -88,32 +88,29 @@ def rejected_lines(parsed: DataFrame, line_format: LineFormat) -> DataFrame:
 
 def text_fields(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     """The untyped fields of all well-formed data lines, with missing values as null."""
-    names = line_format.fields.names
-    return (
-        _split_lines(lines, line_format)
-        .where(~F.col("skipped") & F.col("fault").isNull())
-        .select([F.get("texts", place).alias(name) for place, name in enumerate(names)])
-    )
+    split = _split_lines(lines, line_format)
+    return split.where(~F.col("skipped") & F.col("fault").isNull()).select("texts.*")
 
 
 def _split_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
-    """Add ``skipped``, the ``texts`` of a data line's fields, and any ``fault`` in its shape."""
-    line = F.col("raw_line")
+    """Add ``skipped``, any ``fault`` in the line's shape, and its fields as the struct ``texts``."""
+    line, pieces, names = F.col("raw_line"), F.col("pieces"), line_format.fields.names
     skipped = line.isin("", line_format.header)
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
-    fields = (
+    split = (
         F.when(skipped, F.array())
         .when(~line.contains('"'), F.split(line, ","))
-        .when(quotes % 2 == 0, F.transform(quoted_fields, _unquote))
+        .when(quotes % 2 == 0, F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD)))
     )
-    texts = F.transform(fields, lambda field: null_if_missing(field))
-    fault = F.when(F.col("texts").isNull(), "open_quote").when(
-        F.size("texts") > len(line_format.fields), "surplus_fields"
+    fault = F.when(pieces.isNull(), "open_quote").when(F.size(pieces) > len(names), "surplus_fields")
+    unquoted = [_unquote(F.get(pieces, place)).alias(name) for place, name in enumerate(names)]
+    texts = F.struct([null_if_missing(F.col(name)).alias(name) for name in names])
+    own = schemas.LINE_SCHEMA.names
+    return (
+        lines.select(*own, _computed_once(split.alias("pieces")))
+        .select(*own, fault.alias("fault"), _computed_once(*unquoted))
+        .select(*own, "fault", skipped.alias("skipped"), texts.alias("texts"))
     )
-    return lines.select(
-        *schemas.LINE_SCHEMA.names, _computed_once(skipped.alias("skipped"), texts.alias("texts"))
-    ).withColumn("fault", fault)
 
 
 def _unquote(field: Column) -> Column:

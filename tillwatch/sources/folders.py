@@ -12,6 +12,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into ``folder`` ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")

@@ -6,10 +6,17 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.sources import schemas
+from tillwatch.sources import folders, schemas
+from tillwatch.sources.literals import small_table
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State grows with the users and cards, so it is kept on disk unless the session says otherwise.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -65,7 +72,8 @@ def run_stream(
     """Hand each batch of new or updated rows to ``write_batch``, with the batch's number.
 
     After a stop the last batch is delivered again under the same number, so ``write_batch`` must
-    replace whatever it wrote for that number before.
+    replace whatever it wrote for that number before. A source that has no files yet delivers an
+    empty batch 0 in the same way, so that the result exists from the start.
     """
 
     def deliver(rows: DataFrame, batch: int) -> None:
@@ -76,20 +84,23 @@ def run_stream(
         finally:
             rows.unpersist()
 
-    conf = stream.sparkSession.conf
+    spark, conf = stream.sparkSession, stream.sparkSession.conf
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(deliver).trigger(**trigger)
-    chosen_store = conf.get(_STATE_STORE_SETTING, None)
-    conf.set(_STATE_STORE_SETTING, chosen_store or _ROCKSDB)
+    unset = [name for name in _STATE_DEFAULTS if conf.get(name, None) is None]
+    for name in unset:
+        conf.set(name, _STATE_DEFAULTS[name])
     try:
         query = writer.start(checkpointLocation=checkpoint)
     finally:
-        if chosen_store is None:
-            conf.unset(_STATE_STORE_SETTING)
+        for name in unset:
+            conf.unset(name)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    if not folders.any_match(spark, f"{checkpoint}/offsets/[0-9]*"):
+        write_batch(small_table(spark, [], stream.schema), 0)
 
 
 def append_batch(rows: DataFrame, path: str, batch: int) -> None:
