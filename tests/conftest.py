@@ -30,6 +30,12 @@ def tiny_sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir():
+    """Ten times ``sample_dir``."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     """All input tables, small and full of nulls, ties, hot keys and odd text."""
