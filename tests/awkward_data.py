@@ -103,7 +103,9 @@ def _time(rng):
 
 
 def _row(rng, schema, **values):
-    return {name: values[name] if name in values else rng.choice(_TEXTS[name]) for name in schema.names}
+    return {
+        name: values[name] if name in values else rng.choice(_TEXTS[name]) for name in schema.names
+    }
 
 
 def _user(rng, id_user):
@@ -130,7 +132,8 @@ def _lines(rng, rows):
     names = [name for name in rows[0] if name != "tx_id"]
     lines = []
     for row in rows:
-        fields = ["" if row[name] is None else " ".join(str(row[name]).splitlines()) for name in names]
+        texts = ("" if row[name] is None else str(row[name]) for name in names)
+        fields = [" ".join(text.splitlines()) for text in texts]
         for place, name in enumerate(names):
             if name not in _TEXTS and rng.random() < 0.12:
                 fields[place] = rng.choice(_ODD_TIMES if "timestamp" in name else _ODD_NUMBERS)

@@ -55,7 +55,7 @@ def assert_same_rows(actual, expected):
     assert actual.column_names == expected.column_names
     assert len(actual) == len(expected)
     doubles_last = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
-    order = [(field.name, "ascending") for field in doubles_last if not pa.types.is_list(field.type)]
+    order = [(field.name, "ascending") for field in doubles_last]
     for got, wanted in zip(records(actual.sort_by(order)), records(expected.sort_by(order))):
         different = [name for name in got if not _same(got[name], wanted[name])]
         assert not different, f"{different} differ:\n{got}\n{wanted}"

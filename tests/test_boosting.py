@@ -11,7 +11,7 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import by_key, margin_of, pairwise_auc, path_of, records
+from tests.support import assert_same_rows, by_key, margin_of, pairwise_auc, path_of, records
 from tillwatch.models import blocks, boosting
 from tillwatch.models.binning import MAX_CATEGORIES, learn_bins
 from tillwatch.models.boosting import BoostingSettings, fit_boosters
@@ -55,7 +55,8 @@ def brute_force_margins(rows, fraud_weight, settings):
         weights = [fraud_weight if rows[n]["label"] else 1 for n in leaf]
         chances = [sigmoid(margins[n]) for n in leaf]
         gradient = sum(w * (p - rows[n]["label"]) for w, p, n in zip(weights, chances, leaf))
-        return gradient, sum(w * p * (1 - p) for w, p in zip(weights, chances)) + settings.l2_penalty
+        hessian = sum(w * p * (1 - p) for w, p in zip(weights, chances))
+        return gradient, hessian + settings.l2_penalty
 
     def score(leaf):
         gradient, hessian = sums(leaf)
@@ -140,7 +141,7 @@ def test_long_category_lists_are_joined_instead_of_broadcast(spark, awkward_dir,
     users = training.model_inputs(spark, awkward_dir).select("id_user", "gender")
     lists = category_lists(users, ["gender"])
     joined = encode_categories(users, lists, ["gender"], max_broadcast=0)
-    assert by_key(joined, "id_user") == by_key(encode_categories(users, lists, ["gender"]), "id_user")
+    assert_same_rows(joined, encode_categories(users, lists, ["gender"]))
 
 
 def test_published_trees_reproduce_their_covers_and_curve(spark, sample_dir, tmp_path):
@@ -166,7 +167,8 @@ def test_published_trees_reproduce_their_covers_and_curve(spark, sample_dir, tmp
         assert curve[count - 1] == pytest.approx(pairwise_auc(scores), abs=1e-12)
         paths = [path_of(trees[count - 1], user) for user in fitting]
         assert max(map(len, paths)) <= 7
-        assert all(node.cover == sum(node in path for path in paths) for node in trees[count - 1].nodes)
+        for node in trees[count - 1].nodes:
+            assert node.cover == sum(node in path for path in paths)
     overall = pairwise_auc((user["is_fraud"], margin_of(trees[:best], user)) for user in users)
     assert overall > best_single_input(users)
 
@@ -187,7 +189,8 @@ def test_cross_validation_beats_every_input_and_stores_what_it_reports(spark, sa
         auc = pairwise_auc((user["is_fraud"], user["prob"]) for user in own)
         assert figures["valid_auc"] == pytest.approx(auc)
     assert mean(report[fold]["valid_auc"] for fold in range(1, 6)) > best_single_input(train) + 0.05
-    assert [report[b.fold]["best_round"] for b in model.boosters] == [len(b.trees) for b in model.boosters]
+    for booster in model.boosters:
+        assert report[booster.fold]["best_round"] == len(booster.trees)
     fitted = [(u["is_fraud"], margin_of(model.last.trees, u)) for u in train if u["fold"] != 5]
     assert report[5]["train_auc"] == pytest.approx(pairwise_auc(fitted))
     for user in train[::20]:

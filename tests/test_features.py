@@ -1,5 +1,6 @@
 """Features of a few made-up users, against values that were worked out by hand."""
 
+import re
 from datetime import datetime
 
 import pytest
@@ -137,8 +138,7 @@ def test_feature_plans_stay_in_the_jvm_and_never_gather_a_group(spark, sample_di
     per_transaction = transaction_features(read_merged_export(spark, sample_dir))
     for features in (split_features(spark, sample_dir), per_transaction):
         plan = physical_plan(features)
-        for unwanted in ("Python", "Arrow", "SinglePartition", "collect_", "NestedLoop", "Cartesian"):
-            assert unwanted not in plan
+        assert not re.findall("Python|Arrow|SinglePartition|collect_|NestedLoop|Cartesian", plan)
 
 
 def test_a_narrow_job_reads_only_its_columns(spark, sample_dir):

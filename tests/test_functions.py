@@ -1,6 +1,7 @@
 """Row-level expressions. The names and addresses are made up for these tests."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -78,7 +79,8 @@ def test_numbers_are_plain_ascii_and_fit_their_type(spark):
 
 def test_missing_tokens_match_exactly_and_can_be_replaced(spark):
     check(spark, parsing.null_if_missing, ["string"], {"NA": None, "na": "na", " NA": " NA"})
-    check(spark, lambda text: parsing.null_if_missing(text, [""]), ["string"], {"NA": "NA", "": None})
+    only_empty = partial(parsing.null_if_missing, tokens=[""])
+    check(spark, only_empty, ["string"], {"NA": "NA", "": None})
 
 
 def test_calendar_parts_are_in_utc_also_before_1970(spark):

@@ -80,7 +80,8 @@ def test_lookup_equals_a_plain_join(spark, tiny_slices, how):
     rng = random.Random(1)
     keys = [rng.choice([1, 1, 1, 2, None, rng.randrange(40)]) for _ in range(200)]
     facts = small_table(spark, zip(keys, range(200), strict=True), "key long, id long")
-    details = small_table(spark, [(k, f"of {k}") for k in [None, 1, *range(3, 30)]], "key long, x string")
+    described = [(key, f"about {key}") for key in [None, 1, *range(3, 30)]]
+    details = small_table(spark, described, "key long, detail string")
     slicing = Slicing.measure(facts, ["key"], [F.col("id")])
     assert slicing.cuts
     with session_settings(spark, NO_BROADCAST):

@@ -59,7 +59,8 @@ def test_the_auc_interval_is_narrow_and_holds_the_truth_however_scores_crowd(spa
     rows = [(label, 0.4 + spread * (rng.random() + label / 5)) for label in [0, 0, 1] * 200]
     result = metrics.roc_auc_interval(scored(spark, rows), "label", "prob").first()
     assert (result["n_fraud"], result["n_good"]) == (200, 400)
-    assert result["auc_low"] <= pairwise_auc(rows) <= result["auc_high"] <= result["auc_low"] + 0.005
+    assert result["auc_low"] <= pairwise_auc(rows) <= result["auc_high"]
+    assert result["auc_high"] - result["auc_low"] <= 0.005
     assert result["auc_low"] <= result["auc_estimate"] <= result["auc_high"]
 
 

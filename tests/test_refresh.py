@@ -23,7 +23,9 @@ def feed(awkward_dir):
 
 
 @pytest.mark.parametrize("name", refresh.__all__)
-def test_older_and_repeated_changes_never_overwrite_newer_ones(spark, awkward_dir, tmp_path, feed, name):
+def test_older_and_repeated_changes_never_overwrite_newer_ones(
+    spark, awkward_dir, tmp_path, feed, name
+):
     job, output_dir = getattr(refresh, name), str(tmp_path / "out")
     job(spark, with_feed(awkward_dir, tmp_path / "newer", feed[30:]), output_dir)
     result = job(spark, with_feed(awkward_dir, tmp_path / "older", feed[:40]), output_dir)

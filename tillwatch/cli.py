@@ -83,5 +83,5 @@ def _parser() -> argparse.ArgumentParser:
     single.add_argument("name", choices=JOBS, metavar="NAME")
     single.add_argument("data_dir")
     single.add_argument("output_dir", nargs="?", help="where the job's tables are stored")
-    single.add_argument("--every", metavar="INTERVAL", help="keep a stream running, e.g. '1 minute'")
+    single.add_argument("--every", help="keep a stream running at this interval, e.g. '1 minute'")
     return parser

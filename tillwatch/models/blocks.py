@@ -29,6 +29,10 @@ _GRADIENT_UNIT = 2.0**-20
 
 _BLOCK_SCHEMA = "binned binary, is_fraud binary, fold binary, margins binary"
 
+# Most bins of a deep node are empty, so histograms travel compressed.
+_SUMS_SCHEMA = "sums binary, size long"
+_CODEC = "lz4_raw"
+
 
 class Learner(NamedTuple):
     """What a pass needs to know about one model in training."""
@@ -73,13 +77,13 @@ class TrainingBlocks:
             return np.concatenate([part for of_learner in parts for part in of_learner], axis=1)
 
         partial = self._blocks.mapInArrow(
-            lambda batches: _total(map(summarise, _read_blocks(batches))), "sums binary"
+            lambda batches: _total(map(summarise, _read_blocks(batches))), _SUMS_SCHEMA
         )
         parts = self._partitions
         while parts > FAN_IN:
             parts = math.ceil(parts / FAN_IN)
             partial = partial.repartition(parts).mapInArrow(
-                lambda batches: _total(_read_sums(batches)), "sums binary"
+                lambda batches: _total(_read_sums(batches)), _SUMS_SCHEMA
             )
         return sum(_read_sums(partial.toArrow().to_batches())).reshape(3, -1, sum(bin_counts))
 
@@ -122,14 +126,18 @@ def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
 
 
 def _read_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    return (np.frombuffer(cell.as_buffer()) for batch in batches for cell in batch["sums"])
+    for batch in batches:
+        for sums, size in zip(*batch.columns, strict=True):
+            yield np.frombuffer(pa.decompress(sums.as_buffer(), size.as_py(), _CODEC))
 
 
 def _total(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """One row with the sum of the parts, or no row if there are none."""
     first = next(parts, None)
     if first is not None:
-        yield pa.record_batch({"sums": [sum(parts, first).tobytes()]})
+        sums = sum(parts, first).tobytes()
+        compressed = pa.compress(sums, _CODEC, asbytes=True)
+        yield pa.record_batch({"sums": [compressed], "size": [len(sums)]})
 
 
 def _margins(learner: Learner, binned: np.ndarray, stored: np.ndarray) -> np.ndarray:

@@ -16,6 +16,7 @@ THRESHOLD_PERCENTS = range(10, 90, 2)
 DEFAULT_THRESHOLD = 0.5
 
 _AUC_BANDS = 8_192
+_ROUNDING = 1e-12
 _AUC_INTERVAL = "n_fraud long, n_good long, auc_estimate double, auc_low double, auc_high double"
 
 
@@ -56,11 +57,12 @@ def roc_auc_interval(
         doubt += 0 if tied else band_frauds * band_goods / 2
         frauds, goods = frauds + band_frauds, goods + band_goods
 
-    pairs = frauds * goods
-    if 2 * doubt > max_width * pairs:
-        exact = [F.col("auc").alias(f"auc_{name}") for name in ("estimate", "low", "high")]
-        return roc_auc(scored, label, probability).select("n_fraud", "n_good", *exact)
-    bounds = [(wins + shift) / pairs if pairs else None for shift in (0, -doubt, doubt)]
+    bounds = [None] * 3
+    if pairs := frauds * goods:
+        estimate, margin = wins / pairs, doubt / pairs + _ROUNDING
+        if 2 * margin > max_width:
+            estimate, margin = roc_auc(scored, label, probability).first()["auc"], _ROUNDING
+        bounds = [estimate, max(estimate - margin, 0.0), min(estimate + margin, 1.0)]
     return small_table(scored.sparkSession, [(frauds, goods, *bounds)], _AUC_INTERVAL)
 
 

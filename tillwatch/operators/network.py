@@ -71,7 +71,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = edges.toDF("vertex", "component")
     for merges, size in reversed(steps):
-        later = lookup(merges, labels.toDF("component", "final"), _sliced(merges, "component", size))
+        by_component = _sliced(merges, "component", size)
+        later = lookup(merges, labels.toDF("component", "final"), by_component)
         labels = later.select("vertex", F.coalesce("final", "component").alias("component"))
     return labels
 

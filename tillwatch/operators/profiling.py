@@ -22,7 +22,12 @@ from tillwatch.functions.basics import column, percentage
 from tillwatch.operators.frames import numeric_columns
 from tillwatch.sources.literals import small_table
 
-_KINDS = {IntegralType: "integer", FractionalType: "float", StringType: "text", TimestampType: "time"}
+_KINDS = {
+    IntegralType: "integer",
+    FractionalType: "float",
+    StringType: "text",
+    TimestampType: "time",
+}
 
 # Distinct-count sketches use 2**14 buckets, for a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -135,13 +140,16 @@ def top_correlations(df: DataFrame, label: str, top: int = 10) -> DataFrame:
     """The numeric columns with the highest signed correlation with the label."""
     pairs = [(name, label) for name in numeric_columns(df) if name != label]
     correlations = _correlations(df, pairs).select(F.col("col_a").alias("feature"), "corr")
-    return top_ranked(correlations, [F.desc_nulls_last("corr"), F.col("feature")], top)
+    return rank_features(correlations, "corr", top)
 
 
-def top_ranked(df: DataFrame, order: Sequence[Column], top: int) -> DataFrame:
-    """The first ``top`` rows with their ``rank``. Only those rows reach the numbering window."""
-    leaders = df.orderBy(*order).limit(top)
-    return leaders.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+def rank_features(figures: DataFrame, score: str, top: int) -> DataFrame:
+    """The ``top`` of a table with one row per ``feature``: highest score first, ties by name."""
+    entry = F.struct(F.isnull(score), -F.col(score), "feature", F.struct("*").alias("row"))
+    leaders = figures.agg(F.slice(F.sort_array(F.collect_list(entry)), 1, top).alias("leaders"))
+    return leaders.select(F.posexplode("leaders.row")).select(
+        "col.*", (F.col("pos") + 1).alias("rank")
+    )
 
 
 def _correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:

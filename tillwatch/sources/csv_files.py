@@ -14,6 +14,7 @@ from tillwatch.functions.basics import column
 from tillwatch.functions.parsing import MISSING_TOKENS, null_if_missing, parse_as
 from tillwatch.sources.inference import infer_schema
 from tillwatch.sources.literals import small_table
+from tillwatch.workspace import scratch_table
 
 ROWS_PER_FILE = 1_000_000
 
@@ -97,17 +98,17 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
 def with_row_numbers(scan: DataFrame, name: str) -> DataFrame:
     """Number the rows of a file scan from 1: by file name, then by place in the file.
 
-    A task numbers the rows of each piece of a file consecutively, so one pass to count the pieces
-    replaces a global sort. The offsets are no larger than the file listing behind the scan.
+    A task numbers the rows of each piece of a file consecutively, so counting the pieces replaces
+    a global sort. The offsets are no larger than the file listing behind the scan. The scan is
+    stored first: how Spark cuts files into pieces depends on the executors it has at the moment.
     """
     piece = ["_file", "_start"]
-    located = scan.withColumns(
-        {
-            "_file": F.col("_metadata.file_path"),
-            "_start": F.col("_metadata.file_block_start"),
-            "_place": F.monotonically_increasing_id(),
-        }
-    )
+    location = {
+        "_file": F.col("_metadata.file_path"),
+        "_start": F.col("_metadata.file_block_start"),
+        "_place": F.monotonically_increasing_id(),
+    }
+    located = scratch_table(scan.withColumns(location))
     offsets, rows_before = [], 0
     for file, start, first_place, rows in sorted(
         located.groupBy(piece).agg(F.min("_place"), F.count("*")).collect()

@@ -16,6 +16,8 @@ from tillwatch.sources.csv_files import with_row_numbers
 
 SKIPPED, ACCEPTED, REJECTED = "skipped", "accepted", "rejected"
 
+_LINE_COLUMNS = schemas.LINE_SCHEMA.names
+
 # A field with the comma after it. Possessive quantifiers keep matching linear on long lines.
 _FIELD = r'((?:[^,"]++|"[^"]*+")*+),'
 
@@ -93,24 +95,21 @@ def text_fields(lines: DataFrame, line_format: LineFormat) -> DataFrame:
 
 
 def _split_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
-    """Add ``skipped``, any ``fault`` in the line's shape, and its fields as the struct ``texts``."""
+    """Add ``skipped``, any ``fault`` in the line's shape, and the struct ``texts``."""
     line, pieces, names = F.col("raw_line"), F.col("pieces"), line_format.fields.names
     skipped = line.isin("", line_format.header)
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
     split = (
         F.when(skipped, F.array())
         .when(~line.contains('"'), F.split(line, ","))
-        .when(quotes % 2 == 0, F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD)))
-    )
-    fault = F.when(pieces.isNull(), "open_quote").when(F.size(pieces) > len(names), "surplus_fields")
-    unquoted = [_unquote(F.get(pieces, place)).alias(name) for place, name in enumerate(names)]
-    texts = F.struct([null_if_missing(F.col(name)).alias(name) for name in names])
-    own = schemas.LINE_SCHEMA.names
-    return (
-        lines.select(*own, _computed_once(split.alias("pieces")))
-        .select(*own, fault.alias("fault"), _computed_once(*unquoted))
-        .select(*own, "fault", skipped.alias("skipped"), texts.alias("texts"))
+        .when(quotes % 2 == 0, F.transform(quoted, _unquote))
     )
+    too_many = F.size(pieces) > len(names)
+    fault = F.when(pieces.isNull(), "open_quote").when(too_many, "surplus_fields")
+    texts = [null_if_missing(F.get(pieces, place)).alias(name) for place, name in enumerate(names)]
+    added = skipped.alias("skipped"), fault.alias("fault"), F.struct(texts).alias("texts")
+    return lines.withColumn("pieces", split).select(*_LINE_COLUMNS, _computed_once(*added))
 
 
 def _unquote(field: Column) -> Column:

@@ -19,7 +19,7 @@ __all__ = ["stream_csv_intake", "stream_transaction_flags"]
 def stream_csv_intake(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Load arriving transaction lines into a typed table and a quarantine; account for each file."""
+    """Load arriving CSV lines into a typed table and a quarantine, and account for each file."""
     folder = f"{job_folder(spark, 'stream', output_dir)}/csv_intake"
 
     def write_batch(parsed: DataFrame, batch: int) -> None:

@@ -38,7 +38,8 @@ def stream_user_history(
             table.upsert(features.with_history(arrivals, _FEATURES), batch)
 
     transactions = runner.stream_table(spark, data_dir, schemas.TRANSACTIONS["train"], pace)
-    runner.run_stream(transactions.select(_EVENT_COLUMNS), write_batch, f"{folder}/checkpoint", pace)
+    events = transactions.select(_EVENT_COLUMNS)
+    runner.run_stream(events, write_batch, f"{folder}/checkpoint", pace)
     return table.read().select("tx_id", "id_user", *_FEATURES)
 
 
