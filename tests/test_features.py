@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 
 from tests.support import physical_plan
 from tillwatch.operators.joins import with_user_columns
-from tillwatch.operators.transaction_features import point_in_time, transaction_features
+from tillwatch.operators.transaction_features import (
+    point_in_time,
+    sorted_transaction_features,
+    transaction_features,
+)
 from tillwatch.operators.user_features import user_features
 from tillwatch.plans.transactions import failure_history_features
 from tillwatch.plans.users import split_features
@@ -141,6 +145,15 @@ def test_feature_plans_stay_in_the_jvm_and_never_gather_a_group(spark, sample_di
         assert not re.findall("Python|Arrow|SinglePartition|collect_|NestedLoop|Cartesian", plan)
 
 
+def test_sorting_the_features_adds_no_shuffle(spark, sample_dir, tiny_slices):
+    merged = read_merged_export(spark, sample_dir)
+    plain, ordered = (
+        physical_plan(build(merged)).count("Exchange")
+        for build in (transaction_features, sorted_transaction_features)
+    )
+    assert ordered == plain
+
+
 def test_a_narrow_job_reads_only_its_columns(spark, sample_dir):
     plan = physical_plan(failure_history_features(spark, sample_dir))
     assert "amount" not in plan

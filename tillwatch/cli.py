@@ -36,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         arguments.command(arguments)
-    except (FileNotFoundError, SchemaError, stages.MissingStageError) as error:
+    except (FileNotFoundError, FileExistsError, SchemaError, stages.MissingStageError) as error:
         print(f"tillwatch: {error}", file=sys.stderr)
         return 1
     return 0

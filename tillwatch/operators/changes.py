@@ -54,14 +54,13 @@ def changed_user_features(users: DataFrame, stored: DataFrame, changes: DataFram
     )
 
 
-def with_card_and_history_features(transactions: DataFrame) -> DataFrame:
+def moving_features(transactions: DataFrame) -> DataFrame:
     """The :data:`MOVING_FEATURES` of tracked transactions, with the columns they derive from."""
-    sources = transactions.select(*_MOVING_FEATURE_SOURCES)
-    return features.with_users_per_card(features.with_history(sources), sources)
+    return features.with_cards_and_history(transactions.select(*_MOVING_FEATURE_SOURCES))
 
 
 def changed_transaction_features(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """New rows for a stored :func:`with_card_and_history_features` table.
+    """New rows for a stored :func:`moving_features` table.
 
     Histories are recomputed for the users, and counts for the cards, that a changed transaction
     had before or has now. A row reached through only one of the two keeps its other features.

@@ -20,7 +20,7 @@ from pyspark.sql.types import (
 
 from tillwatch.functions.basics import column, percentage
 from tillwatch.operators.frames import numeric_columns
-from tillwatch.sources.literals import small_table
+from tillwatch.sources.literals import with_groups
 
 _KINDS = {
     IntegralType: "integer",
@@ -75,10 +75,9 @@ def exact_profile(df: DataFrame) -> DataFrame:
         .groupBy("column_name", "value")
         .count()
     )
-    every_column = small_table(df.sparkSession, zip(df.columns), "column_name string")
     characters = F.zeroifnull(F.sum(F.length(value) * count))
     return (
-        counts.unionByName(every_column, allowMissingColumns=True)
+        with_groups(counts, ["column_name"], zip(df.columns))
         .groupBy("column_name")
         .agg(
             F.zeroifnull(F.sum(count)).alias("n_rows"),
@@ -153,26 +152,24 @@ def rank_features(figures: DataFrame, score: str, top: int) -> DataFrame:
 
 
 def _correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Group by pair of columns, which keeps the generated code small for any number of pairs.
-
-    One empty observation per pair makes sure that a pair without any rows is still listed.
-    """
+    """Group by pair of columns, which keeps the generated code small for any number of pairs."""
     names = list(dict.fromkeys(name for pair in pairs for name in pair))
-    places = json.dumps([{"a": names.index(a), "b": names.index(b)} for a, b in pairs])
-    each_pair = F.inline(F.from_json(F.lit(places), "array<struct<a: int, b: int>>"))
+    places = [(names.index(a), names.index(b)) for a, b in pairs]
+    as_json = json.dumps([{"a": a, "b": b} for a, b in places])
+    each_pair = F.inline(F.from_json(F.lit(as_json), "array<struct<a: int, b: int>>"))
     a, b, x, y = F.col("a"), F.col("b"), F.col("x"), F.col("y")
     observations = (
         df.select(F.array([column(name).cast("double") for name in names]).alias("values"))
         .select("values", each_pair)
         .select(a, b, F.get("values", a).alias("x"), F.get("values", b).alias("y"))
         .where(x.isNotNull() & y.isNotNull())
-        .unionByName(df.sparkSession.range(1).select(each_pair), allowMissingColumns=True)
     )
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     clamped = F.when((a == b) | (pearson > 1), 1.0).when(pearson < -1, -1.0).otherwise(pearson)
     return (
-        observations.groupBy(a, b)
+        with_groups(observations, ["a", "b"], places)
+        .groupBy(a, b)
         .agg(F.when(both_vary, clamped).alias("corr"))
         .select(F.lit(names)[a].alias("col_a"), F.lit(names)[b].alias("col_b"), "corr")
     )

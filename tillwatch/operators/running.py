@@ -42,23 +42,25 @@ def max_before(value: Column) -> Total:
     return Total(value, F.max, F.greatest, -1)
 
 
-def running_totals(df: DataFrame, slicing: Slicing, totals: Mapping[str, Total]) -> DataFrame:
+def running_totals(
+    df: DataFrame, slicing: Slicing, totals: Mapping[str, Total], source: DataFrame | None = None
+) -> DataFrame:
     """Add ``totals`` over the groups and the order of ``slicing``, in one shuffle of the rows.
 
     The window runs within each slice. What the other slices of a hot key contribute comes from a
     pre-aggregated table with one row per slice. It is broadcast, as the number of slices is
-    bounded by ``slicing.MAX_SLICES``.
+    bounded by ``slicing.MAX_SLICES``. If ``df`` only adds columns to a cheaper frame, pass that as
+    ``source``, and the pre-aggregation will not repeat the work.
     """
     group = [*slicing.keys, slicing.column]
-    sliced = slicing.tag(df)
     within_slice = Window.partitionBy(group).orderBy(*slicing.order)
-    result = sliced.withColumns(
+    result = slicing.tag(df).withColumns(
         {name: total.over(total.value, within_slice) for name, total in totals.items()}
     )
     helpers = [] if slicing.column in df.columns else [slicing.column]
     carried = dict.fromkeys(totals, F.lit(None))
     if slicing.cuts:
-        carries = _carries(sliced, slicing, totals)
+        carries = _carries(df if source is None else source, slicing, totals)
         same_slice = [F.col(name).eqNullSafe(F.col(f"_carry_{name}")) for name in group]
         result = result.join(F.broadcast(carries), same_slice, "left")
         helpers += carries.columns
@@ -68,11 +70,11 @@ def running_totals(df: DataFrame, slicing: Slicing, totals: Mapping[str, Total])
     ).drop(*helpers)
 
 
-def _carries(sliced: DataFrame, slicing: Slicing, totals: Mapping[str, Total]) -> DataFrame:
+def _carries(df: DataFrame, slicing: Slicing, totals: Mapping[str, Total]) -> DataFrame:
     """For each slice of a hot key, what the key's other slices add to each total."""
     group = [*slicing.keys, slicing.column]
     summaries = (
-        sliced.where(slicing.is_hot())
+        slicing.tag(df.where(slicing.is_hot()))
         .groupBy(group)
         .agg(*[total.aggregate(total.value).alias(name) for name, total in totals.items()])
     )

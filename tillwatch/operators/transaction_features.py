@@ -99,11 +99,13 @@ def with_history(
     transactions: DataFrame,
     features: Sequence[str] = HISTORY_FEATURES,
     slicing: Slicing | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add the ``features`` that depend on the user's other attempts, in one shuffle and sort.
 
     Rows without a user have no history: their gap is -1 and their other features are null.
     ``has_cvv_error_history`` is 0 on a row that is itself a CVV error, even after earlier ones.
+    ``source`` is as for :func:`~tillwatch.operators.running.running_totals`.
     """
     amount, micros = F.col("amount"), F.unix_micros("timestamp_tr")
     cvv_error = payments.is_cvv_error(F.col("error_group"))
@@ -127,7 +129,7 @@ def with_history(
     }
     has_user = F.col("id_user").isNotNull()
     history = (
-        running_totals(transactions, slicing or slice_histories(transactions), totals)
+        running_totals(transactions, slicing or slice_histories(transactions), totals, source)
         .withColumns({name: F.when(has_user, values[name]) for name in features})
         .drop(*totals)
     )
@@ -143,9 +145,15 @@ def users_per_card(transactions: DataFrame) -> DataFrame:
     )
 
 
-def with_users_per_card(rows: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Tell each of ``rows`` how many users its card has in ``transactions``; null without card."""
-    return lookup(rows, users_per_card(transactions), slice_cards(transactions))
+def with_users_per_card(transactions: DataFrame) -> DataFrame:
+    """Tell each attempt how many users its card has; null without a card."""
+    return lookup(transactions, users_per_card(transactions), slice_cards(transactions))
+
+
+def with_cards_and_history(transactions: DataFrame) -> DataFrame:
+    """Add the six features that depend on other rows: one shuffle by card and one by user."""
+    by_user = slice_histories(transactions)
+    return with_history(with_users_per_card(transactions), slicing=by_user, source=transactions)
 
 
 def with_row_signals(merged: DataFrame) -> DataFrame:
@@ -157,7 +165,19 @@ def with_row_signals(merged: DataFrame) -> DataFrame:
 
 def transaction_features(merged: DataFrame) -> DataFrame:
     """Append all 20 features to transactions that carry their user's columns."""
-    return with_row_signals(with_users_per_card(with_history(merged), merged))
+    return with_row_signals(with_cards_and_history(merged))
+
+
+def sorted_transaction_features(merged: DataFrame) -> DataFrame:
+    """:func:`transaction_features` by user (nulls last) and time, at no cost in shuffles.
+
+    Ranges of user and slice suit both the history window and the final order.
+    """
+    by_user = slice_histories(merged)
+    ranges = [F.asc_nulls_last("id_user"), F.col(by_user.column)]
+    rows = by_user.tag(with_users_per_card(merged)).repartitionByRange(*ranges)
+    history = with_history(rows, slicing=by_user, source=merged)
+    return with_row_signals(history.orderBy(*ranges, *by_user.order).drop(by_user.column))
 
 
 def point_in_time(transactions: DataFrame) -> DataFrame:
@@ -176,19 +196,17 @@ def point_in_time(transactions: DataFrame) -> DataFrame:
     events = materialize(events.join(first_meetings, "tx_id", "left"))
     meetings = sum_so_far(F.col("first_meeting"))
 
-    card_slices = Slicing.measure(transactions, ["card_mask_hash"], event_order())
-    by_card = running_totals(events, card_slices, {"users": meetings}).select(
-        "tx_id", F.when(card.isNotNull(), F.col("users")).alias("users_per_card_so_far")
-    )
+    by_card = Slicing.measure(transactions, ["card_mask_hash"], event_order())
+    counted = running_totals(events, by_card, {"users": meetings})
     user_totals = {
         "cards": meetings,
         "amount_total": sum_so_far(amount),
         "amount_count": sum_so_far(flag(amount.isNotNull())),
     }
     ratio = payments.ratio_to_mean(amount, F.col("amount_total"), F.col("amount_count"))
-    by_user = running_totals(events, slice_histories(transactions), user_totals).select(
+    return running_totals(counted, slice_histories(transactions), user_totals, events).select(
         "tx_id",
+        F.when(card.isNotNull(), F.col("users")).alias("users_per_card_so_far"),
         F.when(user.isNotNull(), F.col("cards")).alias("unique_cards_so_far"),
         F.when(user.isNotNull(), ratio).alias("amount_vs_avg_so_far"),
     )
-    return by_card.join(by_user, "tx_id")

@@ -15,6 +15,7 @@ from tillwatch.models.trees import Ensemble
 from tillwatch.operators import metrics
 from tillwatch.operators.profiling import category_values
 from tillwatch.plans.training import model_inputs, write_predictions
+from tillwatch.sources.literals import with_groups
 from tillwatch.workspace import job_folder, materialize
 
 __all__ = [
@@ -120,5 +121,6 @@ def tuned_decisions(spark: SparkSession, data_dir: str, keep: tuple[str, ...]) -
 
 
 def _labelled_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = read_model_table(spark, data_dir)
-    return fold_scores(model_inputs(spark, data_dir), model.boosters, [LABEL])
+    boosters = read_model_table(spark, data_dir).boosters
+    scores = fold_scores(model_inputs(spark, data_dir), boosters, [LABEL])
+    return with_groups(scores, ["fold"], [[booster.fold] for booster in boosters])

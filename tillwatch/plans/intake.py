@@ -36,6 +36,8 @@ def load_csv_splits(spark: SparkSession, data_dir: str, output_dir: str | None =
     The output folder is itself a data folder that every other job can read.
     """
     folder = job_folder(spark, "csv_splits", output_dir)
+    if folder == data_dir.rstrip("/"):
+        raise FileExistsError(f"Will not store copies of the inputs in {data_dir} itself")
 
     def store_and_load(spec: schemas.TableSpec) -> tuple[str, DataFrame]:
         table = tables.read_table(spark, data_dir, spec, add_optional=False)

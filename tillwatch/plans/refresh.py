@@ -59,7 +59,7 @@ def refresh_transaction_features(
     """Update the stored card and history features of every row that the feed's changes reach."""
 
     def first_features() -> DataFrame:
-        return changes.with_card_and_history_features(_exported(spark, data_dir))
+        return changes.moving_features(_exported(spark, data_dir))
 
     path = f"{job_folder(spark, 'refresh', output_dir)}/current_transaction_features"
     table = _opened(spark, path, "tx_id", first_features)

@@ -2,9 +2,9 @@
 WITH scored AS MATERIALIZED (${train_features}),
 margins AS (
     SELECT fold, boost_round, is_fraud,
-           sum(leaf_value) OVER (PARTITION BY id_user, fold ORDER BY boost_round) AS margin
+           sum(leaf_units) OVER (PARTITION BY id_user, fold ORDER BY boost_round) AS margin
     FROM (${visits_of_users})
-    WHERE leaf_value IS NOT NULL
+    WHERE leaf_units IS NOT NULL
 ), ranked AS (
     SELECT *,
            rank() OVER (PARTITION BY fold, boost_round ORDER BY margin)

@@ -1,4 +1,5 @@
 -- Expects: scored, rows of user features. One row per user and node that the user passes.
+-- Leaf values are in whole units of 2 ** -80, so that their sums are exact in any order.
 WITH RECURSIVE tree_nodes AS MATERIALIZED (${model_nodes}),
 inputs AS MATERIALIZED (${inputs_of_users}),
 visits AS (
@@ -9,5 +10,5 @@ visits AS (
               left_child, right_child)
     FROM visits JOIN tree_nodes USING (tree_id, node) JOIN inputs USING (id_user, feature)
 )
-SELECT id_user, is_fraud, fold, boost_round, tree_id, node, leaf_value::DECIMAL(38, 20) AS leaf_value
+SELECT id_user, is_fraud, fold, boost_round, tree_id, node, (leaf_value * 2 ** 80)::HUGEINT AS leaf_units
 FROM visits JOIN tree_nodes USING (tree_id, node) JOIN scored USING (id_user)

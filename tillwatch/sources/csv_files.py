@@ -12,6 +12,7 @@ from pyspark.sql.types import IntegralType, StructType
 
 from tillwatch.functions.basics import column
 from tillwatch.functions.parsing import MISSING_TOKENS, null_if_missing, parse_as
+from tillwatch.sources import folders
 from tillwatch.sources.inference import infer_schema
 from tillwatch.sources.literals import small_table
 from tillwatch.workspace import scratch_table
@@ -36,6 +37,7 @@ _UNUSED_NULL_TOKEN = "\ufdd0null\ufdd0"
 
 def write_csv(df: DataFrame, path: str) -> DataFrame:
     """Replace the CSV table at ``path`` and return the stored rows."""
+    folders.require_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").options(
         **_DIALECT,
         lineSep="\n",

@@ -12,10 +12,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any file or folder matches a glob pattern."""
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders match a glob pattern."""
     file_system, location = _locate(spark, pattern)
-    return bool(file_system.globStatus(location))
+    return len(file_system.globStatus(location) or [])
+
+
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to overwrite anything but a table that Spark wrote, such as a user's own files."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return
+    table_files = count_matches(spark, f"{path}/{{part-,_}}*")
+    if file_system.isFile(location) or count_matches(spark, f"{path}/*") > table_files:
+        raise FileExistsError(f"Will not replace {path}: it is not the output of an earlier run")
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

@@ -6,7 +6,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from tillwatch.functions.basics import column
 from tillwatch.functions.parsing import parse_decimal, parse_integer, parse_timestamp
-from tillwatch.sources.literals import small_table
+from tillwatch.sources.literals import with_groups
 
 _KINDS = ("missing", "integer", "decimal", "time", "other")
 
@@ -30,7 +30,6 @@ def type_evidence(fields: DataFrame) -> DataFrame:
         .groupBy("column_name", kind.alias("kind"))
         .count()
     )
-    every_column = small_table(fields.sparkSession, zip(names), "column_name string")
     counts = [
         F.sum(F.when(F.col("kind") == kind, F.col("count")).otherwise(0)).alias(f"n_{kind}")
         for kind in _KINDS
@@ -43,7 +42,7 @@ def type_evidence(fields: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     return (
-        kinds.unionByName(every_column, allowMissingColumns=True)
+        with_groups(kinds, ["column_name"], zip(names))
         .groupBy("column_name")
         .agg(*counts)
         .withColumn("inferred_type", inferred)

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 
 def small_table(
@@ -16,3 +16,9 @@ def small_table(
         schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def with_groups(df: DataFrame, keys: Sequence[str], groups: Iterable[Sequence]) -> DataFrame:
+    """Add a row of nulls to each of ``groups``, so that an aggregation lists it even if empty."""
+    schema = StructType([StructField(key, df.schema[key].dataType) for key in keys])
+    return df.unionByName(small_table(df.sparkSession, groups, schema), allowMissingColumns=True)

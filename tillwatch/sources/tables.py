@@ -53,5 +53,6 @@ def read_merged_export(spark: SparkSession, data_dir: str, strict: bool = False)
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return the stored rows."""
+    folders.require_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

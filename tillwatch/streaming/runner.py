@@ -99,7 +99,7 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
-    if not folders.any_match(spark, f"{checkpoint}/offsets/[0-9]*"):
+    if not folders.count_matches(spark, f"{checkpoint}/offsets/[0-9]*"):
         write_batch(small_table(spark, [], stream.schema), 0)
 
 
