@@ -120,6 +120,20 @@ def test_the_model_depends_on_neither_partitioning_nor_the_other_folds(spark, mo
     assert alone.folds[0] == together.folds[0]
 
 
+def test_losing_all_cached_rows_between_passes_changes_nothing(spark, monkeypatch):
+    df, inputs = small_table(spark, noisy_rows(600), SCHEMA), ["x", "y", "kind"]
+    undisturbed = fit_boosters(df, inputs, "label", [1], QUICK)
+    histogram = blocks.TrainingBlocks.histogram
+
+    def after_losing_the_cache(*arguments):
+        spark.catalog.clearCache()
+        return histogram(*arguments)
+
+    monkeypatch.setattr(blocks.TrainingBlocks, "histogram", after_losing_the_cache)
+    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 2)
+    assert fit_boosters(df, inputs, "label", [1], QUICK) == undisturbed
+
+
 def test_a_single_class_and_empty_inputs_still_give_a_model(spark):
     df = small_table(spark, [(None, 1.0, None, 0, fold) for fold in (1, 2)] * 5, SCHEMA)
     fit = fit_boosters(df, ["x", "y", "kind"], "label", [2, 3], QUICK)

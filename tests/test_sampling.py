@@ -4,7 +4,6 @@ from collections import Counter
 from itertools import pairwise
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
 from tillwatch.operators.sampling import sample_rows, with_class_weights, with_folds

@@ -33,6 +33,9 @@ MISSING_TOKENS = (
     "-1.#QNAN",
 )
 
+# How times are written as text, to the microsecond and with their offset.
+TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 _INTEGER = r"\A[+-]?\d+\z"
 _DECIMAL = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 _TIME = (

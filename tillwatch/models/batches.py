@@ -14,6 +14,11 @@ from tillwatch.sources.schemas import require_columns
 
 INPUTS = "inputs"
 
+# Every node costs a few NumPy calls per batch, so batches are made larger than Spark's default.
+ROWS_PER_BATCH = 50_000
+
+_REMEMBERED_CONDITIONS = 1_000
+
 
 def pack_inputs(df: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """The columns ``keep``, then the inputs as one struct: text as it is, the rest as doubles."""
@@ -24,7 +29,9 @@ def pack_inputs(df: DataFrame, names: Sequence[str], keep: Sequence[str]) -> Dat
     return df.select(*map(column, keep), F.struct(values or [F.lit(0.0)]).alias(INPUTS))
 
 
-def rebatch(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+def rebatch(
+    batches: Iterable[pa.RecordBatch], rows: int = ROWS_PER_BATCH
+) -> Iterator[pa.RecordBatch]:
     """Join consecutive batches until each has about ``rows`` rows."""
     pending, size = [], 0
     for batch in batches:
@@ -48,7 +55,7 @@ class InputBatch:
 
     def __init__(self, batch: pa.RecordBatch):
         self.size = len(batch)
-        self._values, self._codes = {}, {}
+        self._values, self._codes, self._answers = {}, {}, {}
         inputs = batch[INPUTS]
         for field, values in zip(inputs.type, inputs.flatten(), strict=True):
             if not pa.types.is_floating(field.type):
@@ -59,14 +66,13 @@ class InputBatch:
             self._values[field.name] = values.to_numpy(zero_copy_only=False)
 
     def goes_left(self, split: Node) -> np.ndarray:
-        """Which rows meet the split's condition. Null numbers are NaN here, and so do not."""
-        values = self._values[split.feature]
-        if split.categories is None:
-            return values <= split.threshold
-        codes = self._codes[split.feature]
-        is_listed = np.zeros(len(codes), bool)
-        is_listed[[codes[text] for text in split.categories if text in codes]] = True
-        return is_listed.take(values)
+        """Which rows meet the split's condition. Trees share many, so answers are remembered."""
+        condition = (split.feature, split.threshold, *(split.categories or ()))
+        if condition not in self._answers:
+            if len(self._answers) == _REMEMBERED_CONDITIONS:
+                self._answers.clear()
+            self._answers[condition] = self._meets(split)
+        return self._answers[condition]
 
     def leaves(self, tree: Tree) -> np.ndarray:
         """The leaf at which each row ends."""
@@ -89,3 +95,13 @@ class InputBatch:
     def margins(self, booster: Booster) -> np.ndarray:
         """Each row's margin. Trees are added in order, so equal leaves give exactly equal sums."""
         return sum(map(self.leaf_values, booster.trees), np.zeros(self.size))
+
+    def _meets(self, split: Node) -> np.ndarray:
+        values = self._values[split.feature]
+        if split.categories is None:
+            # A null number is NaN here, and so is never at most the threshold.
+            return values <= split.threshold
+        codes = self._codes[split.feature]
+        is_listed = np.zeros(len(codes), bool)
+        is_listed[[codes[text] for text in split.categories if text in codes]] = True
+        return is_listed.take(values)

@@ -94,7 +94,7 @@ class TrainingBlocks:
             for block in _read_blocks(batches):
                 margins = block.margins.copy()
                 for learner in learners:
-                    margins[learner.index] = _margins(learner, block.binned, block.margins)
+                    margins[learner.index] = _margins(learner, block.binned, margins[learner.index])
                 yield block._replace(margins=margins).to_arrow()
 
         earlier = self._blocks
@@ -142,42 +142,62 @@ def _total(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
 
 def _margins(learner: Learner, binned: np.ndarray, stored: np.ndarray) -> np.ndarray:
     steps = (tree.values.take(tree.slots(binned)) for tree in learner.unapplied)
-    return sum(steps, stored[learner.index])
+    return sum(steps, stored)
 
 
 def _histograms(
     block: _Block, learner: Learner, bin_counts: Sequence[int], fraud_weight: float
-) -> Iterator[np.ndarray]:
+) -> list[np.ndarray]:
     """One histogram for each growing tree, over the block's rows outside the held-out fold."""
     fitting = np.flatnonzero(block.fold != learner.held_out_fold)
     binned, is_fraud = block.binned.take(fitting, axis=1), block.is_fraud[fitting]
-    probability = 1 / (1 + np.exp(-_margins(learner, binned, block.margins.take(fitting, axis=1))))
+    margins = _margins(learner, binned, block.margins[learner.index].take(fitting))
+    probability = 1 / (1 + np.exp(-margins))
     weight = np.where(is_fraud, fraud_weight, 1.0)
     derivatives = weight * (probability - is_fraud), weight * probability * (1 - probability)
     addends = [np.rint(values / _GRADIENT_UNIT) * _GRADIENT_UNIT for values in derivatives]
 
+    histograms = {}
     for saplings in _counted_together(learner.growing, len(fitting)):
         shape = [2**sapling.depth for sapling in saplings]
-        cell = np.ravel_multi_index([sapling.slots(binned) for sapling in saplings], shape)
-        cells = math.prod(shape)
-        joint = np.empty((3, sum(bin_counts) * cells))
-        sections = np.split(joint, np.cumsum(bin_counts)[:-1] * cells, axis=1)
-        for row_bins, section in zip(binned, sections, strict=True):
-            place = row_bins * np.intp(cells) + cell
-            for sums, values in zip(section, [*addends, None], strict=True):
-                sums[:] = np.bincount(place, values, len(sums))
-        joint = joint.reshape(3, -1, cells)
-        for slots, width in zip(np.unravel_index(np.arange(cells), shape), shape, strict=True):
-            yield (joint @ np.eye(width)[slots]).transpose(0, 2, 1)
-
-
-def _counted_together(saplings: Sequence[Sapling], rows: int) -> Iterator[list[Sapling]]:
-    """Group trees whose nodes can be counted as combinations, as one scan serves a whole group."""
-    max_combinations = rows // 64
-    group = []
+        cell, cells = 0, math.prod(shape)
+        for sapling in saplings:
+            cell = (cell << sapling.depth) + sapling.slots(binned)
+        joint = _sums_by_bin_and_cell(binned, bin_counts, cell, cells, addends)
+        for sapling, slots in zip(saplings, np.unravel_index(np.arange(cells), shape), strict=True):
+            histograms[sapling] = (joint @ np.eye(2**sapling.depth)[slots]).transpose(0, 2, 1)
+    return [histograms[sapling] for sapling in learner.growing]
+
+
+def _counted_together(saplings: Sequence[Sapling], rows: int) -> list[list[Sapling]]:
+    """Group trees so that one scan serves a whole group, by counting combinations of their nodes.
+
+    That pays only while there are far fewer combinations than rows.
+    """
+    groups = []
     for sapling in saplings:
-        if group and 2 ** sum(member.depth for member in [*group, sapling]) > max_combinations:
-            yield group
-            group = []
-        group.append(sapling)
-    yield group
+        for group in groups:
+            if 2 ** sum(member.depth for member in [*group, sapling]) <= rows // 64:
+                group.append(sapling)
+                break
+        else:
+            groups.append([sapling])
+    return groups
+
+
+def _sums_by_bin_and_cell(
+    binned: np.ndarray,
+    bin_counts: Sequence[int],
+    cell: np.ndarray,
+    cells: int,
+    addends: Sequence[np.ndarray],
+) -> np.ndarray:
+    """The sums of gradients, hessians and rows, in the shape ``(3, bins, cells)``."""
+    joint = np.empty((3, sum(bin_counts) * cells))
+    sections = np.split(joint, np.cumsum(bin_counts)[:-1] * cells, axis=1)
+    for row_bins, section in zip(binned, sections, strict=True):
+        place = row_bins * np.intp(cells)
+        place += cell
+        for sums, values in zip(section, [*addends, None], strict=True):
+            sums[:] = np.bincount(place, values, len(sums))
+    return joint.reshape(3, -1, cells)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from tillwatch.functions.basics import sigmoid
-from tillwatch.models.batches import INPUTS, InputBatch, pack_inputs, row_lists
+from tillwatch.models.batches import INPUTS, InputBatch, pack_inputs, rebatch, row_lists
 from tillwatch.models.trees import Booster, split_features
 
 
@@ -41,7 +41,7 @@ def mean_scores(df: DataFrame, boosters: Sequence[Booster], keep: Sequence[str])
 
 def _margins(df: DataFrame, boosters: Sequence[Booster], keep: Sequence[str]) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in rebatch(batches):
             inputs = InputBatch(batch)
             margins = np.column_stack([inputs.margins(booster) for booster in boosters])
             yield batch.drop_columns(INPUTS).append_column("margins", row_lists(margins))

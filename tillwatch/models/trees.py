@@ -40,6 +40,10 @@ class Booster(NamedTuple):
     fold: int
     trees: Sequence[Tree]
 
+    def up_to(self, boost_round: int) -> "Booster":
+        """The model as it stood after that round."""
+        return Booster(self.fold, [tree for tree in self.trees if tree.boost_round <= boost_round])
+
 
 @dataclass(frozen=True)
 class Ensemble:

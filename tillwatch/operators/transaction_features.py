@@ -147,7 +147,8 @@ def users_per_card(transactions: DataFrame) -> DataFrame:
 
 def with_users_per_card(transactions: DataFrame) -> DataFrame:
     """Tell each attempt how many users its card has; null without a card."""
-    return lookup(transactions, users_per_card(transactions), slice_cards(transactions))
+    rows = transactions.drop("users_per_card")
+    return lookup(rows, users_per_card(rows), slice_cards(rows))
 
 
 def with_cards_and_history(transactions: DataFrame) -> DataFrame:

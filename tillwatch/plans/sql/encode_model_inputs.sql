@@ -8,7 +8,8 @@ lists AS (
     FROM features
     WHERE split = 'train'
 )
-SELECT * EXCLUDE (timestamp_reg, email, gender, reg_country, traffic_type, card_type, transaction_type),
+SELECT * EXCLUDE (timestamp_reg, email, gender, reg_country, traffic_type, card_type,
+                  transaction_type),
        list_position((SELECT genders FROM lists), gender) - 1 AS gender_code,
        list_position((SELECT countries FROM lists), reg_country) - 1 AS reg_country_code,
        list_position((SELECT channels FROM lists), traffic_type) - 1 AS traffic_type_code,

@@ -7,8 +7,9 @@ SELECT column_name,
        non_null,
        (SELECT count(*) FROM features) AS n_rows,
        (count(*) OVER ())::INT AS n_cols
-FROM (FROM (SELECT count(COLUMNS(*)) FROM features) UNPIVOT (non_null FOR column_name IN (COLUMNS(*))))
-JOIN (
+FROM (
+    FROM (SELECT count(COLUMNS(*)) FROM features) UNPIVOT (non_null FOR column_name IN (COLUMNS(*)))
+) JOIN (
     FROM (SELECT typeof(min(COLUMNS(*))) FROM features)
         UNPIVOT (column_type FOR column_name IN (COLUMNS(*)))
 ) USING (column_name)

@@ -19,8 +19,9 @@ WITH cells AS (
         UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 ), loaded AS (
     SELECT * REPLACE (
-        if(cell IN ('', 'NA', 'N/A', 'n/a', '<NA>', '#N/A', '#N/A N/A', '#NA', 'NULL', 'null', 'None',
-                    'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'),
+        if(cell IN ('', 'NA', 'N/A', 'n/a', '<NA>', '#N/A', '#N/A N/A', '#NA', 'NULL', 'null',
+                    'None', 'NaN', 'nan', '-NaN', '-nan',
+                    '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'),
            NULL, cell) AS cell)
     FROM cells
 )
@@ -29,7 +30,8 @@ SELECT table_name,
        count(*) AS n_rows,
        count(cell) AS non_null,
        count(DISTINCT cell) AS n_distinct,
-       if(column_name IN ('tx_id', 'id_user', 'timestamp_reg', 'timestamp_tr', 'amount', 'is_fraud'),
+       if(column_name IN ('tx_id', 'id_user', 'timestamp_reg', 'timestamp_tr',
+                          'amount', 'is_fraud'),
           NULL, coalesce(sum(length(cell)), 0))::BIGINT AS n_chars
 FROM loaded
 GROUP BY table_name, column_name

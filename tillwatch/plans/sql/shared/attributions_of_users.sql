@@ -6,7 +6,8 @@ WITH RECURSIVE steps AS (
     WHERE leaf_value IS NOT NULL
     UNION ALL
     SELECT s.tree_id, s.leaf, p.node, s.node = p.left_child, s.cover / p.cover, p.cover
-    FROM steps s JOIN explained p ON s.tree_id = p.tree_id AND s.node IN (p.left_child, p.right_child)
+    FROM steps s
+    JOIN explained p ON s.tree_id = p.tree_id AND s.node IN (p.left_child, p.right_child)
 ), inputs AS MATERIALIZED (${inputs_of_users}),
 path_features AS MATERIALIZED (
     SELECT tree_id, leaf, feature, product(share) AS share,
@@ -17,8 +18,9 @@ path_features AS MATERIALIZED (
     GROUP BY tree_id, leaf, feature
 ), disagreements AS MATERIALIZED (
     SELECT id_user, tree_id, leaf,
-           bit_or(if(went_left = if(number_value <= threshold OR list_contains(categories, text_value),
-                                    true, false), 0, bit)) AS against
+           bit_or(if(went_left = coalesce(
+               number_value <= threshold OR list_contains(categories, text_value), false), 0, bit))
+               AS against
     FROM steps
     JOIN explained USING (tree_id, node)
     JOIN path_features USING (tree_id, leaf, feature)

@@ -30,7 +30,8 @@ SELECT *,
            AS cumulative_fails_before,
        CASE WHEN id_user IS NULL THEN NULL
             WHEN error_group ILIKE '%cvv%' THEN 0
-            ELSE if(bool_or(error_group ILIKE '%cvv%') OVER earlier, 1, 0) END AS has_cvv_error_history
+            ELSE if(bool_or(error_group ILIKE '%cvv%') OVER earlier, 1, 0) END
+           AS has_cvv_error_history
 FROM (
     SELECT * REPLACE (coalesce(card_holder, 'UNKNOWN') AS card_holder,
                       coalesce(email, 'UNKNOWN') AS email,

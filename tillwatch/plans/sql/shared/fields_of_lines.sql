@@ -14,19 +14,22 @@ WITH split AS (
     FROM (SELECT *, generate_subscripts(names, 1) AS place FROM split)
 ), texts AS (
     SELECT * REPLACE (
-        if(text IN ('', 'NA', 'N/A', 'n/a', '<NA>', '#N/A', '#N/A N/A', '#NA', 'NULL', 'null', 'None',
-                    'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'),
+        if(text IN ('', 'NA', 'N/A', 'n/a', '<NA>', '#N/A', '#N/A N/A', '#NA', 'NULL', 'null',
+                    'None', 'NaN', 'nan', '-NaN', '-nan',
+                    '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'),
            NULL, text) AS text)
     FROM unquoted
-), judged AS (
+), checked AS (
     SELECT *,
            text IS NOT NULL AND CASE WHEN name = 'id_user' THEN as_integer IS NULL
                                      WHEN name = 'is_fraud' THEN try_cast(as_integer AS INT) IS NULL
                                      WHEN name = 'amount' THEN as_decimal IS NULL
-                                     WHEN name LIKE 'timestamp%' THEN as_time IS NULL END AS unreadable
+                                     WHEN name LIKE 'timestamp%' THEN as_time IS NULL END
+               AS unreadable
     FROM texts LEFT JOIN (${readings_of_texts}) USING (text)
 )
 SELECT *,
-       coalesce(fault, 'bad_' || arg_min(name, place) FILTER (unreadable) OVER (PARTITION BY line_id))
+       coalesce(fault,
+                'bad_' || arg_min(name, place) FILTER (unreadable) OVER (PARTITION BY line_id))
            AS reason
-FROM judged
+FROM checked

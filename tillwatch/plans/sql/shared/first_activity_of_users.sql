@@ -1,6 +1,7 @@
 -- Expects: users, transactions
 SELECT t.id_user,
-       (epoch_us(min(timestamp_tr) OVER own) - epoch_us(timestamp_reg)) / 6e7 AS mins_to_first_trans,
+       (epoch_us(min(timestamp_tr) OVER own) - epoch_us(timestamp_reg)) / 6e7
+           AS mins_to_first_trans,
        (epoch_us(max(timestamp_tr) OVER own) - epoch_us(min(timestamp_tr) OVER own)) / 6e7
            AS activity_duration_mins,
        if(reg_country = payment_country, 1, 0) AS match_reg_pay,

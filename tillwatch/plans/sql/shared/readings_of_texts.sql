@@ -14,7 +14,7 @@ FROM (
            trim(text, ' ') AS bare,
            rpad(regexp_extract(bare, '\.(\d{1,6})', 1), 6, '0')::BIGINT AS micros,
            regexp_extract(bare[20:], '[+-]\d\d:\d\d') AS zone,
-           coalesce(try_cast(zone[1:3] AS BIGINT) * 60 + try_cast(zone[1] || zone[5:6] AS BIGINT), 0)
-               * 60000000 AS ahead
+           coalesce(try_cast(zone[1:3] AS BIGINT) * 60
+                        + try_cast(zone[1] || zone[5:6] AS BIGINT), 0) * 60000000 AS ahead
     FROM texts
 )

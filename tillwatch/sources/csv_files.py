@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from tillwatch.functions.basics import column
-from tillwatch.functions.parsing import MISSING_TOKENS, null_if_missing, parse_as
+from tillwatch.functions.parsing import MISSING_TOKENS, TIME_FORMAT, null_if_missing, parse_as
 from tillwatch.sources import folders
 from tillwatch.sources.inference import infer_schema
 from tillwatch.sources.literals import small_table
@@ -28,7 +28,6 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
 }
-_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # Spark reads any field equal to its null token as null. A token of Unicode non-characters keeps
 # quoted empty text apart from a field that is really empty.
@@ -42,7 +41,8 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
         **_DIALECT,
         lineSep="\n",
         emptyValue='""',
-        timestampFormat=_TIME_FORMAT,
+        timestampFormat=TIME_FORMAT,
+        timestampNTZFormat=TIME_FORMAT.removesuffix("XXX"),
         maxRecordsPerFile=ROWS_PER_FILE,
     ).csv(path)
     return read_written_csv(df.sparkSession, path, df.schema)

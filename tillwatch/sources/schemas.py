@@ -21,7 +21,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from tillwatch.functions.parsing import parse_as
+from tillwatch.functions.parsing import TIME_FORMAT, parse_as
 
 
 class SchemaError(ValueError):
@@ -148,6 +148,8 @@ def _convert(field: StructField, found: DataType, table: str) -> Column:
             return value.cast(declared)
         case StringType() | TimestampNTZType(), TimestampType():
             return parse_as(value.cast("string"), declared, strict=True)
+        case TimestampType(), StringType():
+            return F.date_format(value, TIME_FORMAT)
     raise SchemaError(
         f"{table}.{field.name} must be {declared.simpleString()}, not {found.simpleString()}"
     )

@@ -11,6 +11,7 @@ from pyspark.sql.types import TimestampType
 from tillwatch.functions.parsing import parse_as
 from tillwatch.sources import folders, schemas
 from tillwatch.sources.csv_files import read_csv
+from tillwatch.sources.csv_lines import read_lines
 
 EXPORT_TIME_COLUMNS = ("timestamp_tr", "timestamp_reg")
 
@@ -20,16 +21,19 @@ def read_table(
 ) -> DataFrame:
     """Read one input and make it conform to its declaration.
 
-    CSV transactions without a ``tx_id`` get their place in the files as one.
+    CSV transactions without a ``tx_id`` get their place in the files as one. A table of lines
+    holds the lines of its CSV files, unparsed.
     """
-    stem = f"{data_dir}/{spec.name}"
-    if folders.exists(spark, f"{stem}.parquet"):
-        df = spark.read.parquet(f"{stem}.parquet")
-    elif folders.exists(spark, f"{stem}.csv"):
-        row_number = "tx_id" if spec.schema.names[0] == "tx_id" else None
-        df = read_csv(spark, f"{stem}.csv", spec.schema, row_number=row_number)
-    else:
+    parquet, csv = (f"{data_dir}/{spec.name}.{suffix}" for suffix in ("parquet", "csv"))
+    if folders.exists(spark, parquet):
+        df = spark.read.parquet(parquet)
+    elif not folders.exists(spark, csv):
         raise FileNotFoundError(f"{data_dir} has neither {spec.name}.parquet nor {spec.name}.csv")
+    elif spec.schema == schemas.LINE_SCHEMA:
+        df = read_lines(spark, csv)
+    else:
+        row_number = "tx_id" if spec.schema.names[0] == "tx_id" else None
+        df = read_csv(spark, csv, spec.schema, row_number=row_number)
     return schemas.conform(df, spec, add_optional)
 
 
