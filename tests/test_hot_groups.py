@@ -88,6 +88,13 @@ def test_lookup_equals_a_plain_join(spark, tiny_slices, how):
         assert_same_rows(lookup(facts, details, slicing, how), facts.join(details, "key", how))
 
 
+def test_lookup_matches_hot_keys_across_integer_types(spark, tiny_slices):
+    facts = spark.range(100).withColumn("key", F.lit(1).cast("long"))
+    details = small_table(spark, [(1,)], "key int")
+    slicing = Slicing.measure(facts, ["key"], [F.col("id")])
+    assert lookup(facts, details, slicing, "inner").count() == 100
+
+
 def test_a_window_and_a_lookup_on_tagged_rows_share_one_shuffle(spark, tiny_slices):
     facts = spark.range(200).withColumns({"key": F.col("id") % 2, "side": F.col("id") % 3})
     details = spark.range(6).select((F.col("id") % 2).alias("key"), (F.col("id") % 3).alias("side"))

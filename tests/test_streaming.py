@@ -1,6 +1,8 @@
 """Streams reach the batch result whatever the arrival order, batching and restarts."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -80,6 +82,24 @@ def test_a_stream_has_a_result_before_its_first_file(spark, awkward_dir, tmp_pat
     assert_same_rows(result, defined_result(data_dir, name))
 
 
+def test_a_stream_with_an_interval_keeps_taking_new_files(spark, awkward_dir, tmp_path):
+    name, table = "stream_hourly_failures", "train_transactions"
+    data_dir, rows = folder_without(table, awkward_dir, tmp_path)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(JOBS[name], spark, str(data_dir), pace=Pace(interval="100 milliseconds"))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for number, part in enumerate([rows[100:], rows[:100]]):
+                pq.write_table(part, upload := tmp_path / "upload")
+                upload.rename(data_dir / f"{table}.parquet" / f"part-{number}.parquet")
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(job.result(), defined_result(awkward_dir, name))
+
+
 def test_a_stream_checks_the_columns_of_its_source(spark, awkward_dir, tmp_path):
     data_dir, rows = folder_without("train_transactions", awkward_dir, tmp_path)
     awkward_data.add_file(data_dir, "train_transactions", rows.drop("status"))

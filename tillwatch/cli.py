@@ -2,9 +2,11 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 
+from tillwatch.models.growth import BoostingSettings
 from tillwatch.plans import (
     evaluation,
     explanation,
@@ -34,6 +36,8 @@ JOBS = {name: getattr(module, name) for module in _JOB_MODULES for name in modul
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tillwatch").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
     except (FileNotFoundError, FileExistsError, SchemaError, stages.MissingStageError) as error:
@@ -49,14 +53,19 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 def _run_stages(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.master)
-    workflow = stages.Workflow(spark, arguments.data_dir, arguments.output_dir)
+    settings = BoostingSettings(max_rounds=arguments.max_rounds)
+    workflow = stages.Workflow(spark, arguments.data_dir, arguments.output_dir, settings)
     ran = workflow.run(arguments.only, arguments.force)
     print(f"Ran {', '.join(ran)}" if ran else "Nothing to do: all stages are finished")
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.name]
-    offered = {"output_dir": arguments.output_dir, "pace": Pace(interval=arguments.every)}
+    offered = {
+        "output_dir": arguments.output_dir,
+        "pace": Pace(interval=arguments.every),
+        "settings": BoostingSettings(max_rounds=arguments.max_rounds),
+    }
     options = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
     result = job(build_session(arguments.master), arguments.data_dir, **options)
     if arguments.output_dir and "output_dir" not in options:
@@ -66,7 +75,6 @@ def _run_job(arguments: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tillwatch", description="Payment fraud analytics on Spark.")
-    parser.add_argument("--master", help="Spark master; leave unset under spark-submit")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     commands.add_parser("list", help="describe every job").set_defaults(command=_list_jobs)
@@ -84,4 +92,10 @@ def _parser() -> argparse.ArgumentParser:
     single.add_argument("data_dir")
     single.add_argument("output_dir", nargs="?", help="where the job's tables are stored")
     single.add_argument("--every", help="keep a stream running at this interval, e.g. '1 minute'")
+
+    for command in (staged, single):
+        command.add_argument("--master", help="Spark master; leave unset under spark-submit")
+        command.add_argument(
+            "--max-rounds", type=int, default=BoostingSettings.max_rounds, help="trees per model"
+        )
     return parser

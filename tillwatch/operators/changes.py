@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.operators import transaction_features as features
+from tillwatch.operators.frames import union_all
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.slicing import Slicing
 from tillwatch.operators.user_features import user_features
@@ -66,25 +67,29 @@ def changed_transaction_features(stored: DataFrame, changes: DataFrame) -> DataF
     had before or has now. A row reached through only one of the two keeps its other features.
     """
     touched = _before_and_after(stored, changes)
-    changes = changes.unionByName(stored.limit(0), allowMissingColumns=True)
-    merged = replace_rows(stored, changes, ["tx_id"])
-    both = stored.unionByName(changes)
+    merged = replace_rows(stored, changes.withColumn("_changed", F.lit(True)), ["tx_id"])
+    both = union_all([stored, changes])
     by_user, by_card = features.slice_histories(both), features.slice_cards(both)
 
     card_rows = lookup(merged, _keys(touched, "card_mask_hash"), by_card, "left_semi")
     recounts = features.users_per_card(card_rows).withColumnRenamed("users_per_card", "_recount")
-    touched_users = _keys(touched, "id_user").withColumn("_user_touched", F.lit(True))
-    changed = changes.select("tx_id", F.lit(True).alias("_changed"))
+    recounted = lookup(merged, scratch_table(recounts), by_card)
 
-    rows = lookup(lookup(merged, scratch_table(recounts), by_card), touched_users, by_user)
+    touched_users = _keys(touched, "id_user").withColumn("_user_touched", F.lit(True))
     new_history = F.coalesce("_user_touched", "_changed", F.lit(False))
-    rows = scratch_table(
-        rows.join(changed, "tx_id", "left")
+    reached = (
+        lookup(by_user.tag(recounted), touched_users, by_user)
         .where(new_history | (F.col("_recount") != F.col("users_per_card")))
         .withColumn("users_per_card", F.coalesce("_recount", "users_per_card"))
+        .withColumn("_stored", F.struct(*features.HISTORY_FEATURES))
     )
-    recomputed = features.with_history(rows.where(new_history), slicing=by_user)
-    return recomputed.unionByName(rows.where(~new_history)).select(stored.columns)
+    # Only a touched user has all their rows here, so the others keep their stored history.
+    history = {
+        name: F.when(new_history, F.col(name)).otherwise(F.col("_stored")[name])
+        for name in features.HISTORY_FEATURES
+    }
+    recomputed = features.with_history(reached, slicing=by_user, source=merged)
+    return recomputed.withColumns(history).select(stored.columns)
 
 
 def _before_and_after(stored: DataFrame, changes: DataFrame) -> DataFrame:

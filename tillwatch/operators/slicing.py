@@ -40,6 +40,7 @@ class Slicing:
     """
 
     keys: Sequence[str]
+    key_hash: Column
     order: Sequence[Column]
     cuts: Sequence[dict]
     cut_schema: StructType
@@ -53,7 +54,10 @@ class Slicing:
         Rows that are equal in ``order`` stay together, so it should be close to unique within a
         key. The result applies to any frame with these columns; measure the cheapest one.
         """
-        positions = df.select(_position(keys, order))
+        # Equal keys must hash alike in every frame, even if one holds them in a narrower type.
+        typed_keys = [F.col(key).try_cast(df.schema[key].dataType) for key in keys]
+        key_hash = F.xxhash64(*typed_keys) if keys else F.lit(0)
+        positions = df.select(_position(key_hash, order))
         rows = df.count() if rows is None else rows
         slice_rows = _rows_per_slice(df.sparkSession, rows)
         cuts = []
@@ -64,7 +68,7 @@ class Slicing:
             ordered = sample.sort_by(ascending, null_placement="at_start")
             marks = ordered.take(np.arange(0, len(ordered), stride)).to_pylist()
             cuts = [mark for last, mark in zip(marks, marks[1:]) if mark["key"] == last["key"]]
-        return cls(keys, order, cuts, positions.schema)
+        return cls(keys, key_hash, order, cuts, positions.schema)
 
     @property
     def column(self) -> str:
@@ -73,7 +77,7 @@ class Slicing:
 
     def is_hot(self) -> Column:
         """Whether the row's key is cut into several slices."""
-        return _key_hash(self.keys).isin(sorted({cut["key"] for cut in self.cuts}))
+        return self.key_hash.isin(sorted({cut["key"] for cut in self.cuts}))
 
     def tag(self, df: DataFrame) -> DataFrame:
         """Give each row its slice number.
@@ -86,7 +90,7 @@ class Slicing:
         if not self.cuts:
             return df.withColumn(self.column, F.lit(0))
         number = F.col(self.column)
-        position = F.when(self.is_hot(), F.struct(_position(self.keys, self.order)))
+        position = F.when(self.is_hot(), F.struct(_position(self.key_hash, self.order)))
         tagged = df.withColumns({self.column: F.lit(0), "_position": position})
         # A binary search that finds one bit of the number per step. Emitting each step through a
         # generator keeps it in generated code, yet stops the optimizer from inlining it twice.
@@ -105,17 +109,13 @@ class Slicing:
         for number, cut in enumerate(self.cuts):
             slices.setdefault(cut["key"], [number]).append(number + 1)
         by_key = F.from_json(F.lit(json.dumps(slices)), "map<string, array<int>>")
-        own = F.when(self.is_hot(), by_key[_key_hash(self.keys).cast("string")])
+        own = F.when(self.is_hot(), by_key[self.key_hash.cast("string")])
         return df.withColumn(self.column, F.explode(own.otherwise(F.lit([0]))))
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys) if keys else F.lit(0)
-
-
-def _position(keys: Sequence[str], order: Sequence[Column]) -> list[Column]:
+def _position(key_hash: Column, order: Sequence[Column]) -> list[Column]:
     values = [value.alias(f"order_{place}") for place, value in enumerate(order)]
-    return [_key_hash(keys).alias("key"), *values]
+    return [key_hash.alias("key"), *values]
 
 
 def _rows_per_slice(spark: SparkSession, rows: int) -> int:

@@ -1,5 +1,6 @@
 """Jobs that prepare training data and fit boosted-tree models."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.basics import apply_threshold
 from tillwatch.models.boosting import DEFAULT_SETTINGS, BoostingSettings, Fit, fit_boosters
-from tillwatch.models.cross_validation import cross_validate, label_users
+from tillwatch.models.cross_validation import ALL_FOLDS, cross_validate, label_users
 from tillwatch.models.inputs import LABEL, USER_INPUTS, category_lists, encode_categories
 from tillwatch.models.scoring import mean_scores
 from tillwatch.models.store import load_model, save_model
@@ -35,6 +36,13 @@ __all__ = [
     "fit_transaction_model",
 ]
 
+logger = logging.getLogger(__name__)
+
+_OUTCOME = (
+    "Threshold %(threshold).2f gives out-of-fold F1 %(f1).4f,"
+    " precision %(precision).4f and recall %(recall).4f"
+)
+
 _NODE_SCHEMA = (
     "boost_round int, node int, feature string, threshold double, categories array<string>,"
     " left_child int, right_child int, cover long, leaf_value double, valid_auc double"
@@ -125,7 +133,7 @@ def cross_validation_report(
     settings: BoostingSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Cross-validate five models and report on each; fold 0 covers all out-of-fold scores."""
-    validation = cross_validate(materialize(model_inputs(spark, data_dir)), settings=settings)
+    validation = cross_validate(model_inputs(spark, data_dir), settings=settings)
     folder = job_folder(spark, "training", output_dir)
     write_parquet(validation.out_of_fold, f"{folder}/out_of_fold")
     return validation.report()
@@ -168,12 +176,14 @@ def train_and_label(
     validation = cross_validate(features["train"], settings=settings)
     model = validation.model
     labelled = materialize(label_users(features["test"], model))
-    run_together(
+    report, *_ = run_together(
         spark,
-        lambda: save_model(spark, model, f"{folder}/model"),
         lambda: write_parquet(validation.report(), f"{folder}/training_report"),
+        lambda: save_model(spark, model, f"{folder}/model"),
         lambda: write_predictions(labelled, folder),
     )
+    overall = report.where(F.col("fold") == ALL_FOLDS).first().asDict()
+    logger.info(_OUTCOME, overall)
     scores = union_labelled("split", {"train": validation.out_of_fold, "test": labelled})
     return scores.select(
         *["split", "id_user", "fold", "prob"],

@@ -78,4 +78,4 @@ def replace_rows(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFram
     """``table`` with ``rows`` in place of those that have the same keys. Null keys are equal."""
     replaced = rows.select([F.col(key).alias(f"_new_{key}") for key in keys])
     same_key = [F.col(key).eqNullSafe(F.col(f"_new_{key}")) for key in keys]
-    return table.join(replaced, same_key, "left_anti").unionByName(rows)
+    return table.join(replaced, same_key, "left_anti").unionByName(rows, allowMissingColumns=True)

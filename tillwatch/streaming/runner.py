@@ -1,6 +1,8 @@
 """Reading a table as a stream, and running a stream into a batch writer."""
 
+import threading
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -17,6 +19,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -84,17 +87,11 @@ def run_stream(
         finally:
             rows.unpersist()
 
-    spark, conf = stream.sparkSession, stream.sparkSession.conf
+    spark = stream.sparkSession
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(deliver).trigger(**trigger)
-    unset = [name for name in _STATE_DEFAULTS if conf.get(name, None) is None]
-    for name in unset:
-        conf.set(name, _STATE_DEFAULTS[name])
-    try:
+    with _state_defaults(spark):
         query = writer.start(checkpointLocation=checkpoint)
-    finally:
-        for name in unset:
-            conf.unset(name)
     try:
         query.awaitTermination()
     finally:
@@ -111,3 +108,17 @@ def append_batch(rows: DataFrame, path: str, batch: int) -> None:
 def read_appended(spark: SparkSession, path: str) -> DataFrame:
     """All rows that :func:`append_batch` has stored."""
     return spark.read.parquet(path).drop("batch")
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply the defaults just while a query starts, which is when it copies the settings."""
+    with _STARTING:
+        unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _STATE_DEFAULTS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
