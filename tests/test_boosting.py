@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, by_key, margin_of, pairwise_auc, path_of, records
+from tillwatch import workspace
 from tillwatch.models import blocks, boosting
 from tillwatch.models.binning import MAX_CATEGORIES, learn_bins
 from tillwatch.models.boosting import BoostingSettings, fit_boosters
@@ -134,6 +135,23 @@ def test_losing_all_cached_rows_between_passes_changes_nothing(spark, monkeypatc
     assert fit_boosters(df, inputs, "label", [1], QUICK) == undisturbed
 
 
+def test_a_fit_keeps_only_the_latest_copy_of_its_blocks(spark, tmp_path, monkeypatch):
+    histogram, copies = blocks.TrainingBlocks.histogram, []
+
+    def after_listing_the_copies(*arguments):
+        copies.append(tuple(tmp_path.glob("*/temporary-*")))
+        return histogram(*arguments)
+
+    workspace.shared_folder(spark)
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
+    monkeypatch.setattr(blocks.TrainingBlocks, "histogram", after_listing_the_copies)
+    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 2)
+    fit_boosters(small_table(spark, noisy_rows(100), SCHEMA), ["x"], "label", [1], QUICK)
+    assert {len(present) for present in copies} == {1}
+    assert len(set(copies)) > 1
+    assert not list(tmp_path.glob("*/temporary-*"))
+
+
 def test_a_single_class_and_empty_inputs_still_give_a_model(spark):
     df = small_table(spark, [(None, 1.0, None, 0, fold) for fold in (1, 2)] * 5, SCHEMA)
     fit = fit_boosters(df, ["x", "y", "kind"], "label", [2, 3], QUICK)

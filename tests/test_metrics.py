@@ -1,5 +1,6 @@
 """ROC-AUC, thresholds and early stopping."""
 
+import math
 import random
 
 import pytest
@@ -37,6 +38,12 @@ def test_a_score_on_a_threshold_is_flagged(spark):
     assert [row["tp"] for row in sweep.collect()] == list(range(40, 0, -1))
 
 
+def test_a_score_just_below_a_threshold_is_not_flagged(spark):
+    scores = [math.nextafter(percent / 100, 0) for percent in metrics.THRESHOLD_PERCENTS]
+    sweep = metrics.sweep_thresholds(scored(spark, [(1, s) for s in scores]), "label", "prob")
+    assert [row["tp"] for row in sweep.orderBy("threshold").collect()] == list(range(39, -1, -1))
+
+
 def test_roc_auc_equals_counting_pairs(spark, tiny_slices):
     rng = random.Random(3)
     groups = {

@@ -26,8 +26,20 @@ from tillwatch.streaming import arrivals, history, live_users, monitors
 from tillwatch.streaming.runner import Pace
 
 _JOB_MODULES = (
-    *(intake, users, transactions, exploration, training, evaluation, explanation, risk),
-    *(refresh, stages, arrivals, live_users, history, monitors),
+    intake,
+    users,
+    transactions,
+    exploration,
+    training,
+    evaluation,
+    explanation,
+    risk,
+    refresh,
+    stages,
+    arrivals,
+    live_users,
+    history,
+    monitors,
 )
 
 JOBS = {name: getattr(module, name) for module in _JOB_MODULES for name in module.__all__}

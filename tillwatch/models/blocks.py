@@ -1,12 +1,13 @@
 """The training rows as a DataFrame of packed blocks, and the passes that Spark makes over them.
 
 A block holds a few ten thousand rows at one byte per input, with each row's current margin under
-every model. Passes keep no state in the executors: a lost task is simply run again from the latest
-checkpoint of the blocks.
+every model. Passes keep no state in the executors: a lost task is simply run again from the blocks'
+latest copy in the shared folder.
 """
 
 import math
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from tillwatch.models.batches import INPUTS, pack_inputs, rebatch
 from tillwatch.models.binning import Bins
 from tillwatch.models.growth import Sapling
-from tillwatch.workspace import materialize
+from tillwatch.workspace import temporary_table
 
 _ROWS_PER_BLOCK = 40_000
 
@@ -44,7 +45,7 @@ class Learner(NamedTuple):
 
 
 class TrainingBlocks:
-    """Binned training rows on the executors. Use as a context manager, to release their cache."""
+    """Binned training rows. Use as a context manager, to release their cache and their files."""
 
     def __init__(
         self, rows: DataFrame, label: str, bins: Sequence[Bins], models: int, fraud_weight: float
@@ -58,15 +59,15 @@ class TrainingBlocks:
 
         self._bin_counts = [b.size for b in bins]
         self._fraud_weight = fraud_weight
-        self._partitions = rows.rdd.getNumPartitions()
+        self._storage = ExitStack()
         packed = pack_inputs(rows, [b.name for b in bins], [label, "fold"])
-        self._blocks = materialize(packed.mapInArrow(pack, _BLOCK_SCHEMA)).persist()
+        self._store(packed.mapInArrow(pack, _BLOCK_SCHEMA))
 
     def __enter__(self) -> "TrainingBlocks":
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._blocks.unpersist()
+        self._storage.close()
 
     def histogram(self, learners: Sequence[Learner]) -> np.ndarray:
         """One pass: gradient sums for the lowest nodes of all growing trees, one after another."""
@@ -97,12 +98,16 @@ class TrainingBlocks:
                     margins[learner.index] = _margins(learner, block.binned, margins[learner.index])
                 yield block._replace(margins=margins).to_arrow()
 
-        earlier = self._blocks
-        self._blocks = materialize(earlier.mapInArrow(advance, _BLOCK_SCHEMA)).persist()
-        earlier.unpersist()
+        self._store(self._blocks.mapInArrow(advance, _BLOCK_SCHEMA))
         for learner in learners:
             learner.unapplied.clear()
 
+    def _store(self, blocks: DataFrame) -> None:
+        """Write the blocks, then drop their earlier copy, so that a long fit needs only two."""
+        with self._storage.pop_all():
+            self._blocks = self._storage.enter_context(temporary_table(blocks))
+        self._partitions = self._blocks.rdd.getNumPartitions()
+
 
 class _Block(NamedTuple):
     binned: np.ndarray

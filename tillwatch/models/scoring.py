@@ -25,17 +25,12 @@ def fold_scores(df: DataFrame, boosters: Sequence[Booster], keep: Sequence[str])
 
 def mean_scores(df: DataFrame, boosters: Sequence[Booster], keep: Sequence[str]) -> DataFrame:
     """``(*keep, prob, prob_min, prob_max)``: the mean and range of the models' probabilities."""
-    probabilities = F.col("probabilities")
-    total = F.aggregate(probabilities, F.lit(0.0), lambda so_far, value: so_far + value)
-    return (
-        _margins(df, boosters, keep)
-        .withColumn("probabilities", F.transform("margins", sigmoid))
-        .select(
-            *keep,
-            (total / len(boosters)).alias("prob"),
-            F.array_min(probabilities).alias("prob_min"),
-            F.array_max(probabilities).alias("prob_max"),
-        )
+    probabilities = [sigmoid(F.col("margins")[place]) for place in range(len(boosters))]
+    return _margins(df, boosters, keep).select(
+        *keep,
+        (sum(probabilities) / len(boosters)).alias("prob"),
+        F.array_min(F.array(probabilities)).alias("prob_min"),
+        F.array_max(F.array(probabilities)).alias("prob_max"),
     )
 
 

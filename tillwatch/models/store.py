@@ -8,9 +8,10 @@ rest.
 import json
 from collections.abc import Sequence
 from itertools import groupby
-from operator import attrgetter, itemgetter
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.models.trees import Booster, Ensemble, Node, Tree
 from tillwatch.sources import folders, schemas
@@ -28,12 +29,13 @@ def read_model_table(spark: SparkSession, data_dir: str) -> Ensemble:
 
 def boosters_from_table(trees: DataFrame) -> list[Booster]:
     """The models in a table of trees, in fold order, whatever the order of its rows."""
-    rows = trees.orderBy("fold", "boost_round").limit(MAX_TREES + 1).toArrow()
+    first = trees.orderBy("fold", "boost_round").limit(MAX_TREES + 1)
+    rows = first.select("fold", "tree_id", "boost_round", F.to_json("nodes")).collect()
     if not 0 < len(rows) <= MAX_TREES:
         raise ValueError(f"A saved model must have between 1 and {MAX_TREES} trees")
     return [
-        Booster(fold, [_tree(row) for row in fold_rows])
-        for fold, fold_rows in groupby(rows.to_pylist(), itemgetter("fold"))
+        Booster(fold, [_tree(*row[1:]) for row in fold_rows])
+        for fold, fold_rows in groupby(rows, attrgetter("fold"))
     ]
 
 
@@ -69,6 +71,6 @@ def load_model(spark: SparkSession, path: str) -> Ensemble:
     return Ensemble(boosters_from_table(trees), manifest["categories"], manifest["threshold"])
 
 
-def _tree(row: dict) -> Tree:
-    nodes = sorted((Node(**node) for node in row["nodes"]), key=attrgetter("node"))
-    return Tree(row["tree_id"], row["boost_round"], nodes)
+def _tree(tree_id: int, boost_round: int, nodes: str) -> Tree:
+    parsed = (Node(**node) for node in json.loads(nodes))
+    return Tree(tree_id, boost_round, sorted(parsed, key=attrgetter("node")))

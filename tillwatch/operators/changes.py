@@ -20,8 +20,14 @@ from tillwatch.workspace import scratch_table
 MOVING_FEATURES = ("users_per_card", *features.HISTORY_FEATURES)
 
 _MOVING_FEATURE_SOURCES = (
-    *("tx_id", "id_user", "timestamp_tr", "amount"),
-    *("status", "error_group", "card_mask_hash", "change_id"),
+    "tx_id",
+    "id_user",
+    "timestamp_tr",
+    "amount",
+    "status",
+    "error_group",
+    "card_mask_hash",
+    "change_id",
 )
 
 

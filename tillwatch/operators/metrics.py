@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.basics import safe_rate
+from tillwatch.functions.basics import flag, safe_rate
 from tillwatch.operators.running import running_totals, sum_before
 from tillwatch.operators.slicing import Slicing
 from tillwatch.sources.literals import small_table
@@ -86,17 +86,18 @@ def sweep_thresholds(
 ) -> DataFrame:
     """Precision, recall and F1 at each threshold, from one pass over the scores.
 
-    Rows are tallied by the highest threshold they reach, which leaves one tally per threshold.
+    Rows are tallied by the highest whole percent they reach, which leaves about 100 tallies.
     """
-    grid = F.lit(list(percents))
-    reached = F.array_max(F.filter(grid, lambda percent: F.col(probability) >= percent / 100))
+    score = F.col(probability)
+    nearest = F.rint(100 * F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0)))
+    reached = nearest - flag(score < nearest / 100)
     tallies = scored.groupBy(reached.alias("reached")).agg(*_class_counts(label))
     percent = F.col("threshold_pct")
     flagged = F.filter("tallies", lambda tally: tally["reached"] >= percent)
     caught = _array_sum(flagged["n_fraud"])
     return (
         tallies.agg(F.collect_list(F.struct("*")).alias("tallies"))
-        .select("tallies", F.explode(grid).alias("threshold_pct"))
+        .select("tallies", F.explode(F.lit(list(percents))).alias("threshold_pct"))
         .select(
             percent,
             (percent / 100).alias("threshold"),

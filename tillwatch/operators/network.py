@@ -184,6 +184,7 @@ def _finish_small_parts(
         seen, found = set(layer), []
         while layer:
             previous, layer, hops = layer, {}, hops + 1
+            # The first to reach a user decides their fraudster, so the lowest ids go first.
             for user in sorted(previous, key=previous.get):
                 for card in cards_of[user]:
                     new = set(users_of.pop(card, ())) - seen

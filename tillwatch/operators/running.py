@@ -17,9 +17,10 @@ class Total(NamedTuple):
     combine: Callable[[Column, Column], Column]
     last_row: int
 
-    def over(self, value: Column, ordered: WindowSpec) -> Column:
+    def over(self, ordered: WindowSpec) -> Column:
+        """The aggregate over an ordered window."""
         frame = ordered.rowsBetween(Window.unboundedPreceding, self.last_row)
-        return self.aggregate(value).over(frame)
+        return self.aggregate(self.value).over(frame)
 
 
 def sum_before(value: Column) -> Total:
@@ -55,7 +56,7 @@ def running_totals(
     group = [*slicing.keys, slicing.column]
     within_slice = Window.partitionBy(group).orderBy(*slicing.order)
     result = slicing.tag(df).withColumns(
-        {name: total.over(total.value, within_slice) for name, total in totals.items()}
+        {name: total.over(within_slice) for name, total in totals.items()}
     )
     helpers = [] if slicing.column in df.columns else [slicing.column]
     carried = dict.fromkeys(totals, F.lit(None))

@@ -50,6 +50,7 @@ class ClassSizes(NamedTuple):
 
     @classmethod
     def of(cls, df: DataFrame, label: str) -> "ClassSizes":
+        """Count the classes of a frame."""
         return cls(*df.agg(F.count_if(F.col(label) == 0), F.count_if(F.col(label) == 1)).first())
 
     @property

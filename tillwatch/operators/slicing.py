@@ -10,6 +10,7 @@ results are exact for any cuts.
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -67,7 +68,7 @@ class Slicing:
             ascending = [(name, "ascending") for name in sample.column_names]
             ordered = sample.sort_by(ascending, null_placement="at_start")
             marks = ordered.take(np.arange(0, len(ordered), stride)).to_pylist()
-            cuts = [mark for last, mark in zip(marks, marks[1:]) if mark["key"] == last["key"]]
+            cuts = [mark for last, mark in pairwise(marks) if mark["key"] == last["key"]]
         return cls(keys, key_hash, order, cuts, positions.schema)
 
     @property

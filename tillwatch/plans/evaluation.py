@@ -98,9 +98,15 @@ def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     decided = tuned_decisions(spark, data_dir, CATEGORICAL_INPUTS)
     segments = category_values(decided, CATEGORICAL_INPUTS, [LABEL, "model_label"])
     return metrics.confusion_metrics(segments, LABEL, "model_label", ["feature", "value"]).select(
-        *["feature", "value"],
+        "feature",
+        "value",
         F.expr("tp + fp + fn + tn").alias("n"),
-        *["tp", "fp", "fn", "precision", "recall", "f1"],
+        "tp",
+        "fp",
+        "fn",
+        "precision",
+        "recall",
+        "f1",
     )
 
 

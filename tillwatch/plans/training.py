@@ -87,9 +87,17 @@ def fit_boosted_trees(
         for node in tree.nodes
     ]
     return small_table(spark, nodes, _NODE_SCHEMA).select(
-        *["boost_round", "node", "feature", "threshold", "categories"],
+        "boost_round",
+        "node",
+        "feature",
+        "threshold",
+        "categories",
         F.when(F.col("categories").isNotNull(), False).alias("default_left"),
-        *["left_child", "right_child", "cover", "leaf_value", "valid_auc"],
+        "left_child",
+        "right_child",
+        "cover",
+        "leaf_value",
+        "valid_auc",
         (F.col("boost_round") <= grown.best_round).alias("kept"),
     )
 
@@ -186,7 +194,10 @@ def train_and_label(
     logger.info(_OUTCOME, overall)
     scores = union_labelled("split", {"train": validation.out_of_fold, "test": labelled})
     return scores.select(
-        *["split", "id_user", "fold", "prob"],
+        "split",
+        "id_user",
+        "fold",
+        "prob",
         F.lit(model.threshold).alias("threshold"),
         apply_threshold(F.col("prob"), model.threshold).alias("predicted"),
     )

@@ -6,13 +6,16 @@ never loses a result that later steps depend on.
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.sources import folders
+
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -56,6 +59,19 @@ def scratch_table(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_table(df: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`scratch_table`, but also cached, and removed when the block ends."""
+    spark = df.sparkSession
+    with folders.temporary_folder(spark, f"{shared_folder(spark)}/tillwatch") as folder:
+        df.write.parquet(f"{folder}/table")
+        table = spark.read.schema(df.schema).parquet(f"{folder}/table").persist()
+        try:
+            yield table
+        finally:
+            table.unpersist()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at once and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
