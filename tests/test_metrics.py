@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import assert_same_rows, by_key, defined_result, pairwise_auc, records
 from tillwatch.models.curves import round_aucs, stopping_rounds
-from tillwatch.models.store import read_model_table
+from tillwatch.models.store import saved_model
 from tillwatch.operators import metrics
 from tillwatch.plans.evaluation import approx_roc_auc
 from tillwatch.plans.training import model_inputs
@@ -85,7 +85,7 @@ def test_the_saved_ensembles_auc_lies_in_its_interval(spark, tiny_sample_dir):
 
 def test_curves_are_exact_when_margins_are_cut_into_many_ranges(spark, awkward_dir):
     users = materialize(model_inputs(spark, awkward_dir).repartition(3))
-    boosters = read_model_table(spark, awkward_dir).boosters
+    boosters = saved_model(spark, awkward_dir).boosters
     curves = round_aucs(users, boosters, "is_fraud", rows_per_range=10)
     assert_same_rows(curves, defined_result(awkward_dir, "auc_by_round"))
 

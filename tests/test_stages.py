@@ -1,5 +1,6 @@
 """The staged workflow, the command line and the shared folder."""
 
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -63,6 +64,16 @@ def test_the_command_line_lists_runs_and_explains_errors(spark, awkward_dir, tmp
     assert "before training" in capsys.readouterr().err
 
 
+def test_a_trained_model_labels_new_users_without_the_training_data(spark, awkward_dir, tmp_path):
+    trained, new_data, labelled = (str(tmp_path / name) for name in ("trained", "new", "labelled"))
+    shutil.copytree(awkward_dir, new_data, ignore=shutil.ignore_patterns("train_*", "model_*"))
+    assert cli.main(["job", "train_and_label_users", awkward_dir, trained, "--max-rounds=2"]) == 0
+    command = ["job", "label_users_with_saved_model", new_data, labelled]
+    assert cli.main([*command, f"--model={trained}/model"]) == 0
+    reader = spark.read.option("header", True)
+    assert_same_rows(reader.csv(f"{labelled}/predictions"), reader.csv(f"{trained}/predictions"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -75,6 +75,7 @@ def _run_job(arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.name]
     offered = {
         "output_dir": arguments.output_dir,
+        "model_dir": arguments.model,
         "pace": Pace(interval=arguments.every),
         "settings": BoostingSettings(max_rounds=arguments.max_rounds),
     }
@@ -103,6 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     single.add_argument("name", choices=JOBS, metavar="NAME")
     single.add_argument("data_dir")
     single.add_argument("output_dir", nargs="?", help="where the job's tables are stored")
+    single.add_argument("--model", help="a trained model's folder, to use instead of model_trees")
     single.add_argument("--every", help="keep a stream running at this interval, e.g. '1 minute'")
 
     for command in (staged, single):

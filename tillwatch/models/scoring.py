@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from tillwatch.functions.basics import sigmoid
+from tillwatch.functions.basics import apply_threshold, sigmoid
 from tillwatch.models.batches import INPUTS, InputBatch, pack_inputs, rebatch, row_lists
-from tillwatch.models.trees import Booster, split_features
+from tillwatch.models.inputs import LABEL
+from tillwatch.models.trees import Booster, Ensemble, split_features
 
 
 def fold_scores(df: DataFrame, boosters: Sequence[Booster], keep: Sequence[str]) -> DataFrame:
@@ -34,6 +35,17 @@ def mean_scores(df: DataFrame, boosters: Sequence[Booster], keep: Sequence[str])
     )
 
 
+def label_users(features: DataFrame, model: Ensemble, keep: Sequence[str] = ()) -> DataFrame:
+    """``(id_user, *keep, prob, threshold, is_fraud)`` under a model that has a threshold."""
+    return mean_scores(features, model.boosters, ["id_user", *keep]).select(
+        "id_user",
+        *keep,
+        "prob",
+        F.lit(model.threshold).alias("threshold"),
+        apply_threshold(F.col("prob"), model.threshold).alias(LABEL),
+    )
+
+
 def _margins(df: DataFrame, boosters: Sequence[Booster], keep: Sequence[str]) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatch(batches):

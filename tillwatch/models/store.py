@@ -22,8 +22,10 @@ from tillwatch.sources.tables import read_table, write_parquet
 MAX_TREES = 20_000
 
 
-def read_model_table(spark: SparkSession, data_dir: str) -> Ensemble:
-    """The ensemble in a data folder's ``model_trees`` table."""
+def saved_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> Ensemble:
+    """The model saved in ``model_dir``, or without one the data folder's ``model_trees``."""
+    if model_dir:
+        return load_model(spark, model_dir)
     return Ensemble(boosters_from_table(read_table(spark, data_dir, schemas.MODEL_TREES)))
 
 

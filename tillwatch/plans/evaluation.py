@@ -1,16 +1,20 @@
-"""Jobs that score users with the saved ensemble in ``model_trees`` and measure how well it does."""
+"""Jobs that score users with a saved ensemble and measure how well it does.
 
+The ensemble is the data folder's ``model_trees``, or the one that training saved in ``model_dir``.
+Measures on users that a model was fitted on flatter it; cross-validation gives honest ones.
+"""
+
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.basics import apply_threshold
-from tillwatch.models.cross_validation import label_users
 from tillwatch.models.curves import round_aucs, stopping_rounds
 from tillwatch.models.inputs import CATEGORICAL_INPUTS, LABEL
-from tillwatch.models.scoring import fold_scores, mean_scores
-from tillwatch.models.store import read_model_table
+from tillwatch.models.scoring import fold_scores, label_users, mean_scores
+from tillwatch.models.store import saved_model
 from tillwatch.models.trees import Ensemble
 from tillwatch.operators import metrics
 from tillwatch.operators.profiling import category_values
@@ -33,100 +37,105 @@ __all__ = [
 ]
 
 
-def score_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_users(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Every test user's margin and probability under each of the saved models."""
-    model = read_model_table(spark, data_dir)
+    model = saved_model(spark, data_dir, model_dir)
     return fold_scores(model_inputs(spark, data_dir, "test"), model.boosters, ["id_user"])
 
 
-def ensemble_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def ensemble_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Every labelled user's mean fraud probability, with the lowest and highest of the models'."""
-    model = read_model_table(spark, data_dir)
+    model = saved_model(spark, data_dir, model_dir)
     return mean_scores(model_inputs(spark, data_dir), model.boosters, ["id_user", LABEL])
 
 
 def label_users_with_saved_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Label the test users with the saved ensemble at its tuned threshold, and write the labels."""
     test = model_inputs(spark, data_dir, "test")
-    labelled = materialize(label_users(test, tuned_model(spark, data_dir)))
+    labelled = materialize(label_users(test, tuned_model(spark, data_dir, model_dir)))
     write_predictions(labelled, job_folder(spark, "labels", output_dir))
     return labelled
 
 
-def roc_auc_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
+def roc_auc_by_fold(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Each saved model's exact ROC-AUC on all labelled users."""
-    return metrics.roc_auc(_labelled_fold_scores(spark, data_dir), LABEL, "margin", ["fold"])
+    scores = _labelled_fold_scores(spark, data_dir, model_dir)
+    return metrics.roc_auc(scores, LABEL, "margin", ["fold"])
 
 
-def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_roc_auc(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The ensemble's ROC-AUC within a guaranteed interval, without sorting the scores."""
-    return metrics.roc_auc_interval(ensemble_scores(spark, data_dir), LABEL, "prob")
+    return metrics.roc_auc_interval(ensemble_scores(spark, data_dir, model_dir), LABEL, "prob")
 
 
-def auc_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
+def auc_by_round(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Each saved model's exact ROC-AUC on the labelled users after every boosting round."""
-    model = read_model_table(spark, data_dir)
+    model = saved_model(spark, data_dir, model_dir)
     return round_aucs(materialize(model_inputs(spark, data_dir)), model.boosters, LABEL)
 
 
-def early_stopping_round(spark: SparkSession, data_dir: str) -> DataFrame:
+def early_stopping_round(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """How many rounds of each saved model to keep, stopping after 50 without a better ROC-AUC."""
-    return stopping_rounds(auc_by_round(spark, data_dir))
+    return stopping_rounds(auc_by_round(spark, data_dir, model_dir))
 
 
-def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def classification_metrics(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Each saved model's confusion counts, precision, recall and F1 at the default threshold."""
     predicted = apply_threshold(F.col("prob"), metrics.DEFAULT_THRESHOLD)
-    labelled = _labelled_fold_scores(spark, data_dir).withColumn("predicted", predicted)
+    labelled = _labelled_fold_scores(spark, data_dir, model_dir).withColumn("predicted", predicted)
     return metrics.confusion_metrics(labelled, LABEL, "predicted", ["fold"])
 
 
-def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_sweep(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The ensemble's precision, recall and F1 at each of 40 decision thresholds."""
-    return metrics.sweep_thresholds(ensemble_scores(spark, data_dir), LABEL, "prob")
+    return metrics.sweep_thresholds(ensemble_scores(spark, data_dir, model_dir), LABEL, "prob")
 
 
-def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_threshold(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The decision threshold with the highest F1, and precision and recall there."""
-    return metrics.pick_threshold(ensemble_scores(spark, data_dir), LABEL, "prob")
+    return metrics.pick_threshold(ensemble_scores(spark, data_dir, model_dir), LABEL, "prob")
 
 
-def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def metrics_by_segment(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """The tuned ensemble's precision, recall and F1 for each value of the categorical inputs."""
-    decided = tuned_decisions(spark, data_dir, CATEGORICAL_INPUTS)
+    decided = tuned_decisions(spark, data_dir, model_dir, CATEGORICAL_INPUTS)
     segments = category_values(decided, CATEGORICAL_INPUTS, [LABEL, "model_label"])
-    return metrics.confusion_metrics(segments, LABEL, "model_label", ["feature", "value"]).select(
-        "feature",
-        "value",
-        F.expr("tp + fp + fn + tn").alias("n"),
-        "tp",
-        "fp",
-        "fn",
-        "precision",
-        "recall",
-        "f1",
+    return (
+        metrics.confusion_metrics(segments, LABEL, "model_label", ["feature", "value"])
+        .withColumn("n", F.expr("tp + fp + fn + tn"))
+        .select("feature", "value", "n", "tp", "fp", "fn", "precision", "recall", "f1")
     )
 
 
-def tuned_model(spark: SparkSession, data_dir: str) -> Ensemble:
-    """The saved ensemble with the threshold that gives the best F1 on the training users."""
-    model = read_model_table(spark, data_dir)
+def tuned_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> Ensemble:
+    """The saved ensemble with its own threshold, or else the best one on the training users."""
+    model = saved_model(spark, data_dir, model_dir)
+    if model.threshold is not None:
+        return model
     scores = mean_scores(model_inputs(spark, data_dir), model.boosters, [LABEL])
     return replace(model, threshold=metrics.tuned_threshold(scores, LABEL, "prob"))
 
 
-def tuned_decisions(spark: SparkSession, data_dir: str, keep: tuple[str, ...]) -> DataFrame:
+def tuned_decisions(
+    spark: SparkSession, data_dir: str, model_dir: str | None, keep: Sequence[str]
+) -> DataFrame:
     """The training users' ``keep`` inputs, and as ``model_label`` the tuned ensemble's decision."""
-    model = read_model_table(spark, data_dir)
+    model = saved_model(spark, data_dir, model_dir)
     users = model_inputs(spark, data_dir)
     scores = materialize(mean_scores(users, model.boosters, ["id_user", LABEL, *keep]))
-    threshold = metrics.tuned_threshold(scores, LABEL, "prob")
+    threshold = model.threshold or metrics.tuned_threshold(scores, LABEL, "prob")
     return scores.withColumn("model_label", apply_threshold(F.col("prob"), threshold))
 
 
-def _labelled_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    boosters = read_model_table(spark, data_dir).boosters
+def _labelled_fold_scores(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
+    boosters = saved_model(spark, data_dir, model_dir).boosters
     scores = fold_scores(model_inputs(spark, data_dir), boosters, [LABEL])
     return with_groups(scores, ["fold"], [[booster.fold] for booster in boosters])

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.basics import apply_threshold
 from tillwatch.models.boosting import DEFAULT_SETTINGS, BoostingSettings, Fit, fit_boosters
-from tillwatch.models.cross_validation import ALL_FOLDS, cross_validate, label_users
+from tillwatch.models.cross_validation import ALL_FOLDS, cross_validate
 from tillwatch.models.inputs import LABEL, USER_INPUTS, category_lists, encode_categories
-from tillwatch.models.scoring import mean_scores
+from tillwatch.models.scoring import label_users, mean_scores
 from tillwatch.models.store import load_model, save_model
 from tillwatch.models.transaction_model import with_roles
 from tillwatch.operators import sampling

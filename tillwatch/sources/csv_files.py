@@ -69,7 +69,8 @@ def read_csv(
     Columns are bound to ``schema`` by header name, whatever their order. Undeclared columns get
     the type that all their values fit, which costs one more pass. Unreadable values stop the job,
     or become null without ``strict``. If the header lacks the column ``row_number``, it is added
-    and holds each row's place in the files.
+    and holds each row's place in the files. For files with broken records, see
+    :mod:`tillwatch.sources.csv_lines`.
     """
     text = _read_fields(spark, path)
     names = text.columns

@@ -9,6 +9,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# What a Spark write leaves in its folder: data files, markers, checksums and staging folders.
+_TABLE_FILES = "{part-,_,.part-,._,.spark-staging-}*"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
@@ -27,7 +30,7 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return
-    table_files = count_matches(spark, f"{path}/{{part-,_}}*")
+    table_files = count_matches(spark, f"{path}/{_TABLE_FILES}")
     if file_system.isFile(location) or count_matches(spark, f"{path}/*") > table_files:
         raise FileExistsError(f"Will not replace {path}: it is not the output of an earlier run")
 

@@ -1,13 +1,13 @@
 """Streams that keep a table with one row per user current: features, and fraud scores."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.models.cross_validation import label_users
-from tillwatch.models.store import read_model_table
-from tillwatch.models.trees import Ensemble
+from tillwatch.models.scoring import label_users
+from tillwatch.models.store import saved_model
 from tillwatch.operators import user_features as features
 from tillwatch.operators.metrics import DEFAULT_THRESHOLD
 from tillwatch.sources import schemas
@@ -29,10 +29,18 @@ def stream_user_features(
 
 
 def stream_user_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Rescore test users with the saved ensemble whenever their transactions arrive."""
-    model = Ensemble(read_model_table(spark, data_dir).boosters, threshold=DEFAULT_THRESHOLD)
+    """Rescore test users with the saved ensemble whenever their transactions arrive.
+
+    A model that was saved without a threshold flags users at the default one.
+    """
+    model = saved_model(spark, data_dir, model_dir)
+    model = replace(model, threshold=model.threshold or DEFAULT_THRESHOLD)
 
     def score(rows: DataFrame) -> DataFrame:
         return label_users(rows, model, ["trans_count"]).drop("threshold")
