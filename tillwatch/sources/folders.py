@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute location that names its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """How many files and folders match a glob pattern."""
     file_system, location = _locate(spark, pattern)
