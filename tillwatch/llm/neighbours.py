@@ -11,6 +11,7 @@ of equal vectors is spread evenly, and a task's memory does not depend on the si
 
 import math
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ _REACH = 1.4
 # The first windows hold about this share of a block.
 _FIRST_SHARE = 1 / 16
 
+_LEAST_GROWTH = 1.1
+
 _QUERIES_AT_ONCE = 256
 
 
@@ -30,13 +33,13 @@ _QUERIES_AT_ONCE = 256
 class SearchSettings:
     """How the index is built and searched.
 
-    The radius grows by ``growth`` in each step. The collision threshold lies ``margin`` standard
-    deviations below what a vector at that radius gets on average; more margin finds more.
+    The radius grows by up to ``growth`` in each step. The collision threshold lies ``margin``
+    standard deviations below what a vector at that radius gets on average; more margin finds more.
     """
 
     projections: int = 128
-    growth: float = 1.5
-    margin: float = 2.0
+    growth: float = 2.0
+    margin: float = 1.0
     block_vectors: int = 8_192
     block_queries: int = 8_192
     seed: int = 42
@@ -125,7 +128,8 @@ class CollisionIndex:
                 if furthest <= radius[query] or is_exhausted:
                     searching.remove(query)
                 else:
-                    radius[query] = min(radius[query] * self._settings.growth, furthest)
+                    growth = self._growth(collisions[query], k)
+                    radius[query] = min(radius[query] * growth, furthest)
             low, high = wider_low, wider_high
         return [(np.full(len(near), own), near, far) for own, (near, far) in zip(ids, best)]
 
@@ -142,6 +146,16 @@ class CollisionIndex:
         smallest = max(np.abs(self._sorted[:, [0, -1]]).min() * 1e-9, np.finfo(float).tiny)
         return np.maximum(np.median(above - below, axis=0) / (2 * _REACH), smallest)
 
+    def _growth(self, collisions: np.ndarray, k: int) -> float:
+        """The factor for the next radius. It shrinks as the best counts show the goal to be near.
+
+        In many dimensions, a radius that is only a little too large would verify most of the block.
+        """
+        place = max(len(collisions) - k - 1, 0)
+        share = (np.partition(collisions, place)[place] + 0.5) / (self._settings.projections + 1)
+        needed = _REACH / NormalDist().inv_cdf((1 + share) / 2)
+        return min(max(needed, _LEAST_GROWTH), self._settings.growth)
+
     def _newly_frequent(self, collisions: np.ndarray, spans: tuple) -> np.ndarray:
         """Count the vectors that the windows have gained, and return those that now have enough."""
         gained = [

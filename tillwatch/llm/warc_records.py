@@ -106,7 +106,7 @@ def _read_headers(stream: BinaryIO) -> dict[str, str]:
     headers, name = {}, ""
     while line := stream.readline().decode(errors="replace").rstrip("\r\n"):
         if line[0] in " \t" and name in headers:
-            headers[name] += f" {line.strip()}"
+            headers[name] = f"{headers[name]} {line.strip()}".strip()
         else:
             name, _, value = line.partition(":")
             name = name.lower()
