@@ -81,7 +81,9 @@ def find_leaks(
     cut_out = passages.join(suspects, "row").select(
         "row", "doc_id", "item", "start", passage.alias("passage")
     )
-    pairs = _join_benchmark(cut_out, items.select("item", "item_id", "item_words"), "item", is_small)
+    pairs = _join_benchmark(
+        cut_out, items.select("item", "item_id", "item_words"), "item", is_small
+    )
 
     points = F.col("found")[0]
     copy = F.struct(
@@ -99,7 +101,7 @@ def find_leaks(
 
 
 def leak_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """For each row of ``docs``: whether it is ``contaminated``, by how many items, and the worst."""
+    """For each row of ``docs``: if it is ``contaminated``, by how many items, and the worst."""
     worst = F.struct("item_id", "score", "first_word", "end_word")
     by_document = leaks.groupBy(F.col("doc_id").alias("leaky")).agg(
         F.count("*").alias("items"),
@@ -163,10 +165,14 @@ def _tokenized(df: DataFrame, seed_words: int, sieve: _Sieve | None = None) -> D
                 kept = _passes(table, grams.values) if sieve else np.arange(len(grams.values))
                 owners = grams.owners[kept]
                 places = Tokens(kept - np.searchsorted(grams.owners, owners), owners)
-                found = {"words": single, "grams": Tokens(grams.values[kept], owners), "places": places}
+                found = {
+                    "words": single, "grams": Tokens(grams.values[kept], owners), "places": places
+                }
                 lists = {name: tokens.to_lists(len(texts)) for name, tokens in found.items()}
                 if len(kept):
-                    yield pa.record_batch({key.name: batch[0][rows]} | lists).take(np.unique(owners))
+                    yield pa.record_batch({key.name: batch[0][rows]} | lists).take(
+                        np.unique(owners)
+                    )
 
     key = df.schema[0]
     lists = "words array<long>, grams array<long>, places array<long>"
@@ -201,7 +207,9 @@ def _word_counts(docs: DataFrame, sieve: _Sieve) -> DataFrame:
 def _rare_seeds(items: DataFrame, docs: DataFrame, settings: LeakSettings) -> DataFrame:
     """``(gram, item, offset, length)``: the seeds, with their place in an item of that length."""
     length = F.size("item_words").alias("length")
-    placed = items.select("item", "grams", length, F.posexplode("item_words").alias("offset", "word"))
+    placed = items.select(
+        "item", "grams", length, F.posexplode("item_words").alias("offset", "word")
+    )
     placed = placed.withColumn("gram", F.get("grams", "offset")).drop("grams")
     counts = scratch_table(_word_counts(docs, _Sieve.of(placed, "word")))
     total = counts.where(F.col("word").isNull()).agg(F.sum("count")).first()[0] or 1

@@ -66,8 +66,8 @@ class FeatureSpace(NamedTuple):
 class FtrlSettings:
     """A weight's learning rate is ``alpha / (beta + sqrt(its summed squared gradients))``.
 
-    ``l1`` and ``l2`` are the elastic-net penalties for one pass over a shard. ``dropout`` hides that
-    share of the features in each step, so that no single one has to be present. With
+    ``l1`` and ``l2`` are the elastic-net penalties for one pass over a shard. ``dropout`` hides
+    that share of the features in each step, so that no single one has to be present. With
     ``non_negative`` a feature can only speak for a class, never against it.
     """
 
@@ -112,7 +112,9 @@ class LinearModel:
                 sums = np.zeros((len(weights), len(batch)))
                 for rows, texts in chunks(batch):
                     found = self.space.extract(texts)
-                    sums[:, rows] = found._replace(columns=places.take(found.columns)).times(weights)
+                    sums[:, rows] = found._replace(
+                        columns=places.take(found.columns)
+                    ).times(weights)
                 outputs = finish(_per_class(sums + self.bias[:, None]))
                 offsets = np.arange(len(batch) + 1, dtype=np.int32) * len(outputs)
                 yield pa.ListArray.from_arrays(offsets, outputs.T.ravel())

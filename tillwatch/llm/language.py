@@ -51,7 +51,7 @@ class LanguageModel:
     temperature: float
 
     def identify(self, text: Column) -> Column:
-        """A struct of the whole text's likeliest ``lang`` and that language's probability ``score``.
+        """A struct of the whole text's likeliest ``lang`` and its probability ``score``.
 
         Ties go to the language that sorts first. The answer is ``und`` with score 0 for null, for a
         text without a letter, and from a model that saw no labelled text.
@@ -141,7 +141,9 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
         for part in parts:
             counts += part["counts"].flatten().to_numpy().reshape(len(part), -1).sum(axis=0)
             texts_seen += part["texts"].to_numpy().sum()
-        yield pa.record_batch({"block": part["block"][:1], "counts": [counts], "texts": [texts_seen]})
+        yield pa.record_batch(
+            {"block": part["block"][:1], "counts": [counts], "texts": [texts_seen]}
+        )
 
     schema = "block long, counts array<long>, texts long"
     partial_counts = docs.select("text").dropna().mapInArrow(count, schema)

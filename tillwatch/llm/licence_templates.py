@@ -29,7 +29,9 @@ _NAMES = {
     "Apache": ("Apache License", "Apache License, Version 2.0", "Apache 2.0"),
     "BSD": ("BSD License", "BSD 2-Clause License", "BSD 3-Clause License"),
     "CC-BY": ("CC BY", "CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC": ("CC BY-NC", "CC BY-NC-SA", "CC BY-NC-ND", "Creative Commons Attribution-NonCommercial"),
+    "CC-BY-NC": (
+        "CC BY-NC", "CC BY-NC-SA", "CC BY-NC-ND", "Creative Commons Attribution-NonCommercial"
+    ),
     "CC-BY-ND": ("CC BY-ND", "Creative Commons Attribution-NoDerivatives"),
     "CC-BY-SA": ("CC BY-SA", "Creative Commons Attribution-ShareAlike"),
     "GPL": ("GNU General Public License", "GNU GPL", "GPL", "GPLv2", "GPLv3"),
@@ -66,7 +68,9 @@ _NOTICES = {
         ' software and associated documentation files (the "Software"), to deal in the Software'
         " without restriction",
     ),
-    "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+    "MPL": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    ),
     "public-domain": (
         "This is free and unencumbered software released into the public domain.",
         "Dedicated to the public domain.",
@@ -90,7 +94,11 @@ TEMPLATES = (
 
 # Sentences that share words with notices but grant none of these licences.
 LOOKALIKES = (
-    *(f"{lead_in} {rest}" for lead_in in LEAD_INS for rest in ("law", "house license", "version 2.0")),
+    *(
+        f"{lead_in} {rest}"
+        for lead_in in LEAD_INS
+        for rest in ("law", "house license", "version 2.0")
+    ),
     "The museum is open to the general public, free of charge.",
     "They studied at MIT and hold a license to teach.",
     "The Apache web server runs on GNU and BSD systems.",

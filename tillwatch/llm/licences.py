@@ -1,9 +1,9 @@
 """Finding licence notices with a trained paragraph classifier.
 
 A sparse multinomial logistic regression on words and word pairs names a paragraph's licence family.
-It learns the families from varied copies of templates, and the class ``unknown`` from lookalikes and
-from the corpus itself. Held-out examples calibrate the chance of ``unknown``. A prediction counts
-only if the paragraph also holds most of one of that family's templates.
+It learns the families from varied copies of templates, and the class ``unknown`` from lookalikes
+and from the corpus itself. Held-out examples calibrate the chance of ``unknown``. A prediction
+counts only if the paragraph also holds most of one of that family's templates.
 
 Every paragraph is read, with DataFrame functions and Spark ML only. Just the n-grams that occur in
 templates are shuffled.
@@ -100,7 +100,7 @@ def train_licence_model(
         .sortWithinPartitions("id")
     )
     regression = LogisticRegression(
-        family="multinomial", regParam=0.0005, elasticNetParam=0.5, maxIter=40, standardization=False
+        family="multinomial", regParam=5e-4, elasticNetParam=0.5, maxIter=40, standardization=False
     )
     counter = CountVectorizer(inputCol="grams", outputCol="features", binary=True)
     classifier = Pipeline(stages=[counter, regression]).fit(examples.where(~F.col("held_out")))
@@ -114,8 +114,8 @@ def find_notices(
     """The paragraphs of ``(doc_id, text)`` that are likelier a notice than not.
 
     Returns ``(doc_id, paragraph, family, probability, template_share, confirmed)``, with paragraphs
-    counted from 0. Families that tie go by name. Null and empty texts have no notices, long ones are
-    read to the end, a repeated row is reported once, and other columns are ignored.
+    counted from 0. Families that tie go by name. Null and empty texts have no notices, long ones
+    are read to the end, a repeated row is reported once, and other columns are ignored.
     """
     paragraphs = docs.select("doc_id", F.xxhash64("text").alias("content"), "text").select(
         "doc_id", "content", F.posexplode(_paragraphs()).alias("paragraph", "text")
@@ -135,7 +135,7 @@ def find_notices(
 
 
 def licence_report(docs: DataFrame, notices: DataFrame) -> DataFrame:
-    """For each row of ``docs``: its likeliest confirmed ``licence`` or ``unknown``, and all of them.
+    """Each row's likeliest confirmed ``licence`` or ``unknown``, and all its ``licences``.
 
     Of equally likely notices the first wins. Rows that share an id, or have none, share an answer.
     """
@@ -215,7 +215,7 @@ def _varied(written: DataFrame) -> DataFrame:
 def _background(
     docs: DataFrame, max_documents: int, vocabulary: DataFrame, wordings: DataFrame
 ) -> DataFrame:
-    """``(family, id, grams)`` of sampled paragraphs that use the vocabulary but hold no template."""
+    """``(family, id, grams)`` of sampled paragraphs with known words but no template."""
     drawn = sample_rows(docs.select("doc_id"), "doc_id", max_documents)
     paragraph = F.get(_paragraphs(), F.pmod(F.hash("doc_id"), F.size(_paragraphs())))
     sampled = (
@@ -234,7 +234,9 @@ def _background(
 
 def _template_share(wordings: Column) -> Column:
     """The largest share of one wording's n-grams that is among the row's ``grams``."""
-    shares = F.transform(wordings, lambda own: F.size(F.array_intersect(own, "grams")) / F.size(own))
+    shares = F.transform(
+        wordings, lambda own: F.size(F.array_intersect(own, "grams")) / F.size(own)
+    )
     return F.array_max(shares)
 
 
@@ -256,7 +258,7 @@ def _classified(df: DataFrame, classifier: PipelineModel) -> DataFrame:
 
 
 def _calibrate(held_out: DataFrame) -> tuple[float, float]:
-    """Platt scaling: the slope and offset that best predict from ``lead`` whether a family is true."""
+    """Platt scaling: the slope and offset that best tell from ``lead`` if a text is a notice."""
     outcomes = held_out.select(
         array_to_vector(F.array("lead")).alias("features"), F.signum("label").alias("label")
     )

@@ -38,7 +38,7 @@ Weights = Callable[[Column, Column], Column]
 
 @dataclass(frozen=True)
 class MixSettings:
-    """The mix holds ``total_share`` times the corpus, and no source more than ``max_epochs`` times."""
+    """The mix holds ``total_share`` times the corpus, and no source over ``max_epochs`` times."""
 
     total_share: float = 1.5
     max_epochs: float = 2.0
@@ -93,7 +93,9 @@ class Mix:
         return (
             uses.join(self.documents, "row")
             .join(texts.dropDuplicates(["identity"]), "identity")
-            .withColumn("text", F.when(F.col("taken") < F.col("size"), start).otherwise(F.col("text")))
+            .withColumn(
+                "text", F.when(F.col("taken") < F.col("size"), start).otherwise(F.col("text"))
+            )
             .select("slot", "position", "doc_id", "source", "epoch", "taken", "text")
         )
 
@@ -135,7 +137,9 @@ def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSe
     totals = sources.agg(F.count("*"), F.sum("blocks"), F.sum(F.expr("documents * epochs")))
     count, blocks, uses = (total or 0 for total in totals.first())
     streams = F.broadcast(sources.select(F.col("source").alias("name"), "stream"))
-    documents = sized.join(streams, F.col("source").eqNullSafe(F.col("name"))).drop("source", "name")
+    documents = sized.join(
+        streams, F.col("source").eqNullSafe(F.col("name"))
+    ).drop("source", "name")
     pieces = _cut_into_blocks(documents, sources, uses, settings).join(
         _schedule(sources, count, blocks), ["stream", "block"]
     )
@@ -157,11 +161,14 @@ def _source_targets(sized: DataFrame, weights: Weights, settings: MixSettings) -
     size, weight, words = F.col("source_size"), F.col("weight"), F.col("words")
     by_name = Window.orderBy(F.asc_nulls_last("source"))
     limit = F.when(weight > 0, size * settings.max_epochs).otherwise(0.0)
-    # Sources reach their limit in this order. Assuming that the first few have, and sharing the rest
-    # among the others, never gives more words per weight than the truth, and once gives just that.
+    # Sources reach their limit in this order. Assuming that the first few have, and sharing the
+    # rest among the others, never gives more words per weight than the truth, and once gives just
+    # that.
     first_full = Window.orderBy(F.try_divide(limit, weight), "stream")
     spent = F.sum(limit).over(first_full) - limit
-    sharing = F.sum(weight).over(Window.orderBy(F.desc(F.try_divide(limit, weight)), F.desc("stream")))
+    sharing = F.sum(weight).over(
+        Window.orderBy(F.desc(F.try_divide(limit, weight)), F.desc("stream"))
+    )
     total = F.sum(size).over(Window.partitionBy()) * settings.total_share
     return (
         sources.withColumn("stream", F.row_number().over(by_name) - 1)
@@ -219,7 +226,9 @@ def _cut_into_blocks(
     piece_start = F.greatest(start, block_start)
     return (
         placed.where(start < stop)
-        .withColumn("block", F.explode(F.sequence(_quotient(start, size), _quotient(stop - 1, size))))
+        .withColumn(
+            "block", F.explode(F.sequence(_quotient(start, size), _quotient(stop - 1, size)))
+        )
         .select(
             *["stream", "block", "row", "doc_id", "epoch"],
             (piece_start - block_start).alias("position"),

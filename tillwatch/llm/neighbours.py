@@ -134,7 +134,7 @@ class CollisionIndex:
         return [(np.full(len(near), own), near, far) for own, (near, far) in zip(ids, best)]
 
     def _places(self, values: np.ndarray, side: str) -> np.ndarray:
-        """Where ``(projections, queries)`` values fall in the arrays, as ``(queries, projections)``."""
+        """Where ``(projections, queries)`` values fall in the arrays, with a row per query."""
         return np.array([row.searchsorted(own, side) for row, own in zip(self._sorted, values)]).T
 
     def _first_radius(self, places: np.ndarray) -> np.ndarray:
@@ -178,7 +178,7 @@ class CollisionIndex:
 
 
 def _directions(length: int, settings: SearchSettings) -> np.ndarray:
-    """Random directions that spread like Gaussian ones but are orthogonal, which steadies counts."""
+    """Directions that spread like Gaussian ones but are orthogonal, which steadies the counts."""
     random, per_basis = np.random.default_rng(settings.seed), min(length, settings.projections)
     draws = random.standard_normal((math.ceil(settings.projections / per_basis), length, per_basis))
     return np.hstack(np.linalg.qr(draws).Q).T[: settings.projections] * math.sqrt(length)

@@ -1,8 +1,8 @@
 """Document quality by hierarchical empirical Bayes.
 
 A classifier judges each text alone. Its probabilities are then summed for every path of every host.
-A host's rate is shrunk towards the rate of the corpus, and a path's towards its host's, by as much as
-the spread between such groups warrants. The path's rate finally replaces the corpus rate as the
+A host's rate is shrunk towards the rate of the corpus, and a path's towards its host's, by as much
+as the spread between such groups warrants. The path's rate finally replaces the corpus rate as the
 document's prior, so a doubtful text is decided by the company it keeps.
 """
 
@@ -124,8 +124,8 @@ def pool_evidence(judged: DataFrame) -> DataFrame:
 def prior_weight(groups: DataFrame) -> float:
     """How many rows a parent's rate is worth: the variance within groups over that between them.
 
-    Both are estimated by the method of moments from each group's ``rows``, ``total`` and ``squares``
-    and its ``parent_rows`` and ``parent_total``.
+    Both are estimated by the method of moments from each group's ``rows``, ``total`` and
+    ``squares`` and its ``parent_rows`` and ``parent_total``.
     """
     rows, total = F.col("rows").cast("double"), F.col("total")
     share, parent_rate = rows / F.col("parent_rows"), F.col("parent_total") / F.col("parent_rows")

@@ -77,7 +77,9 @@ def drop_near_duplicates(
     # Both the join and the choice among repeats use the one shuffle by this key.
     key = F.struct("doc_id").alias("key")
     chosen = rows.select(key, "row").join(kept.select(key), "key", "left_semi")
-    return chosen.groupBy("key").agg(F.min_by("row", F.struct("row.text")).alias("row")).select("row.*")
+    return chosen.groupBy("key").agg(
+        F.min_by("row", F.struct("row.text")).alias("row")
+    ).select("row.*")
 
 
 def group_fingerprints(
@@ -85,12 +87,16 @@ def group_fingerprints(
 ) -> DataFrame:
     """Add ``component_id`` to a stored table ``(doc_id, fingerprint)``."""
     distinct = scratch_table(
-        prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("uses"))
+        prints.groupBy("fingerprint").agg(
+            F.min("doc_id").alias("first"), F.count("*").alias("uses")
+        )
     )
     links = fingerprint_links(distinct.select("fingerprint"), max_distance, crowd_size)
     labels = connected_components(links).toDF("fingerprint", "component")
     linked = scratch_table(distinct.join(labels, "fingerprint").drop("uses"))
-    names = linked.groupBy("component").agg(F.min("first").alias("name"), F.count("*").alias("uses"))
+    names = linked.groupBy("component").agg(
+        F.min("first").alias("name"), F.count("*").alias("uses")
+    )
     named = look_up(linked.drop("first"), scratch_table(names), "component")
     groups = distinct.join(named, "fingerprint", "left").select(
         "fingerprint", F.coalesce("name", "first").alias("component_id"), "uses"
@@ -102,7 +108,7 @@ def group_fingerprints(
 def fingerprint_links(
     distinct: DataFrame, max_distance: int = MAX_DISTANCE, crowd_size: int = CROWD_SIZE
 ) -> DataFrame:
-    """Links ``(a, b)`` within ``max_distance`` bits that connect all fingerprints that are so close.
+    """Links ``(a, b)`` within ``max_distance`` bits that connect all fingerprints so close.
 
     ``crowd_size`` only decides how a connection is found, never whether.
     """
@@ -122,7 +128,9 @@ def fingerprint_links(
         .where((F.col("low") != F.col("high")) | (F.col("a") < F.col("b")))
         .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
     )
-    crowded = matches.where(~few).select("segment", F.explode(F.array("low", "high")).alias("value"))
+    crowded = matches.where(~few).select(
+        "segment", F.explode(F.array("low", "high")).alias("value")
+    )
     crowd = segments.join(crowded, ["segment", "value"], "left_semi").select("fingerprint")
     return verified.select("a", "b").unionByName(_star_links(crowd.distinct(), max_distance))
 

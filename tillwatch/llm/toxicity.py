@@ -66,7 +66,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 def word_features(texts: Sequence[str]) -> Features:
     """Which words, adjacent pairs and pairs with one word skipped occur, damped in long texts."""
     single = words(texts)
-    kinds = [(single, 0), (single.grams(1), _COLUMNS_PER_KIND), (single.grams(2), _COLUMNS_PER_KIND)]
+    kinds = [
+        (single, 0), (single.grams(1), _COLUMNS_PER_KIND), (single.grams(2), _COLUMNS_PER_KIND)
+    ]
     found = Features.count(
         ((grams.owners, grams.values % _COLUMNS_PER_KIND + first) for grams, first in kinds),
         len(texts),

@@ -127,7 +127,9 @@ def mine_block_rules(labelled: DataFrame, settings: MiningSettings = MiningSetti
         .groupBy("tokens")
         .agg(*sums)
         .where((F.col("blocked") >= needed) & (confidence >= settings.min_confidence))
-        .select("tokens", (F.col("blocked") / blocked).alias("support"), confidence.alias("confidence"))
+        .select(
+            "tokens", (F.col("blocked") / blocked).alias("support"), confidence.alias("confidence")
+        )
     )
     return scratch_table(_without_redundant(rules, settings.max_tokens))
 
@@ -135,10 +137,10 @@ def mine_block_rules(labelled: DataFrame, settings: MiningSettings = MiningSetti
 def filter_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame) -> DataFrame:
     """Judge each row of ``(page_id, url)``: by a listed rule, else blocked if a mined one matches.
 
-    Returns ``(page_id, host, path, rule, verdict, mined_rule, confidence)``. The most confident mined
-    rule is named even where a listed one decides; ties go to more support, then to the tokens. A
-    null or malformed URL has no tokens and is allowed. URLs of any length are matched whole, rows
-    with a null or repeated id are returned as they are, and other columns are ignored.
+    Returns ``(page_id, host, path, rule, verdict, mined_rule, confidence)``. The most confident
+    mined rule is named even where a listed one decides; ties go to more support, then to the
+    tokens. A null or malformed URL has no tokens and is allowed. URLs of any length are matched
+    whole, rows with a null or repeated id are returned as they are, and other columns are ignored.
     """
     basket = url_tokens(F.col("host"), F.col("path"))
     kind = F.unhex(F.md5(F.array_join(basket, " ")))
@@ -146,7 +148,9 @@ def filter_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame
     kinds = judged.groupBy("kind", basket.alias("basket")).agg(F.count("*").alias("uses"))
     rule = F.struct(F.array_join(F.sort_array("tokens"), " ").alias("mined_rule"), "confidence")
     best_first = F.struct(-F.col("confidence"), -F.col("support"), "tokens")
-    strongest = _matches(kinds, mined).groupBy("kind", "uses").agg(F.min_by(rule, best_first).alias("by"))
+    strongest = _matches(kinds, mined).groupBy("kind", "uses").agg(
+        F.min_by(rule, best_first).alias("by")
+    )
     matched = look_up(judged, scratch_table(strongest.select("kind", "uses", "by.*")), "kind")
     by_mining = F.when(F.col("mined_rule").isNull(), ALLOW).otherwise(BLOCK)
     return matched.withColumn("verdict", F.coalesce("verdict", by_mining)).drop("kind")
@@ -161,7 +165,9 @@ def _frequent_combinations(
 ) -> DataFrame:
     """The ``tokens`` that FP-growth finds together in blocked URLs, each set rarest first."""
     frequent = _broadcast_if_small(scratch_table(frequent))
-    numbered = baskets.where("blocked").select("basket", F.monotonically_increasing_id().alias("row"))
+    numbered = baskets.where("blocked").select(
+        "basket", F.monotonically_increasing_id().alias("row")
+    )
     telling_first = F.struct(-F.col("blocked") / F.col("urls"), "token")
     best = F.slice(F.sort_array(F.collect_list(telling_first)), 1, settings.basket_tokens)
     proposals = scratch_table(
@@ -198,10 +204,14 @@ def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _without_redundant(rules: DataFrame, max_tokens: int) -> DataFrame:
-    subsets = [part for size in range(1, max_tokens) for part in combinations(range(max_tokens), size)]
+    subsets = [
+        part for size in range(1, max_tokens) for part in combinations(range(max_tokens), size)
+    ]
     if not subsets:
         return rules
-    parts = [F.array_compact(F.array([F.get("tokens", place) for place in part])) for part in subsets]
+    parts = [
+        F.array_compact(F.array([F.get("tokens", place) for place in part])) for part in subsets
+    ]
     redundant = (
         rules.select("tokens", F.explode(F.array(parts)).alias("part"))
         .where(F.col("part") != F.col("tokens"))

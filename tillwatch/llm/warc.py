@@ -1,7 +1,8 @@
 """Writing pages to web archives and reading archives back, one file per task at a time.
 
-Spark has no data source for a stream of gzip members, so tasks open the files through PyArrow, which
-reaches mounted folders, HDFS, S3, Google Cloud Storage and Azure. A task never holds a whole file.
+Spark has no data source for a stream of gzip members, so tasks open the files through PyArrow,
+which reaches mounted folders, HDFS, S3, Google Cloud Storage and Azure. A task never holds a whole
+file.
 """
 
 import hashlib
@@ -49,8 +50,8 @@ def write_warc(
     """Archive each row of ``(page_id, url, html)`` in a folder, and return ``(file, records)``.
 
     Of equal payloads with at least ``min_revisit_bytes``, only that with the smallest id is stored,
-    and the others revisit it. Null html is an empty payload, a null URL is left out, and a page with
-    a null id is always stored. Each repeat of a row gets a record; other columns are ignored.
+    and the others revisit it. Null html is an empty payload, a null URL is left out, and a page
+    with a null id is always stored. Each repeat of a row gets a record; other columns are ignored.
 
     A file gets its final name only when it is complete, and a repeated task replaces it with the
     same records. ``manifest`` is written last. A folder that already holds archives is refused.
@@ -105,7 +106,9 @@ def read_warc(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
                         rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    files = spark.read.load(
+        path, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True
+    )
     return files.select("path").mapInArrow(read_files, schema)
 
 
@@ -184,4 +187,6 @@ def _locate(location: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = location.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+    return fs.FileSystem.from_uri(
+        f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
+    )
