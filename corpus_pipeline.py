@@ -1,8 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that
-the stage before it kept. The filters return their rows unchanged, extra columns included. Every
-stage turns an empty table into an empty table.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
+that the stage before it kept. The filters return their rows unchanged, extra columns included.
+Every stage turns an empty table into an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +36,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The texts to train on, once for each use, with their place in the mix. Empty ones have none."""
+    """The non-empty texts to train on, once for each use, with their place in the mix."""
     return mixing.mix_sources(docs, SOURCE_WEIGHTS).passages(docs)
 
 
