@@ -34,6 +34,6 @@ def sigmoid(margin: Column) -> Column:
     return 1.0 / (1.0 + F.exp(-margin))
 
 
-def apply_threshold(probability: Column, threshold: float) -> Column:
+def apply_threshold(probability: Column, threshold: float | Column) -> Column:
     """1 if the probability is at least the threshold, else 0."""
     return flag(probability >= threshold)

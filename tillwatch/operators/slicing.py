@@ -9,10 +9,11 @@ results are exact for any cuts.
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -55,21 +56,38 @@ class Slicing:
         Rows that are equal in ``order`` stay together, so it should be close to unique within a
         key. The result applies to any frame with these columns; measure the cheapest one.
         """
+        return cls.measure_together(df, [(keys, order)], rows)[0]
+
+    @classmethod
+    def measure_together(
+        cls,
+        df: DataFrame,
+        groupings: Sequence[tuple[Sequence[str], Sequence[Column]]],
+        rows: int | None = None,
+    ) -> list["Slicing"]:
+        """:meth:`measure` for several pairs of keys and order, from one count and one sample."""
         # Equal keys must hash alike in every frame, even if one holds them in a narrower type.
-        typed_keys = [F.col(key).try_cast(df.schema[key].dataType) for key in keys]
-        key_hash = F.xxhash64(*typed_keys) if keys else F.lit(0)
-        positions = df.select(_position(key_hash, order))
+        typed = [[F.col(k).try_cast(df.schema[k].dataType) for k in keys] for keys, _ in groupings]
+        hashes = [F.xxhash64(*keys) if keys else F.lit(0) for keys in typed]
+        columns = [F.struct(_position(own, order)) for own, (_, order) in zip(hashes, groupings)]
+        positions = df.select([own.alias(f"position_{n}") for n, own in enumerate(columns)])
         rows = df.count() if rows is None else rows
         slice_rows = _rows_per_slice(df.sparkSession, rows)
-        cuts = []
+        cuts = [[] for _ in groupings]
         if rows > 2 * slice_rows:
             stride = min(_SAMPLES_PER_SLICE, slice_rows)
             sample = positions.sample(stride / slice_rows, seed=0).toArrow()
-            ascending = [(name, "ascending") for name in sample.column_names]
-            ordered = sample.sort_by(ascending, null_placement="at_start")
-            marks = ordered.take(np.arange(0, len(ordered), stride)).to_pylist()
-            cuts = [mark for last, mark in pairwise(marks) if mark["key"] == last["key"]]
-        return cls(keys, key_hash, order, cuts, positions.schema)
+            cuts = [_cuts(pa.table(p.flatten(), p.type.names), stride) for p in sample.columns]
+        return [
+            cls(keys, key_hash, order, own, field.dataType)
+            for (keys, order), key_hash, own, field in zip(
+                groupings, hashes, cuts, positions.schema
+            )
+        ]
+
+    def within(self, key: str) -> "Slicing":
+        """The same cuts, for groups that ``key`` divides further."""
+        return replace(self, keys=[*self.keys, key])
 
     @property
     def column(self) -> str:
@@ -119,6 +137,14 @@ def _position(key_hash: Column, order: Sequence[Column]) -> list[Column]:
     return [key_hash.alias("key"), *values]
 
 
+def _cuts(sample: pa.Table, stride: int) -> list[dict]:
+    """Every ``stride``-th sampled position, where the one before it has the same key."""
+    ascending = [(name, "ascending") for name in sample.column_names]
+    ordered = sample.sort_by(ascending, null_placement="at_start")
+    marks = ordered.take(np.arange(0, len(ordered), stride)).to_pylist()
+    return [mark for last, mark in pairwise(marks) if mark["key"] == last["key"] and mark != last]
+
+
 def _rows_per_slice(spark: SparkSession, rows: int) -> int:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     even_share = rows // (_SLICES_PER_PARTITION * partitions)

@@ -8,7 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -59,13 +59,42 @@ def scratch_table(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Parquet tables for the steps of a loop. They are removed at the end of the ``with`` block."""
+
+    def __init__(self):
+        self._folders: dict[DataFrame, ExitStack] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def store(self, df: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Like :func:`scratch_table`. The table that it is ``replacing`` is released afterwards."""
+        spark = df.sparkSession
+        with ExitStack() as cleanup:
+            parent = f"{shared_folder(spark)}/tillwatch"
+            path = f"{cleanup.enter_context(folders.temporary_folder(spark, parent))}/table"
+            df.write.parquet(path)
+            table = spark.read.schema(df.schema).parquet(path)
+            self._folders[table] = cleanup.pop_all()
+        if replacing is not None:
+            self.release(replacing)
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`store` returned and that nothing will read again."""
+        for table in tables:
+            self._folders.pop(table).close()
+
+
 @contextmanager
 def temporary_table(df: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`scratch_table`, but also cached, and removed when the block ends."""
-    spark = df.sparkSession
-    with folders.temporary_folder(spark, f"{shared_folder(spark)}/tillwatch") as folder:
-        df.write.parquet(f"{folder}/table")
-        table = spark.read.schema(df.schema).parquet(f"{folder}/table").persist()
+    with Scratch() as scratch:
+        table = scratch.store(df).persist()
         try:
             yield table
         finally:
