@@ -13,6 +13,7 @@ from tillwatch.models.trees import Booster, Node, Tree
 from tillwatch.sources.schemas import require_columns
 
 INPUTS = "inputs"
+MARGINS = "margins"
 
 # Every node costs a few NumPy calls per batch, so batches are made larger than Spark's default.
 ROWS_PER_BATCH = 50_000
@@ -55,16 +56,21 @@ class InputBatch:
 
     def __init__(self, batch: pa.RecordBatch):
         self.size = len(batch)
-        self._values, self._codes, self._answers = {}, {}, {}
+        self._values, self._categories, self._codes, self._answers = {}, {}, {}, {}
         inputs = batch[INPUTS]
         for field, values in zip(inputs.type, inputs.flatten(), strict=True):
-            if not pa.types.is_floating(field.type):
+            if not pa.types.is_primitive(field.type):
                 encoded = values.dictionary_encode(null_encoding="encode")
+                self._categories[field.name] = encoded.dictionary
                 texts = encoded.dictionary.to_pylist()
                 self._codes[field.name] = {text: code for code, text in enumerate(texts)}
                 values = encoded.indices.cast(pa.int64())
             self._values[field.name] = values.to_numpy(zero_copy_only=False)
 
+    def coded(self, name: str) -> tuple[np.ndarray, pa.Array | None]:
+        """An input's numbers, or each row's place among the batch's categories along with those."""
+        return self._values[name], self._categories.get(name)
+
     def goes_left(self, split: Node) -> np.ndarray:
         """Which rows meet the split's condition. Trees share many, so answers are remembered."""
         condition = (split.feature, split.threshold, *(split.categories or ()))

@@ -4,25 +4,44 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.profiling import category_values
 from tillwatch.operators.running import running_totals, sum_before
 from tillwatch.operators.slicing import Slicing
 from tillwatch.operators.user_features import NUMERIC_USER_FEATURES
+from tillwatch.sources.literals import small_table
 from tillwatch.workspace import materialize
 
 LABEL = "is_fraud"
 
 # The user's id, sign-up time and email address are deliberately not inputs.
+NEVER_INPUTS = ("split", "id_user", "timestamp_reg", "email", LABEL, "fold")
 CATEGORICAL_INPUTS = ("gender", "reg_country", "traffic_type", "card_type", "transaction_type")
 USER_INPUTS = (*NUMERIC_USER_FEATURES, *CATEGORICAL_INPUTS)
 
+CATEGORY_SCHEMA = "feature string, value string, code int"
+
 MAX_BROADCAST_CATEGORIES = 100_000
 
 
+def inputs_of(features: DataFrame) -> list[str]:
+    """Every text, number and flag of a user feature table, but for :data:`NEVER_INPUTS`."""
+    usable = (StringType, NumericType, BooleanType)
+    names = (field.name for field in features.schema if isinstance(field.dataType, usable))
+    return [name for name in names if name not in NEVER_INPUTS]
+
+
+def text_columns(df: DataFrame, names: Sequence[str]) -> list[str]:
+    """Those of ``names`` that hold text, and so are categories."""
+    return [name for name in names if isinstance(df.schema[name].dataType, StringType)]
+
+
 def category_lists(train: DataFrame, columns: Sequence[str] = CATEGORICAL_INPUTS) -> DataFrame:
     """``(feature, value, code)``: each column's values, numbered from 0 in code point order."""
+    if not columns:
+        return small_table(train.sparkSession, [], CATEGORY_SCHEMA)
     values = materialize(category_values(train, columns, []).distinct())
     in_order = Slicing.measure(values, ["feature"], [F.col("value")])
     numbered = running_totals(values, in_order, {"code": sum_before(F.lit(1))})

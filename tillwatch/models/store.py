@@ -1,8 +1,8 @@
 """Saving and loading models.
 
-A model folder holds ``trees``, a Parquet table with one row per tree, and ``manifest.json`` with
-the best rounds, category lists and threshold. The manifest is written last and vouches for the
-rest.
+A model folder holds the Parquet tables ``trees``, with one row per tree, and ``categories``, with
+one row per category of the training rows. ``manifest.json`` has the best rounds, the input names
+and the threshold. It is written last and vouches for the rest.
 """
 
 import json
@@ -13,10 +13,12 @@ from operator import attrgetter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.models.inputs import CATEGORY_SCHEMA, USER_INPUTS
 from tillwatch.models.trees import Booster, Ensemble, Node, Tree
 from tillwatch.sources import folders, schemas
 from tillwatch.sources.literals import small_table
 from tillwatch.sources.tables import read_table, write_parquet
+from tillwatch.workspace import materialize, run_together
 
 # A model is sent to every task, so its size is checked. Five folds of 1,000 rounds fit four times.
 MAX_TREES = 20_000
@@ -26,7 +28,8 @@ def saved_model(spark: SparkSession, data_dir: str, model_dir: str | None = None
     """The model saved in ``model_dir``, or without one the data folder's ``model_trees``."""
     if model_dir:
         return load_model(spark, model_dir)
-    return Ensemble(boosters_from_table(read_table(spark, data_dir, schemas.MODEL_TREES)))
+    trees = read_table(spark, data_dir, schemas.MODEL_TREES)
+    return Ensemble(boosters_from_table(trees), USER_INPUTS)
 
 
 def boosters_from_table(trees: DataFrame) -> list[Booster]:
@@ -55,11 +58,17 @@ def save_model(spark: SparkSession, model: Ensemble, path: str) -> None:
     """Write the model to a folder, replacing any earlier one."""
     manifest = {
         "best_rounds": {booster.fold: len(booster.trees) for booster in model.boosters},
-        "categories": model.categories,
+        "inputs": list(model.inputs),
         "threshold": model.threshold,
     }
+    # Copied first, as a loaded model reads its categories from the folder that is being replaced.
+    categories = materialize(model.categories or small_table(spark, [], CATEGORY_SCHEMA))
     folders.write_text(spark, f"{path}/manifest.json", "")
-    write_parquet(boosters_to_table(spark, model.boosters), f"{path}/trees")
+    run_together(
+        spark,
+        lambda: write_parquet(boosters_to_table(spark, model.boosters), f"{path}/trees"),
+        lambda: write_parquet(categories, f"{path}/categories"),
+    )
     folders.write_text(spark, f"{path}/manifest.json", json.dumps(manifest, indent=2))
 
 
@@ -70,7 +79,9 @@ def load_model(spark: SparkSession, path: str) -> Ensemble:
         raise FileNotFoundError(f"{path} holds no completely saved model")
     manifest = json.loads(text)
     trees = spark.read.schema(schemas.TREE_SCHEMA).parquet(f"{path}/trees")
-    return Ensemble(boosters_from_table(trees), manifest["categories"], manifest["threshold"])
+    categories = spark.read.schema(CATEGORY_SCHEMA).parquet(f"{path}/categories")
+    boosters = boosters_from_table(trees)
+    return Ensemble(boosters, manifest["inputs"], categories, manifest["threshold"])
 
 
 def _tree(tree_id: int, boost_round: int, nodes: str) -> Tree:

@@ -4,6 +4,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
 
 class Node(NamedTuple):
     """A split or a leaf. ``cover`` counts the fitting rows that reached it.
@@ -47,10 +49,14 @@ class Booster(NamedTuple):
 
 @dataclass(frozen=True)
 class Ensemble:
-    """Fold models whose probabilities are averaged, with what was learned alongside them."""
+    """Fold models whose probabilities are averaged, with what was learned alongside them.
+
+    ``categories`` lists every category of the training rows. It stays a table, as it has no bound.
+    """
 
     boosters: Sequence[Booster]
-    categories: dict[str, list[str]] = field(default_factory=dict)
+    inputs: Sequence[str] = ()
+    categories: DataFrame | None = field(default=None, compare=False)
     threshold: float | None = None
 
     @property
