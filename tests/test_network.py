@@ -6,6 +6,7 @@ import pytest
 
 from tests import awkward_data
 from tests.support import assert_same_rows, defined_result
+from tillwatch import workspace
 from tillwatch.operators.network import card_rings, hops_to_fraud
 from tillwatch.sources.schemas import TRANSACTION_SCHEMA, USER_SCHEMA
 from tillwatch.sources.tables import read_transactions, read_users
@@ -52,17 +53,30 @@ def test_rings_follow_chains_of_any_length(spark, chains_dir):
 def test_hops_follow_chains_of_any_length(spark, chains_dir):
     expected = defined_result(chains_dir, "hops_to_known_fraud").drop_null()
     assert max(expected["hops"].to_pylist()) == 200
-    assert_same_rows(hops_to_fraud(*inputs(spark, chains_dir), hops_before_splitting=3), expected)
+    assert_same_rows(hops_to_fraud(*inputs(spark, chains_dir)), expected)
 
 
-def test_a_part_too_large_for_one_task_is_searched_by_the_cluster(spark, tmp_path, tiny_slices):
+def test_hops_pass_through_a_hot_card(spark, tmp_path, tiny_slices):
     links = [(user + step, f"card{user}") for user in [0, 1, 2, 10, 11, 12] for step in (0, 1)]
     links += [(user, "card2") for user in range(100, 140)]
     data_dir = write_network(tmp_path, links, {0, 10})
-    found = hops_to_fraud(*inputs(spark, data_dir), hops_before_splitting=2, max_links_per_task=5)
+    found = hops_to_fraud(*inputs(spark, data_dir))
     assert_same_rows(found, defined_result(data_dir, "hops_to_known_fraud").drop_null())
 
 
+def test_a_long_chain_takes_few_jobs_and_leaves_only_its_result(spark, tmp_path, monkeypatch):
+    chain = spark.range(19_998).selectExpr(
+        "(id + 1) DIV 2 AS id_user", "string(id DIV 2) AS card_mask_hash"
+    )
+    users = spark.range(1).selectExpr("id AS id_user", "1 AS is_fraud")
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
+    spark.sparkContext.setJobGroup("long chain", "")
+    found = hops_to_fraud(chain, users).collect()
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("long chain")) < 1_000
+    assert sorted(found) == [(user, user, 0) for user in range(10_000)]
+    assert len(list(tmp_path.glob("*/*"))) == 1
+
+
 def test_without_shared_cards_everyone_is_alone(spark, tmp_path):
     data_dir = write_network(tmp_path, [(1, "a"), (1, "b"), (2, None)], set())
     rings = card_rings(*inputs(spark, data_dir))

@@ -1,27 +1,18 @@
 """The network in which users are linked by the cards they share.
 
 A card with many users is never expanded into pairs of users: it is either a star around one of
-them or a stop on the way between them. Every step of a loop is written to the shared folder, and
-every join is sliced, since both a card and a user can touch a large share of the network.
+them or a stop on the way between them.
 """
 
-from collections import defaultdict
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.frames import union_all
+from tillwatch.operators.graphs import connected_components, nearest_sources, slice_by
 from tillwatch.operators.joins import lookup
-from tillwatch.operators.slicing import Slicing
-from tillwatch.workspace import scratch_table
-
-# After this many cluster-wide hops, the search looks for parts that one task each can finish,
-# which are those with at most this many links.
-_HOPS_BEFORE_SPLITTING = 10
-_MAX_LINKS_PER_TASK = 500_000
+from tillwatch.workspace import Scratch, scratch_table
 
-_REACHED_SCHEMA = "id_user long, hops int, nearest_fraud_user long"
+# Users and cards are vertices of one graph. A user's name is their id, and a card's starts so.
+_CARD_MARK = "card "
 
 
 def card_rings(transactions: DataFrame, users: DataFrame) -> DataFrame:
@@ -30,18 +21,19 @@ def card_rings(transactions: DataFrame, users: DataFrame) -> DataFrame:
     A ring is named after its lowest user, and comes with its numbers of users, of cards, and of
     users whom ``users`` labels as fraud.
     """
-    links = _links(transactions)
-    with_card = links.where(F.col("card").isNotNull())
-    anchors = scratch_table(_anchors(with_card))
-    anchored_cards = anchors.groupBy(F.col("anchor").alias("id_user")).count()
-    members = scratch_table(
-        links.select("id_user")
-        .distinct()
-        .join(_user_components(with_card, anchors), "id_user", "left")
-        .join(anchored_cards, "id_user", "left")
-        .join(users.select("id_user", "is_fraud"), "id_user", "left")
-        .withColumn("component", F.coalesce("component", "id_user"))
-    )
+    with Scratch() as scratch:
+        links = scratch.store(_links(transactions))
+        with_card = links.where(F.col("card").isNotNull())
+        anchors = scratch.store(_anchors(with_card))
+        anchored_cards = anchors.groupBy(F.col("anchor").alias("id_user")).count()
+        members = scratch_table(
+            links.select("id_user")
+            .distinct()
+            .join(_user_components(with_card, anchors), "id_user", "left")
+            .join(anchored_cards, "id_user", "left")
+            .join(users.select("id_user", "is_fraud"), "id_user", "left")
+            .withColumn("component", F.coalesce("component", "id_user"))
+        )
     rings = members.groupBy("component").agg(
         F.min("id_user").alias("ring_id"),
         F.count("*").alias("ring_size"),
@@ -49,74 +41,31 @@ def card_rings(transactions: DataFrame, users: DataFrame) -> DataFrame:
         F.count_if(F.col("is_fraud") == 1).alias("ring_fraud_users"),
     )
     members = members.select("id_user", "component")
-    return lookup(members, rings, _sliced(members, "component")).drop("component")
+    return lookup(members, rings, slice_by(members, "component")).drop("component")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``vertex`` on the undirected edges ``(a, b)`` with one vertex of its component.
-
-    Contraction in a pseudo-random order, after Bögeholz, Brand and Todor (2020): every vertex
-    merges into the neighbour with the lowest hash, unless its own is lower. A chain shrinks by a
-    large share in each step, so steps grow with its logarithm, and each is cheaper than the last.
-    """
-    steps = []
-    edges = scratch_table(_simplified(edges))
-    while size := edges.count():
-        merges = scratch_table(_lowest_neighbours(edges))
-        steps.append((merges, size))
-        renamed = edges
-        for end in ("a", "b"):
-            renamed = lookup(renamed, merges.toDF(end, f"new_{end}"), _sliced(edges, end, size))
-        edges = scratch_table(_simplified(renamed.select("new_a", "new_b").toDF("a", "b")))
-
-    labels = edges.toDF("vertex", "component")
-    for merges, size in reversed(steps):
-        by_component = _sliced(merges, "component", size)
-        later = lookup(merges, labels.toDF("component", "final"), by_component)
-        labels = later.select("vertex", F.coalesce("final", "component").alias("component"))
-    return labels
-
-
-def hops_to_fraud(
-    transactions: DataFrame,
-    users: DataFrame,
-    hops_before_splitting: int = _HOPS_BEFORE_SPLITTING,
-    max_links_per_task: int = _MAX_LINKS_PER_TASK,
-) -> DataFrame:
-    """For every user with a path to a fraudster of ``users``: its length, and the lowest such id.
-
-    A breadth-first search from all fraudsters at once, one Spark job per hop. That soon exhausts
-    the dense core of the network. What is left are thin chains, which would take a job per link,
-    so they are cut apart and each is finished by one task, provided it is small enough.
-    """
-    links = _links(transactions).where(F.col("card").isNotNull())
-    shared_cards = links.groupBy("card").count().where(F.col("count") > 1).select("card")
-    links = scratch_table(lookup(links, shared_cards, _sliced(links, "card"), "left_semi"))
-    frontier = users.where(F.col("is_fraud") == 1).select(
-        "id_user", F.lit(0).alias("hops"), F.col("id_user").alias("nearest_fraud_user")
+def hops_to_fraud(transactions: DataFrame, users: DataFrame) -> DataFrame:
+    """For every user with a path to a fraudster of ``users``: its length and the lowest such id."""
+    user, card = F.col("id_user").cast("string"), F.concat(F.lit(_CARD_MARK), "card")
+    fraudsters = users.where(F.col("is_fraud") == 1).select(user, "id_user").toDF(
+        "vertex", "source"
+    )
+    with Scratch() as scratch:
+        links = scratch.store(_links(transactions).where(F.col("card").isNotNull()))
+        shared_cards = links.groupBy("card").count().where(F.col("count") > 1).select("card")
+        shared = lookup(links, shared_cards, slice_by(links, "card"), "left_semi")
+        reached = nearest_sources(shared.select(user.alias("a"), card.alias("b")), fraudsters)
+    return reached.where(~F.col("vertex").startswith(_CARD_MARK)).select(
+        F.col("vertex").try_cast("long").alias("id_user"),
+        (F.col("distance") / 2).cast("int").alias("hops"),
+        F.col("source").alias("nearest_fraud_user"),
     )
-    reached = [frontier]
-    while True:
-        layers = _search(links, frontier, hops_before_splitting)
-        reached += layers[1:]
-        if len(layers) <= hops_before_splitting:
-            return union_all(reached)
-        frontier = layers.pop()
-        passed = union_all(layers).select("id_user")
-        links = scratch_table(lookup(links, passed, _sliced(links, "id_user"), "left_anti"))
-        finished, links = _finish_small_parts(links, frontier, max_links_per_task)
-        reached.append(finished)
 
 
 def _links(transactions: DataFrame) -> DataFrame:
     """Each user's distinct cards. A null card keeps a user who never showed one in the table."""
     links = transactions.select("id_user", F.col("card_mask_hash").alias("card"))
-    return scratch_table(links.where(F.col("id_user").isNotNull()).distinct())
-
-
-def _sliced(pairs: DataFrame, key: str, rows: int | None = None) -> Slicing:
-    """Slice a table of distinct rows for joins on one of its columns."""
-    return Slicing.measure(pairs, [key], [F.xxhash64(*pairs.columns)], rows)
+    return links.where(F.col("id_user").isNotNull()).distinct()
 
 
 def _anchors(links: DataFrame) -> DataFrame:
@@ -128,78 +77,6 @@ def _anchors(links: DataFrame) -> DataFrame:
 
 def _user_components(links: DataFrame, anchors: DataFrame) -> DataFrame:
     """The components of users who share a card, with each card as a star around its anchor."""
-    stars = lookup(links, anchors.where(F.col("users") > 1), _sliced(links, "card"), "inner")
+    stars = lookup(links, anchors.where(F.col("users") > 1), slice_by(links, "card"), "inner")
     edges = stars.select("id_user", "anchor").toDF("a", "b")
     return connected_components(edges).toDF("id_user", "component")
-
-
-def _simplified(edges: DataFrame) -> DataFrame:
-    proper = edges.where(F.col("a") != F.col("b"))
-    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    hash_a, hash_b = F.xxhash64("a"), F.xxhash64("b")
-    return (
-        edges.select(
-            F.explode(F.array("a", "b")).alias("vertex"),
-            F.when(hash_a < hash_b, F.col("a")).otherwise(F.col("b")).alias("candidate"),
-            F.least(hash_a, hash_b).alias("hash"),
-        )
-        .groupBy("vertex")
-        .agg(F.min_by("candidate", "hash").alias("component"))
-    )
-
-
-def _search(links: DataFrame, frontier: DataFrame, max_hops: int) -> list[DataFrame]:
-    """The frontier and up to ``max_hops`` non-empty layers of users beyond it."""
-    by_user, by_card = _sliced(links, "id_user"), _sliced(links, "card")
-    nearest = F.min("nearest_fraud_user").alias("nearest_fraud_user")
-    layers = [frontier]
-    for _ in range(max_hops):
-        cards = lookup(links, layers[-1], by_user, "inner").groupBy("card")
-        cards = cards.agg((F.min("hops") + 1).alias("hops"), nearest)
-        neighbours = lookup(links, cards, by_card, "inner").groupBy("id_user")
-        neighbours = neighbours.agg(F.min("hops").alias("hops"), nearest)
-        # Links go both ways, so a neighbour that is not new lies in one of the last two layers.
-        layer = scratch_table(neighbours.join(union_all(layers[-2:]), "id_user", "left_anti"))
-        if layer.isEmpty():
-            break
-        layers.append(layer)
-    return layers
-
-
-def _finish_small_parts(
-    links: DataFrame, frontier: DataFrame, max_links: int
-) -> tuple[DataFrame, DataFrame]:
-    """Search each small connected part to its end. Returns its users and the other parts' links."""
-
-    def search_part(part: pa.Table) -> pa.Table:
-        cards_of, users_of, layer, hops = defaultdict(list), defaultdict(list), {}, 0
-        for link in part.to_pylist():
-            cards_of[link["id_user"]].append(link["card"])
-            users_of[link["card"]].append(link["id_user"])
-            if link["hops"] is not None:
-                layer[link["id_user"]], hops = link["nearest_fraud_user"], link["hops"]
-        seen, found = set(layer), []
-        while layer:
-            previous, layer, hops = layer, {}, hops + 1
-            # The first to reach a user decides their fraudster, so the lowest ids go first.
-            for user in sorted(previous, key=previous.get):
-                for card in cards_of[user]:
-                    new = set(users_of.pop(card, ())) - seen
-                    seen |= new
-                    layer |= dict.fromkeys(new, previous[user])
-            found += [
-                {"id_user": user, "hops": hops, "nearest_fraud_user": fraudster}
-                for user, fraudster in layer.items()
-            ]
-        schema = part.select(["id_user", "hops", "nearest_fraud_user"]).schema
-        return pa.Table.from_pylist(found, schema)
-
-    located = _user_components(links, _anchors(links)).join(frontier, "id_user", "left")
-    parts = scratch_table(lookup(links, located, _sliced(links, "id_user"), "inner"))
-    sized = lookup(parts, parts.groupBy("component").count(), _sliced(parts, "component"))
-    small = F.col("count") <= max_links
-    finished = sized.where(small).groupBy("component").applyInArrow(search_part, _REACHED_SCHEMA)
-    return finished, scratch_table(sized.where(~small).select(links.columns))
