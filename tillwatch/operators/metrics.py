@@ -1,6 +1,7 @@
 """How well scores separate a 0/1 label: ROC-AUC, precision, recall, F1 and the best threshold."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +17,25 @@ THRESHOLD_PERCENTS = range(10, 90, 2)
 DEFAULT_THRESHOLD = 0.5
 
 _AUC_BANDS = 8_192
+_BANDS_CUT_AT_ONCE = 32
 _ROUNDING = 1e-12
 _AUC_INTERVAL = "n_fraud long, n_good long, auc_estimate double, auc_low double, auc_high double"
 
 
+class _Band(NamedTuple):
+    """The rows whose probabilities lie from ``low`` to ``high``."""
+
+    low: float
+    high: float
+    frauds: int
+    goods: int
+
+    @property
+    def doubt(self) -> int:
+        """The pairs whose order is unknown."""
+        return self.frauds * self.goods if self.low < self.high else 0
+
+
 def roc_auc(scored: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
     """Exact ROC-AUC for each group: the share of fraud/good pairs in the right order.
 
@@ -42,27 +58,28 @@ def roc_auc(scored: DataFrame, label: str, score: str, by: Sequence[str] = ()) -
 def roc_auc_interval(
     scored: DataFrame, label: str, probability: str, max_width: float = 0.005
 ) -> DataFrame:
-    """One row with an interval that is certain to hold the ROC-AUC, from a fixed-size histogram.
+    """One row with an interval that is certain to hold the ROC-AUC, from a bounded histogram.
 
-    Only pairs within one band of probabilities are in doubt. If the scores crowd so closely that
-    the interval would exceed ``max_width``, the exact value is computed instead.
+    Only pairs within one band of probabilities are in doubt. While the interval exceeds
+    ``max_width``, the bands with the most such pairs are cut finer. ``scored`` is computed once.
     """
-    band = F.width_bucket(probability, F.lit(0.0), F.lit(1.0), _AUC_BANDS).alias("band")
-    all_tied = F.min(probability) == F.max(probability)
-    histogram = scored.groupBy(band).agg(*_class_counts(label), all_tied).collect()
-
-    frauds = goods = wins = doubt = 0
-    for _, band_frauds, band_goods, tied in sorted(histogram):
-        wins += band_frauds * (goods + band_goods / 2)
-        doubt += 0 if tied else band_frauds * band_goods / 2
-        frauds, goods = frauds + band_frauds, goods + band_goods
-
-    bounds = [None] * 3
-    if pairs := frauds * goods:
-        estimate, margin = wins / pairs, doubt / pairs + _ROUNDING
-        if 2 * margin > max_width:
-            estimate, margin = roc_auc(scored, label, probability).first()["auc"], _ROUNDING
-        bounds = [estimate, max(estimate - margin, 0.0), min(estimate + margin, 1.0)]
+    scores = materialize(scored.select(label, probability))
+    bands = _cut_bands(scores, label, probability, [_Band(0.0, 1.0, 0, 0)])
+    frauds, goods = sum(band.frauds for band in bands), sum(band.goods for band in bands)
+    if not (pairs := frauds * goods):
+        return small_table(scored.sparkSession, [(frauds, goods, None, None, None)], _AUC_INTERVAL)
+
+    while (doubt := sum(band.doubt for band in bands) / pairs) > max(max_width - 2 * _ROUNDING, 0):
+        bands.sort(key=lambda band: -band.doubt)
+        crowded = [band for band in bands[:_BANDS_CUT_AT_ONCE] if band.doubt]
+        bands[: len(crowded)] = _cut_bands(scores, label, probability, crowded)
+
+    wins = goods_below = 0
+    for band in sorted(bands):
+        wins += band.frauds * (goods_below + band.goods / 2)
+        goods_below += band.goods
+    estimate, margin = wins / pairs, doubt / 2 + _ROUNDING
+    bounds = estimate, max(estimate - margin, 0.0), min(estimate + margin, 1.0)
     return small_table(scored.sparkSession, [(frauds, goods, *bounds)], _AUC_INTERVAL)
 
 
@@ -126,6 +143,23 @@ def tuned_threshold(scored: DataFrame, label: str, probability: str) -> float:
     return pick_threshold(scored, label, probability).first()["threshold"]
 
 
+def _cut_bands(
+    scores: DataFrame, label: str, probability: str, bands: Sequence[_Band]
+) -> list[_Band]:
+    """One pass that cuts ``bands`` into at most about 8,000 narrower ones."""
+    value, parts = F.col(probability), _AUC_BANDS // len(bands)
+    places = [
+        F.when(
+            value.between(low, high),
+            F.floor((value - low) / (high - low) * parts) + number * (parts + 1),
+        )
+        for number, (low, high, *_) in enumerate(bands)
+    ]
+    placed = scores.withColumn("band", F.coalesce(*places)).where(F.col("band").isNotNull())
+    found = placed.groupBy("band").agg(F.min(value), F.max(value), *_class_counts(label))
+    return [_Band(*row[1:]) for row in found.collect()]
+
+
 def _class_counts(label: str) -> list[Column]:
     return [
         F.count_if(F.col(label) == 1).alias("n_fraud"),
