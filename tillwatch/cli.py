@@ -6,6 +6,8 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from tillwatch.models.growth import BoostingSettings
 from tillwatch.plans import (
     evaluation,
@@ -21,7 +23,7 @@ from tillwatch.plans import (
 )
 from tillwatch.session import build_session
 from tillwatch.sources.schemas import SchemaError
-from tillwatch.sources.tables import write_parquet
+from tillwatch.sources.tables import TIME_FORMATS_SETTING, write_parquet
 from tillwatch.streaming import arrivals, history, live_users, monitors
 from tillwatch.streaming.runner import Pace
 
@@ -64,7 +66,7 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 
 def _run_stages(arguments: argparse.Namespace) -> None:
-    spark = build_session(arguments.master)
+    spark = _session(arguments)
     settings = BoostingSettings(max_rounds=arguments.max_rounds)
     workflow = stages.Workflow(spark, arguments.data_dir, arguments.output_dir, settings)
     ran = workflow.run(arguments.only, arguments.force)
@@ -80,12 +82,17 @@ def _run_job(arguments: argparse.Namespace) -> None:
         "settings": BoostingSettings(max_rounds=arguments.max_rounds),
     }
     options = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
-    result = job(build_session(arguments.master), arguments.data_dir, **options)
+    result = job(_session(arguments), arguments.data_dir, **options)
     if arguments.output_dir and "output_dir" not in options:
         result = write_parquet(result, f"{arguments.output_dir}/{arguments.name}")
     result.show()
 
 
+def _session(arguments: argparse.Namespace) -> SparkSession:
+    formats = {TIME_FORMATS_SETTING: "|".join(arguments.time_format)}
+    return build_session(arguments.master, formats if arguments.time_format else None)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tillwatch", description="Payment fraud analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -112,4 +119,10 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--max-rounds", type=int, default=BoostingSettings.max_rounds, help="trees per model"
         )
+        command.add_argument(
+            "--time-format",
+            action="append",
+            default=[],
+            help="a pattern for times that are not ISO 8601, e.g. 'dd.MM.yyyy HH:mm'",
+        )
     return parser

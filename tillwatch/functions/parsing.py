@@ -42,6 +42,7 @@ _TIME = (
     r"\A(?!0000)\d{4}-\d\d-\d\d"
     r"([T ]\d\d:\d\d:\d\d(\.\d{1,9})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)?\z"
 )
+_UP_TO_MINUTES = r"\A *\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?![:\d])"
 
 
 def null_if_missing(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
@@ -92,7 +93,14 @@ def is_unreadable(text: Column, value: Column) -> Column:
     return text.isNotNull() & value.isNull()
 
 
-def parse_as(text: Column, data_type: DataType, strict: bool = False) -> Column:
+def with_seconds(text: Column) -> Column:
+    """Complete an ISO 8601 time that ends at the minute, such as ``2025-01-01T10:30Z``."""
+    return F.regexp_replace(text, _UP_TO_MINUTES, "$0:00")
+
+
+def parse_as(
+    text: Column, data_type: DataType, strict: bool = False, time_formats: Sequence[str] = ()
+) -> Column:
     """Parse text as ``data_type``. With ``strict``, unreadable text stops the job."""
     if isinstance(data_type, StringType):
         return text
@@ -101,7 +109,7 @@ def parse_as(text: Column, data_type: DataType, strict: bool = False) -> Column:
     elif isinstance(data_type, DoubleType):
         value = parse_decimal(text)
     elif isinstance(data_type, TimestampType):
-        value = parse_timestamp(text)
+        value = parse_timestamp(text, time_formats)
     else:
         value = text.try_cast(data_type)
     if not strict:

@@ -3,10 +3,11 @@
 Each takes a single pass, however many columns it covers.
 """
 
-import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import combinations_with_replacement
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -20,7 +21,10 @@ from pyspark.sql.types import (
 
 from tillwatch.functions.basics import column, percentage
 from tillwatch.operators.frames import numeric_columns
+from tillwatch.operators.running import running_totals, sum_so_far
+from tillwatch.operators.slicing import Slicing
 from tillwatch.sources.literals import with_groups
+from tillwatch.workspace import materialize
 
 _KINDS = {
     IntegralType: "integer",
@@ -32,6 +36,14 @@ _KINDS = {
 # Distinct-count sketches use 2**14 buckets, for a standard error of 0.8%.
 SKETCH_BITS = 14
 
+TOP_CORRELATIONS = 10
+
+_MOMENT_SCHEMA = (
+    "a long, b long, n double, products double,"
+    " mean_x double, squares_x double, low_x double, high_x double,"
+    " mean_y double, squares_y double, low_y double, high_y double"
+)
+
 
 def column_profile(df: DataFrame) -> DataFrame:
     """One row per column: its kind, its non-null count, and the table's shape."""
@@ -114,14 +126,15 @@ def category_values(df: DataFrame, columns: Sequence[str], ids: Sequence[str]) -
 
 def label_rates(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     """The fraud rate for each value of each categorical column, ranked within the column."""
-    highest_first = Window.partitionBy("feature").orderBy(F.desc("rate_pct"), "value")
-    return (
+    rates = materialize(
         category_values(df, columns, [label])
         .groupBy("feature", "value")
         .agg(F.count("*").alias("n"), F.count_if(F.col(label) == 1).alias("n_fraud"))
         .withColumn("rate_pct", percentage(F.col("n_fraud"), F.col("n")))
-        .withColumn("rank", F.row_number().over(highest_first))
     )
+    highest_first = Slicing.measure(rates, ["feature"], [0 - F.col("rate_pct"), F.col("value")])
+    ranked = running_totals(rates, highest_first, {"rank": sum_so_far(F.lit(1))})
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -135,11 +148,16 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> D
     return _correlations(df, list(pairs)).select(F.inline(F.array_distinct(both_ways)), "corr")
 
 
-def top_correlations(df: DataFrame, label: str, top: int = 10) -> DataFrame:
+def top_correlations(df: DataFrame, label: str, top: int = TOP_CORRELATIONS) -> DataFrame:
     """The numeric columns with the highest signed correlation with the label."""
     pairs = [(name, label) for name in numeric_columns(df) if name != label]
-    correlations = _correlations(df, pairs).select(F.col("col_a").alias("feature"), "corr")
-    return rank_features(correlations, "corr", top)
+    return top_of_matrix(_correlations(df, pairs), label, top)
+
+
+def top_of_matrix(matrix: DataFrame, label: str, top: int = TOP_CORRELATIONS) -> DataFrame:
+    """:func:`top_correlations`, read off a :func:`correlation_matrix`."""
+    with_label = matrix.where((F.col("col_b") == label) & (F.col("col_a") != label))
+    return rank_features(with_label.select(F.col("col_a").alias("feature"), "corr"), "corr", top)
 
 
 def rank_features(figures: DataFrame, score: str, top: int) -> DataFrame:
@@ -152,25 +170,52 @@ def rank_features(figures: DataFrame, score: str, top: int) -> DataFrame:
 
 
 def _correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Group by pair of columns, which keeps the generated code small for any number of pairs."""
+    """Reduce each batch of rows to its moments by matrix products, and pool those for each pair."""
     names = list(dict.fromkeys(name for pair in pairs for name in pair))
     places = [(names.index(a), names.index(b)) for a, b in pairs]
-    as_json = json.dumps([{"a": a, "b": b} for a, b in places])
-    each_pair = F.inline(F.from_json(F.lit(as_json), "array<struct<a: int, b: int>>"))
-    a, b, x, y = F.col("a"), F.col("b"), F.col("x"), F.col("y")
-    observations = (
-        df.select(F.array([column(name).cast("double") for name in names]).alias("values"))
-        .select("values", each_pair)
-        .select(a, b, F.get("values", a).alias("x"), F.get("values", b).alias("y"))
-        .where(x.isNotNull() & y.isNotNull())
-    )
-    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+
+    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        a, b = np.array(places).T
+        for batch in batches:
+            values = np.array([own.to_numpy(zero_copy_only=False) for own in batch.columns])
+            known = ~np.isnan(values)
+            present = known.astype(float)
+            # Measuring from the batch's means keeps large values from swallowing their spread.
+            origin = np.nansum(values, axis=1) / np.maximum(present.sum(axis=1), 1)
+            shifted = np.where(known, values - origin[:, None], 0.0)
+            rows = present @ present.T
+            mean = shifted @ present.T / np.maximum(rows, 1)
+            masks = known & known[:, None]
+            own = {
+                "mean": mean + origin[:, None],
+                "squares": shifted**2 @ present.T - rows * mean**2,
+                "low": np.array([values.min(1, where=on, initial=np.inf) for on in masks]).T,
+                "high": np.array([values.max(1, where=on, initial=-np.inf) for on in masks]).T,
+            }
+            shared = {"n": rows, "products": shifted @ shifted.T - rows * mean * mean.T}
+            yield pa.record_batch(
+                {"a": a, "b": b}
+                | {name: matrix[a, b] for name, matrix in shared.items()}
+                | {f"{name}_x": matrix[a, b] for name, matrix in own.items()}
+                | {f"{name}_y": matrix[b, a] for name, matrix in own.items()}
+            )
+
+    numbers = df.select([column(name).cast("double") for name in names])
+    parts = with_groups(numbers.mapInArrow(moments, _MOMENT_SCHEMA), ["a", "b"], places)
+    a, b, n, pair = F.col("a"), F.col("b"), F.col("n"), Window.partitionBy("a", "b")
+    offsets, squares, varies = {}, [], []
+    for side in ("x", "y"):
+        mean = F.col(f"mean_{side}")
+        offsets[side] = mean - F.try_divide(F.sum(n * mean).over(pair), F.sum(n).over(pair))
+        squares.append(F.sum(F.col(f"squares_{side}") + n * F.col(side) ** 2))
+        varies.append(F.min(f"low_{side}") < F.max(f"high_{side}"))
+    products = F.sum(F.col("products") + n * F.col("x") * F.col("y"))
+    pearson = F.try_divide(products, F.sqrt(squares[0]) * F.sqrt(squares[1]))
     clamped = F.when((a == b) | (pearson > 1), 1.0).when(pearson < -1, -1.0).otherwise(pearson)
     return (
-        with_groups(observations, ["a", "b"], places)
+        parts.withColumns(offsets)
         .groupBy(a, b)
-        .agg(F.when(both_vary, clamped).alias("corr"))
+        .agg(F.when(varies[0] & varies[1], clamped).alias("corr"))
         .select(F.lit(names)[a].alias("col_a"), F.lit(names)[b].alias("col_b"), "corr")
     )
 

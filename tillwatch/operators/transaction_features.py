@@ -58,6 +58,9 @@ HISTORY_FEATURES = (
     "has_cvv_error_history",
 )
 
+# The transaction columns that the history features are made from, besides the ids.
+HISTORY_SOURCES = ("timestamp_tr", "amount", "status", "error_group")
+
 # Text columns in which the feature table spells a missing value out.
 FILLED_COLUMNS = ("card_holder", "email", "card_type", "status", "error_group")
 
@@ -80,6 +83,12 @@ def slice_cards(transactions: DataFrame) -> Slicing:
     return Slicing.measure(transactions, ["card_mask_hash"], [F.col("tx_id")])
 
 
+def slice_histories_and_cards(transactions: DataFrame, *tie_breaks: Column) -> list[Slicing]:
+    """:func:`slice_histories` and :func:`slice_cards` from a single sample."""
+    groupings = [(["id_user"], event_order(*tie_breaks)), (["card_mask_hash"], [F.col("tx_id")])]
+    return Slicing.measure_together(transactions, groupings)
+
+
 def row_signals() -> dict[str, Column]:
     """The 14 features that need nothing but the attempt itself and its user's columns."""
     time, amount = F.col("timestamp_tr"), F.col("amount")
@@ -145,16 +154,17 @@ def users_per_card(transactions: DataFrame) -> DataFrame:
     )
 
 
-def with_users_per_card(transactions: DataFrame) -> DataFrame:
+def with_users_per_card(transactions: DataFrame, by_card: Slicing | None = None) -> DataFrame:
     """Tell each attempt how many users its card has; null without a card."""
     rows = transactions.drop("users_per_card")
-    return lookup(rows, users_per_card(rows), slice_cards(rows))
+    return lookup(rows, users_per_card(rows), by_card or slice_cards(rows))
 
 
 def with_cards_and_history(transactions: DataFrame) -> DataFrame:
     """Add the six features that depend on other rows: one shuffle by card and one by user."""
-    by_user = slice_histories(transactions)
-    return with_history(with_users_per_card(transactions), slicing=by_user, source=transactions)
+    by_user, by_card = slice_histories_and_cards(transactions)
+    counted = with_users_per_card(transactions, by_card)
+    return with_history(counted, slicing=by_user, source=transactions)
 
 
 def with_row_signals(merged: DataFrame) -> DataFrame:
@@ -174,9 +184,9 @@ def sorted_transaction_features(merged: DataFrame) -> DataFrame:
 
     Ranges of user and slice suit both the history window and the final order.
     """
-    by_user = slice_histories(merged)
+    by_user, by_card = slice_histories_and_cards(merged)
     ranges = [F.asc_nulls_last("id_user"), F.col(by_user.column)]
-    rows = by_user.tag(with_users_per_card(merged)).repartitionByRange(*ranges)
+    rows = by_user.tag(with_users_per_card(merged, by_card)).repartitionByRange(*ranges)
     history = with_history(rows, slicing=by_user, source=merged)
     return with_row_signals(history.orderBy(*ranges, *by_user.order).drop(by_user.column))
 

@@ -48,12 +48,24 @@ NUMERIC_USER_FEATURES = tuple(name for name in USER_FEATURES if name not in TEXT
 UNKNOWN_CATEGORY = "unknown"
 
 # Each distinct count and the column it counts.
-_COUNTED_COLUMNS = {
+COUNTED_COLUMNS = {
     "unique_cards": "card_mask_hash",
     "unique_pay_countries": "payment_country",
     "unique_error_groups": "error_group",
 }
 
+# The columns of users and transactions that the features are made from, besides the ids.
+SUMMARY_SOURCES = ("amount", "status", *COUNTED_COLUMNS.values())
+FIRST_ACTIVITY_SOURCES = (
+    "timestamp_reg",
+    "reg_country",
+    "timestamp_tr",
+    "card_country",
+    "payment_country",
+    *TEXT_USER_FEATURES,
+)
+FEATURE_SOURCES = (*SUMMARY_SOURCES, *FIRST_ACTIVITY_SOURCES)
+
 
 def transaction_summary(transactions: DataFrame) -> DataFrame:
     """Per paying user: attempts, spend, outcomes and distinct cards, countries and errors."""
@@ -115,7 +127,7 @@ def activity_bounds() -> list[Column]:
 
 def counted_values(transactions: DataFrame) -> DataFrame:
     """One row ``(id_user, kind, value)`` for each value that a distinct count looks at."""
-    values = F.posexplode(F.array(*_COUNTED_COLUMNS.values())).alias("kind", "value")
+    values = F.posexplode(F.array(*COUNTED_COLUMNS.values())).alias("kind", "value")
     return transactions.select("id_user", values).where(
         F.col("id_user").isNotNull() & F.col("value").isNotNull()
     )
@@ -124,7 +136,7 @@ def counted_values(transactions: DataFrame) -> DataFrame:
 def distinct_counts() -> list[Column]:
     """Aggregates that turn de-duplicated :func:`counted_values` into the distinct counts."""
     return [
-        F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(_COUNTED_COLUMNS)
+        F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(COUNTED_COLUMNS)
     ]
 
 
@@ -139,7 +151,7 @@ def _with_distinct_counts(totals: DataFrame, transactions: DataFrame) -> DataFra
     gather them in one. Both sides end up partitioned by user, so the join adds no shuffle.
     """
     counts = _per_user(counted_values(transactions).distinct(), distinct_counts())
-    return totals.join(counts.hint("merge"), "id_user", "left").fillna(0, list(_COUNTED_COLUMNS))
+    return totals.join(counts.hint("merge"), "id_user", "left").fillna(0, list(COUNTED_COLUMNS))
 
 
 def _success_rate() -> Column:

@@ -10,8 +10,8 @@ from tillwatch.models.inputs import LABEL
 from tillwatch.operators import box_plots, profiling
 from tillwatch.operators.frames import preview, union_labelled
 from tillwatch.operators.user_features import user_features
-from tillwatch.plans.users import split_features
-from tillwatch.sources.tables import read_transactions, read_users, write_parquet
+from tillwatch.plans.users import read_split, split_features
+from tillwatch.sources.tables import read_labels, read_transactions, write_parquet
 from tillwatch.workspace import job_folder, materialize, run_together, scratch_table
 
 __all__ = [
@@ -48,21 +48,22 @@ def explore_training_features(
         "box_stats": _exact_box_stats,
         "fraud_rates": partial(profiling.label_rates, columns=CATEGORY_FEATURES, label=LABEL),
         "correlations": profiling.correlation_matrix,
-        "top_correlations": partial(profiling.top_correlations, label=LABEL),
     }
 
     def write(name: str, describe: Callable[[DataFrame], DataFrame]) -> tuple[str, DataFrame]:
         return name, write_parquet(describe(features), f"{folder}/{name}")
 
-    report = run_together(spark, *[partial(write, *section) for section in sections.items()])
-    return _headlines(dict(report))
+    report = dict(run_together(spark, *[partial(write, *section) for section in sections.items()]))
+    leaders = profiling.top_of_matrix(report["correlations"], LABEL)
+    report["top_correlations"] = write_parquet(leaders, f"{folder}/top_correlations")
+    return _headlines(report)
 
 
 def preview_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature rows of the five lowest user ids, without building everyone else's."""
-    users = materialize(preview(read_users(spark, data_dir)))
-    own = read_transactions(spark, data_dir).join(F.broadcast(users), "id_user", "left_semi")
-    return user_features(users, own)
+    users, transactions = read_split(spark, data_dir)
+    shown = F.col("id_user").isin([row[0] for row in preview(users.select("id_user")).collect()])
+    return user_features(users.where(shown), transactions.where(shown))
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,7 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users and percentage per class, and the imbalance ratio that training weighs fraud by."""
-    return profiling.class_distribution(read_users(spark, data_dir), LABEL)
+    return profiling.class_distribution(read_labels(spark, data_dir), LABEL)
 
 
 def feature_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:

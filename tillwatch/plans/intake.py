@@ -14,7 +14,7 @@ from tillwatch.operators.validation import input_findings
 from tillwatch.sources import csv_files, csv_lines, schemas, tables
 from tillwatch.sources.csv_lines import TRANSACTION_FORMAT, USER_FORMAT, LineFormat
 from tillwatch.sources.inference import type_evidence
-from tillwatch.workspace import job_folder, run_together
+from tillwatch.workspace import job_folder, materialize, run_together
 
 __all__ = [
     "load_csv_splits",
@@ -128,7 +128,10 @@ def load_lines(
     spark: SparkSession, data_dir: str, line_format: LineFormat, folder: str
 ) -> DataFrame:
     """Write one kind of line to its typed table and its quarantine, and return the typed table."""
-    parsed, path = _parsed_lines(spark, data_dir, line_format), f"{folder}/{line_format.source}"
+    # Lines are parsed once for both tables, and only the rejected ones keep their text.
+    text = F.when(F.col("outcome") == csv_lines.REJECTED, F.col("raw_line"))
+    parsed = materialize(_parsed_lines(spark, data_dir, line_format).withColumn("raw_line", text))
+    path = f"{folder}/{line_format.source}"
     accepted = csv_lines.accepted_rows(parsed, line_format)
     rejected = csv_lines.rejected_lines(parsed, line_format)
     typed, _ = run_together(

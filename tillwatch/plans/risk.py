@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.operators import network, risk
 from tillwatch.operators.bursts import find_bursts
 from tillwatch.operators.frames import union_all
+from tillwatch.operators.transaction_features import HISTORY_SOURCES
+from tillwatch.plans.users import read_split
 from tillwatch.sources.schemas import SPLITS
-from tillwatch.sources.tables import read_merged_export, read_transactions, read_users
+from tillwatch.sources.tables import read_labels, read_merged_export, read_transactions, read_users
 
 __all__ = [
     "fraud_rate_by_transaction_flag",
@@ -21,6 +23,8 @@ __all__ = [
     "hops_to_known_fraud",
 ]
 
+_CARD = "card_mask_hash"
+
 
 def fraud_rate_by_transaction_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each value of seven per-attempt signals, the share of attempts made by fraud users."""
@@ -34,30 +38,31 @@ def user_signal_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def email_domain_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Email domains by their users' fraud rate and the digits in their addresses."""
-    return risk.risk_by_email_domain(read_users(spark, data_dir))
+    return risk.risk_by_email_domain(read_users(spark, data_dir, needs=["email"]))
 
 
 def risk_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """When in the week payments, failures, micro payments and fraud users' attempts happen."""
-    users = read_users(spark, data_dir)
-    return risk.risk_by_time_of_week(read_transactions(spark, data_dir), users)
+    users, transactions = read_split(spark, data_dir, needs=["timestamp_tr", "status", "amount"])
+    return risk.risk_by_time_of_week(transactions, users)
 
 
 def country_route_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which combinations of registration, card and payment country carry fraud."""
-    users = read_users(spark, data_dir)
-    return risk.risk_by_country_route(read_transactions(spark, data_dir), users)
+    countries = ["reg_country", "card_country", "payment_country"]
+    users, transactions = read_split(spark, data_dir, needs=countries)
+    return risk.risk_by_country_route(transactions, users)
 
 
 def payment_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of attempts at most five minutes apart, with the signs of card testing in each."""
-    return find_bursts(read_transactions(spark, data_dir))
+    return find_bursts(read_transactions(spark, data_dir, needs=[_CARD, *HISTORY_SOURCES]))
 
 
 def shared_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards that several users paid with, and how many of those are known fraudsters."""
-    users = read_users(spark, data_dir)
-    return risk.cards_with_several_users(_all_transactions(spark, data_dir), users)
+    transactions = _all_transactions(spark, data_dir, "timestamp_tr", "status")
+    return risk.cards_with_several_users(transactions, read_labels(spark, data_dir))
 
 
 def approx_users_per_card(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,14 +72,17 @@ def approx_users_per_card(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_sharing_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users grouped into rings by chains of shared cards, with each ring's known fraudsters."""
-    return network.card_rings(_all_transactions(spark, data_dir), read_users(spark, data_dir))
+    return network.card_rings(_all_transactions(spark, data_dir), read_labels(spark, data_dir))
 
 
 def hops_to_known_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many shared cards separate each test user from the nearest known fraudster."""
-    reached = network.hops_to_fraud(_all_transactions(spark, data_dir), read_users(spark, data_dir))
-    return read_users(spark, data_dir, "test").select("id_user").join(reached, "id_user", "left")
+    reached = network.hops_to_fraud(
+        _all_transactions(spark, data_dir), read_labels(spark, data_dir)
+    )
+    users = read_users(spark, data_dir, "test", needs=["id_user"])
+    return users.select("id_user").join(reached, "id_user", "left")
 
 
-def _all_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return union_all(read_transactions(spark, data_dir, split) for split in SPLITS)
+def _all_transactions(spark: SparkSession, data_dir: str, *needs: str) -> DataFrame:
+    return union_all(read_transactions(spark, data_dir, split, [_CARD, *needs]) for split in SPLITS)

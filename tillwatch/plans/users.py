@@ -1,18 +1,29 @@
 """Jobs that describe each user's payment behaviour."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwatch.functions.identity import email_digits_count, email_domain
 from tillwatch.operators.frames import union_labelled
-from tillwatch.operators.user_features import first_activity, transaction_summary, user_features
+from tillwatch.operators.risk import ROLLED_UP_SIGNALS, roll_up_signals
+from tillwatch.operators.user_features import (
+    FEATURE_SOURCES,
+    FIRST_ACTIVITY_SOURCES,
+    SUMMARY_SOURCES,
+    first_activity,
+    transaction_summary,
+    user_features,
+)
 from tillwatch.plans.intake import load_lines
+from tillwatch.plans.transactions import features_of_both_splits
 from tillwatch.sources.csv_files import write_csv
 from tillwatch.sources.csv_lines import TRANSACTION_FORMAT, USER_FORMAT
 from tillwatch.sources.schemas import SPLITS
 from tillwatch.sources.tables import read_transactions, read_users
-from tillwatch.workspace import job_folder, run_together
+from tillwatch.workspace import job_folder, materialize, run_together
 
 __all__ = [
     "build_user_features",
@@ -21,6 +32,20 @@ __all__ = [
     "user_first_activity",
 ]
 
+# Signals from the email address and from single attempts that can widen the user features.
+EXTRA_FEATURES = (
+    "email_domain",
+    "email_digits_count",
+    "max_users_per_card",
+    "max_geo_mismatch_score",
+    "micro_share",
+    "prepaid_share",
+    "suspicious_holder_share",
+    "name_in_email_share",
+    "min_gap_seconds",
+    "median_gap_seconds",
+)
+
 
 def build_user_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -52,18 +77,44 @@ def csv_to_user_features(
 
 def user_transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each paying user's attempts, spend, outcomes and distinct cards, countries and errors."""
-    return transaction_summary(read_transactions(spark, data_dir))
+    return transaction_summary(read_transactions(spark, data_dir, needs=SUMMARY_SOURCES))
 
 
 def user_first_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon and how long each paying user paid, and the geography of the first attempt."""
-    return first_activity(read_users(spark, data_dir), read_transactions(spark, data_dir))
+    return first_activity(*read_split(spark, data_dir, needs=FIRST_ACTIVITY_SOURCES))
+
+
+def read_split(
+    spark: SparkSession, data_dir: str, split: str = "train", needs: Sequence[str] = FEATURE_SOURCES
+) -> tuple[DataFrame, DataFrame]:
+    """A split's users and transactions, by default with what their user features need."""
+    return read_users(spark, data_dir, split, needs), read_transactions(
+        spark, data_dir, split, needs
+    )
 
 
 def split_features(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
     """One split's user features, derived from the inputs and not stored."""
-    users = read_users(spark, data_dir, split)
-    return user_features(users, read_transactions(spark, data_dir, split))
+    return user_features(*read_split(spark, data_dir, split))
+
+
+def widened_features(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Each split's user features with the :data:`EXTRA_FEATURES`, which stay null if undefined."""
+    keys, email = ["split", "id_user"], F.col("email")
+    attempts = materialize(
+        features_of_both_splits(spark, data_dir).select(*keys, *ROLLED_UP_SIGNALS)
+    )
+    users = union_labelled(
+        "split", {name: split_features(spark, data_dir, name) for name in SPLITS}
+    )
+    widened = materialize(
+        users.drop(*EXTRA_FEATURES)
+        .withColumn("email_domain", email_domain(email))
+        .withColumn("email_digits_count", email_digits_count(email))
+        .join(roll_up_signals(attempts, attempts, keys).drop("trans_count"), keys, "left")
+    )
+    return {name: widened.where(F.col("split") == name).drop("split") for name in SPLITS}
 
 
 def store_user_features(spark: SparkSession, data_dir: str, folder: str) -> dict[str, DataFrame]:

@@ -8,13 +8,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import IntegralType, StructType, TimestampType
 
 from tillwatch.functions.basics import column
-from tillwatch.functions.parsing import MISSING_TOKENS, TIME_FORMAT, null_if_missing, parse_as
+from tillwatch.functions.parsing import (
+    MISSING_TOKENS,
+    TIME_FORMAT,
+    null_if_missing,
+    parse_as,
+    with_seconds,
+)
+from tillwatch.operators.running import running_totals, sum_before
+from tillwatch.operators.slicing import Slicing
 from tillwatch.sources import folders
 from tillwatch.sources.inference import infer_schema
-from tillwatch.sources.literals import small_table
 from tillwatch.workspace import scratch_table
 
 ROWS_PER_FILE = 1_000_000
@@ -63,6 +70,7 @@ def read_csv(
     missing_tokens: Sequence[str] = MISSING_TOKENS,
     strict: bool = True,
     row_number: str | None = None,
+    time_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, from another system.
 
@@ -71,6 +79,8 @@ def read_csv(
     or become null without ``strict``. If the header lacks the column ``row_number``, it is added
     and holds each row's place in the files. For files with broken records, see
     :mod:`tillwatch.sources.csv_lines`.
+
+    Times are ISO 8601, with or without seconds, or follow one of the patterns ``time_formats``.
     """
     text = _read_fields(spark, path)
     names = text.columns
@@ -89,7 +99,9 @@ def read_csv(
         if isinstance(data_type, IntegralType):
             # Dataframe tools write whole numbers as 1.0 once their column has a gap.
             value = F.regexp_replace(value, r"\.0+\z", "")
-        typed[name] = parse_as(value, data_type, strict)
+        elif isinstance(data_type, TimestampType):
+            value = with_seconds(value)
+        typed[name] = parse_as(value, data_type, strict, time_formats)
     return text.withColumns(typed)
 
 
@@ -102,8 +114,8 @@ def with_row_numbers(scan: DataFrame, name: str) -> DataFrame:
     """Number the rows of a file scan from 1: by file name, then by place in the file.
 
     A task numbers the rows of each piece of a file consecutively, so counting the pieces replaces
-    a global sort. The offsets are no larger than the file listing behind the scan. The scan is
-    stored first: how Spark cuts files into pieces depends on the executors it has at the moment.
+    a global sort. The scan is stored first: how Spark cuts files into pieces depends on the
+    executors it has at the moment.
     """
     piece = ["_file", "_start"]
     location = {
@@ -112,14 +124,13 @@ def with_row_numbers(scan: DataFrame, name: str) -> DataFrame:
         "_place": F.monotonically_increasing_id(),
     }
     located = scratch_table(scan.withColumns(location))
-    offsets, rows_before = [], 0
-    for file, start, first_place, rows in sorted(
-        located.groupBy(piece).agg(F.min("_place"), F.count("*")).collect()
-    ):
-        offsets.append((file, start, rows_before + 1 - first_place))
-        rows_before += rows
-    shifts = small_table(scan.sparkSession, offsets, "_file string, _start long, _shift long")
-    return located.join(F.broadcast(shifts), piece, "left").select(
+    pieces = scratch_table(
+        located.groupBy(piece).agg(F.min("_place").alias("_first"), F.count("*").alias("_rows"))
+    )
+    in_order = Slicing.measure(pieces, [], list(map(F.col, piece)))
+    shifts = running_totals(pieces, in_order, {"_before": sum_before(F.col("_rows"))})
+    shifts = shifts.select(*piece, F.expr("_before + 1 - _first").alias("_shift"))
+    return located.join(shifts, piece, "left").select(
         (F.col("_place") + F.col("_shift")).alias(name), *map(column, scan.columns)
     )
 

@@ -1,7 +1,7 @@
 """The declared shape of every input table, and the checks against it."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +40,13 @@ class TableSpec:
     def required(self) -> list[str]:
         return [name for name in self.schema.names if name not in self.optional]
 
+    def needing(self, columns: Iterable[str] | None) -> "TableSpec":
+        """The table for a job that uses only ``columns``, so that the others may be absent."""
+        if columns is None:
+            return self
+        unused = [name for name in self.required if name not in columns]
+        return replace(self, optional=(*self.optional, *unused))
+
 
 def struct_of(**types: DataType) -> StructType:
     """A schema of nullable columns, in the order given."""
@@ -107,7 +114,9 @@ USERS = {
     "test": TableSpec("test_users", USER_SCHEMA, optional=("is_fraud",)),
 }
 TRANSACTIONS = {split: TableSpec(f"{split}_transactions", TRANSACTION_SCHEMA) for split in SPLITS}
-MERGED_EXPORT = TableSpec("merged_export", MERGED_SCHEMA, ("gender", "traffic_type", "is_fraud"))
+MERGED_EXPORT = TableSpec(
+    "merged_export", MERGED_SCHEMA, ("transaction_type", "gender", "traffic_type", "is_fraud")
+)
 TRANSACTION_FEED = TableSpec("transaction_feed", FEED_SCHEMA)
 USER_LINES = TableSpec("user_lines", LINE_SCHEMA)
 TRANSACTION_LINES = TableSpec("transaction_lines", LINE_SCHEMA)

@@ -4,6 +4,8 @@ A table ``name`` is ``<name>.parquet`` or, failing that, ``<name>.csv``. Either
 a folder of files.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
@@ -15,6 +17,9 @@ from tillwatch.sources.csv_lines import read_lines
 
 EXPORT_TIME_COLUMNS = ("timestamp_tr", "timestamp_reg")
 
+# Session setting with more Spark datetime patterns for time text, separated by "|".
+TIME_FORMATS_SETTING = "spark.tillwatch.timeFormats"
+
 
 def read_table(
     spark: SparkSession, data_dir: str, spec: schemas.TableSpec, add_optional: bool = True
@@ -33,28 +38,52 @@ def read_table(
         df = read_lines(spark, csv)
     else:
         row_number = "tx_id" if spec.schema.names[0] == "tx_id" else None
-        df = read_csv(spark, csv, spec.schema, row_number=row_number)
+        formats = time_formats(spark)
+        df = read_csv(spark, csv, spec.schema, row_number=row_number, time_formats=formats)
     return schemas.conform(df, spec, add_optional)
 
 
-def read_users(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
-    """A split's users. Test users are unlabelled, even if their table carries a label."""
-    users = read_table(spark, data_dir, schemas.USERS[split])
+def read_users(
+    spark: SparkSession, data_dir: str, split: str = "train", needs: Sequence[str] | None = None
+) -> DataFrame:
+    """A split's users. Test users are unlabelled, even if their table carries a label.
+
+    If the job ``needs`` only some columns besides the id and the label, absent others read as null.
+    """
+    spec = schemas.USERS[split].needing(needs and ["id_user", "is_fraud", *needs])
+    users = read_table(spark, data_dir, spec)
     return users if split == "train" else users.withColumn("is_fraud", F.lit(None).cast("int"))
 
 
-def read_transactions(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
-    """A split's payment attempts."""
-    return read_table(spark, data_dir, schemas.TRANSACTIONS[split])
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Just ``id_user`` and ``is_fraud`` of the training users."""
+    return read_users(spark, data_dir, needs=["is_fraud"]).select("id_user", "is_fraud")
+
+
+def read_transactions(
+    spark: SparkSession, data_dir: str, split: str = "train", needs: Sequence[str] | None = None
+) -> DataFrame:
+    """A split's payment attempts.
+
+    If the job ``needs`` only some columns besides the two ids, absent others read as null.
+    """
+    spec = schemas.TRANSACTIONS[split].needing(needs and ["tx_id", "id_user", *needs])
+    return read_table(spark, data_dir, spec)
 
 
 def read_merged_export(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The merged export with its times parsed. Unreadable ones are null, or errors if strict."""
+    formats = time_formats(spark)
     return read_table(spark, data_dir, schemas.MERGED_EXPORT).withColumns(
-        {name: parse_as(F.col(name), TimestampType(), strict) for name in EXPORT_TIME_COLUMNS}
+        {n: parse_as(F.col(n), TimestampType(), strict, formats) for n in EXPORT_TIME_COLUMNS}
     )
 
 
+def time_formats(spark: SparkSession) -> list[str]:
+    """The patterns that this session accepts in time text besides ISO 8601."""
+    return [pattern for pattern in spark.conf.get(TIME_FORMATS_SETTING, "").split("|") if pattern]
+
+
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return the stored rows."""
     folders.require_replaceable(df.sparkSession, path)

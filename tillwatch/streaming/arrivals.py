@@ -62,9 +62,7 @@ def stream_transaction_flags(
         runner.append_batch(rows, f"{folder}/table", batch)
 
     feed = runner.stream_table(spark, data_dir, schemas.TRANSACTION_FEED, pace)
-    runner.run_stream(
-        runner.first_sightings(feed, ["change_id"]), write_batch, f"{folder}/checkpoint", pace
-    )
+    runner.run_stream(feed.dropDuplicates(["change_id"]), write_batch, f"{folder}/checkpoint", pace)
     return runner.read_appended(spark, f"{folder}/table")
 
 

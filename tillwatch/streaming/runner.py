@@ -51,8 +51,8 @@ def stream_table(
     return schemas.conform(reader.option("maxFileAge", "36500d").parquet(pattern), spec)
 
 
-def first_sightings(stream: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Each row of a stream once, however late its copies come. Only ``keys`` are remembered.
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each row of a stream once, however late its copies come.
 
     Streaming de-duplication has no map-side step, so all copies of a hot row would be sent to one
     task. Dropping the repeats within each Arrow batch first prevents that.
@@ -63,7 +63,7 @@ def first_sightings(stream: DataFrame, keys: list[str] | None = None) -> DataFra
             groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
             yield from groups.aggregate([]).to_batches()
 
-    return stream.mapInArrow(distinct, stream.schema).dropDuplicates(keys)
+    return stream.mapInArrow(distinct, stream.schema).dropDuplicates()
 
 
 def run_stream(
