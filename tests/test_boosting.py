@@ -6,22 +6,31 @@ import random
 from dataclasses import replace
 from itertools import groupby
 from operator import itemgetter
-from statistics import mean
+from statistics import mean, median
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, by_key, margin_of, pairwise_auc, path_of, records
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    defined_result,
+    margin_of,
+    pairwise_auc,
+    path_of,
+    records,
+)
 from tillwatch import workspace
-from tillwatch.models import blocks, boosting
-from tillwatch.models.binning import MAX_CATEGORIES, learn_bins
+from tillwatch.models import boosting, passes
+from tillwatch.models.binning import learn_thresholds
 from tillwatch.models.boosting import BoostingSettings, fit_boosters
-from tillwatch.models.inputs import category_lists, encode_categories
+from tillwatch.models.inputs import USER_INPUTS, category_lists, encode_categories, inputs_of
 from tillwatch.models.scoring import mean_scores
 from tillwatch.models.store import load_model, save_model
 from tillwatch.models.trees import Node, Tree
 from tillwatch.operators.user_features import NUMERIC_USER_FEATURES
-from tillwatch.plans import training
+from tillwatch.plans import evaluation, training
+from tillwatch.plans.users import EXTRA_FEATURES
 from tillwatch.sources.literals import small_table
 
 QUICK = BoostingSettings(max_rounds=8, patience=3, max_depth=3, min_leaf_rows=5)
@@ -116,7 +125,7 @@ def test_the_model_depends_on_neither_partitioning_nor_the_other_folds(spark, mo
     df, inputs = small_table(spark, noisy_rows(600), SCHEMA), ["x", "y", "kind"]
     together = fit_boosters(df, inputs, "label", [1, 2, 3], QUICK)
     monkeypatch.setattr(boosting, "_MAX_ROWS_PER_TASK", 130)
-    monkeypatch.setattr(blocks, "FAN_IN", 2)
+    monkeypatch.setattr(passes, "_PARTS_PER_MERGE", 2)
     alone = fit_boosters(df.orderBy("y"), inputs, "label", [1], QUICK)
     assert alone.folds[0] == together.folds[0]
 
@@ -124,27 +133,27 @@ def test_the_model_depends_on_neither_partitioning_nor_the_other_folds(spark, mo
 def test_losing_all_cached_rows_between_passes_changes_nothing(spark, monkeypatch):
     df, inputs = small_table(spark, noisy_rows(600), SCHEMA), ["x", "y", "kind"]
     undisturbed = fit_boosters(df, inputs, "label", [1], QUICK)
-    histogram = blocks.TrainingBlocks.histogram
+    find_splits = passes.TrainingRows.find_splits
 
     def after_losing_the_cache(*arguments):
         spark.catalog.clearCache()
-        return histogram(*arguments)
+        return find_splits(*arguments)
 
-    monkeypatch.setattr(blocks.TrainingBlocks, "histogram", after_losing_the_cache)
+    monkeypatch.setattr(passes.TrainingRows, "find_splits", after_losing_the_cache)
     monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 2)
     assert fit_boosters(df, inputs, "label", [1], QUICK) == undisturbed
 
 
-def test_a_fit_keeps_only_the_latest_copy_of_its_blocks(spark, tmp_path, monkeypatch):
-    histogram, copies = blocks.TrainingBlocks.histogram, []
+def test_a_fit_keeps_only_the_latest_copy_of_its_rows(spark, tmp_path, monkeypatch):
+    find_splits, copies = passes.TrainingRows.find_splits, []
 
     def after_listing_the_copies(*arguments):
         copies.append(tuple(tmp_path.glob("*/temporary-*")))
-        return histogram(*arguments)
+        return find_splits(*arguments)
 
     workspace.shared_folder(spark)
     monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
-    monkeypatch.setattr(blocks.TrainingBlocks, "histogram", after_listing_the_copies)
+    monkeypatch.setattr(passes.TrainingRows, "find_splits", after_listing_the_copies)
     monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 2)
     fit_boosters(small_table(spark, noisy_rows(100), SCHEMA), ["x"], "label", [1], QUICK)
     assert {len(present) for present in copies} == {1}
@@ -161,12 +170,101 @@ def test_a_single_class_and_empty_inputs_still_give_a_model(spark):
         fit_boosters(df.limit(0), ["x"], "label", [2], QUICK)
 
 
-def test_bins_are_bounded_for_any_number_of_values(spark):
-    df = spark.range(5000).select(F.exp(F.col("id") / 300).alias("x"), F.hex("id").alias("kind"))
-    numbers, categories = learn_bins(df, ["x", "kind"], 64)
-    assert 60 <= numbers.size <= 64
-    assert numbers.thresholds == sorted(set(numbers.thresholds))
-    assert len(categories.categories) == MAX_CATEGORIES
+def test_bins_hold_equally_many_rows_however_close_the_values_lie(spark, tiny_slices):
+    df = spark.range(510).select((1e9 + F.col("id")).alias("x"), (F.col("id") % 3).alias("few"))
+    thresholds = learn_thresholds(df, ["x", "few"], 255, 510)
+    assert thresholds["x"][:-1] == [1e9 + 1.5 + 2 * place for place in range(254)]
+    assert thresholds["few"][:-1] == [0.5, 1.5]
+
+
+def test_close_values_are_told_apart(spark):
+    rows = [(200_000 + n % 10, 0, None, int(n % 10 >= 5), n % 3 + 1) for n in range(600)]
+    (fit,) = fit_boosters(small_table(spark, rows, SCHEMA), ["x"], "label", [3], QUICK).folds
+    assert fit.valid_aucs[0] == 1.0
+    assert fit.trees[0].nodes[0].threshold == 200_004.5
+
+
+def test_the_rarest_of_a_thousand_categories_is_learned_and_saved(spark, tmp_path):
+    rows = [(0, 0, f"kind {n % 999}", 0, n // 999 % 5 + 1) for n in range(999 * 80)]
+    rows += [(0, 0, "rarest", 1, n % 5 + 1) for n in range(70)]
+    df = small_table(spark, rows, SCHEMA)
+    save_model(spark, fit_boosters(df, ["kind"], "label", [5], QUICK).model, str(tmp_path))
+    model = load_model(spark, str(tmp_path))
+    flagged = mean_scores(df, model.boosters, ["kind"]).where("prob > 0.5").select("kind")
+    assert flagged.distinct().collect() == [("rarest",)]
+    assert model.categories.count() == 1_000
+
+
+def test_overlapping_trees_rank_about_as_well_as_one_at_a_time(spark):
+    df, inputs = small_table(spark, noisy_rows(3000), SCHEMA), ["x", "y", "kind"]
+
+    def best_auc(trees_in_flight):
+        settings = replace(QUICK, max_rounds=10, patience=10, trees_in_flight=trees_in_flight)
+        folds = fit_boosters(df, inputs, "label", [1, 2, 3], settings).folds
+        return mean(max(fold.valid_aucs) for fold in folds)
+
+    assert best_auc(6) >= best_auc(1) - 0.005
+
+
+def test_the_report_agrees_with_the_stored_out_of_fold_scores(spark, awkward_dir, tmp_path):
+    report = training.cross_validation_report(spark, awkward_dir, str(tmp_path), QUICK)
+    stored = spark.read.parquet(str(tmp_path / "out_of_fold"))
+    assert_same_rows(stored.drop("prob"), training.stratified_folds(spark, awkward_dir))
+    for fold, figures in by_key(report, "fold").items():
+        own = [(u["is_fraud"], u["prob"]) for u in records(stored) if fold in (0, u["fold"])]
+        flagged = [label for label, prob in own if prob >= figures["threshold"]]
+        assert (figures["n"], figures["tp"], figures["fp"]) == (
+            len(own), sum(flagged), flagged.count(0)
+        )
+        assert figures["valid_auc"] == pytest.approx(pairwise_auc(own))
+
+
+def test_both_curves_follow_from_the_saved_trees(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 2)
+    curves = training.training_curves(spark, awkward_dir, str(tmp_path), QUICK)
+    curves = by_key(curves, "fold", "boost_round")
+    users = records(training.model_inputs(spark, awkward_dir))
+    folds = by_key(training.stratified_folds(spark, awkward_dir), "id_user")
+    for fold, trees in load_model(spark, str(tmp_path / "grown_model")).boosters:
+        rounds = [curves.pop((fold, tree.boost_round)) for tree in trees]
+        best = max(rounds, key=itemgetter("valid_auc"))["boost_round"]
+        assert len(rounds) == min(best + QUICK.patience, QUICK.max_rounds)
+        for count, row in enumerate(rounds, 1):
+            assert row["kept"] == (count <= best)
+            for side in ("train", "valid"):
+                own = [
+                    u for u in users if (folds[u["id_user"]]["fold"] == fold) == (side == "valid")
+                ]
+                scores = [(user["is_fraud"], margin_of(trees[:count], user)) for user in own]
+                assert row[f"n_{side}"] == len(own)
+                assert row[f"{side}_auc"] == pytest.approx(pairwise_auc(scores))
+    assert not curves
+
+
+def test_extra_inputs_are_rolled_up_trained_on_and_saved(spark, awkward_dir, tmp_path):
+    result = training.train_with_extra_inputs(spark, awkward_dir, str(tmp_path), QUICK)
+    attempts = records(defined_result(awkward_dir, "merge_and_build_transaction_features"))
+    users = by_key(result, "split", "id_user")
+    assert len(users) == 93 + 50
+    for key, user in users.items():
+        own = [row for row in attempts if (row["split"], row["id_user"]) == key]
+        gaps = [gap for row in own if (gap := row["seconds_since_last_trans"]) != -1]
+        shared = [row["users_per_card"] for row in own if row["users_per_card"] is not None]
+        micro = mean(row["is_micro_payment"] for row in own) if own else None
+        assert user["median_gap_seconds"] == pytest.approx(median(gaps) if gaps else None)
+        assert user["max_users_per_card"] == max(shared, default=None)
+        assert user["micro_share"] == pytest.approx(micro)
+
+    model_dir = str(tmp_path / "model")
+    assert set(load_model(spark, model_dir).inputs) == {*USER_INPUTS, *EXTRA_FEATURES}
+    again = evaluation.label_users_with_saved_model(spark, awkward_dir, model_dir=model_dir)
+    first = result.where("split = 'test'")
+    assert_same_rows(again.select("id_user", "prob"), first.select("id_user", "prob"))
+
+
+def test_inputs_are_whatever_columns_a_feature_table_has(spark):
+    schema = "id_user long, email string, is_fraud int, day date, age int, vip boolean, tier string"
+    assert inputs_of(small_table(spark, [], schema)) == ["age", "vip", "tier"]
 
 
 def test_long_category_lists_are_joined_instead_of_broadcast(spark, awkward_dir, tiny_slices):
@@ -256,15 +354,23 @@ def test_a_reloaded_model_scores_exactly_as_the_original(spark, awkward_dir, tmp
 
     path = str(tmp_path / "model")
     changed = replace(load_model(spark, path), threshold=0.25)
-    assert "\U0001f600" in changed.categories["gender"]
     save_model(spark, changed, path)
     assert load_model(spark, path) == changed
+    assert ("gender", "\U0001f600") in by_key(
+        load_model(spark, path).categories, "feature", "value"
+    )
     with pytest.raises(FileNotFoundError, match="no completely saved model"):
         load_model(spark, str(tmp_path))
 
 
-def test_the_transaction_model_keeps_each_user_on_one_side(spark, awkward_dir, tiny_slices):
-    rows = by_key(training.fit_transaction_model(spark, awkward_dir, settings=QUICK), "tx_id")
+def test_the_transaction_model_keeps_each_user_on_one_side(
+    spark, awkward_dir, tiny_slices, tmp_path
+):
+    rows = by_key(training.fit_transaction_model(spark, awkward_dir, str(tmp_path), QUICK), "tx_id")
+    saved = load_model(spark, str(tmp_path / "transaction_model")).last
+    for attempt in records(defined_result(awkward_dir, "build_transaction_features")):
+        expected = sigmoid(margin_of(saved.trees, attempt))
+        assert rows[attempt["tx_id"]]["prob"] == pytest.approx(expected)
     export = records(spark.read.parquet(f"{awkward_dir}/merged_export.parquet"))
     labels = {}
     for row in export:

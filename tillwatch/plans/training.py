@@ -1,28 +1,37 @@
 """Jobs that prepare training data and fit boosted-tree models."""
 
 import logging
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.basics import apply_threshold
 from tillwatch.models.boosting import DEFAULT_SETTINGS, BoostingSettings, Fit, fit_boosters
-from tillwatch.models.cross_validation import ALL_FOLDS, cross_validate
-from tillwatch.models.inputs import LABEL, USER_INPUTS, category_lists, encode_categories
+from tillwatch.models.cross_validation import ALL_FOLDS, cross_validate, deal_users
+from tillwatch.models.curves import FITTING, round_aucs
+from tillwatch.models.inputs import LABEL, USER_INPUTS, category_lists, encode_categories, inputs_of
 from tillwatch.models.scoring import label_users, mean_scores
 from tillwatch.models.store import load_model, save_model
 from tillwatch.models.transaction_model import with_roles
+from tillwatch.models.trees import Booster
 from tillwatch.operators import sampling
 from tillwatch.operators.frames import union_labelled
 from tillwatch.operators.transaction_features import (
     NUMERIC_TRANSACTION_FEATURES,
     transaction_features,
 )
-from tillwatch.plans.users import split_features, store_user_features
+from tillwatch.plans.users import (
+    EXTRA_FEATURES,
+    split_features,
+    store_user_features,
+    widened_features,
+)
 from tillwatch.sources.csv_files import write_csv
 from tillwatch.sources.literals import small_table
-from tillwatch.sources.tables import read_merged_export, read_users, write_parquet
+from tillwatch.sources.tables import read_labels, read_merged_export, write_parquet
 from tillwatch.workspace import job_folder, materialize, run_together
 
 __all__ = [
@@ -32,7 +41,10 @@ __all__ = [
     "fit_boosted_trees",
     "save_and_reload_model",
     "train_and_label_users",
+    "csv_folder_to_predictions",
+    "train_with_extra_inputs",
     "cross_validation_report",
+    "training_curves",
     "fit_transaction_model",
 ]
 
@@ -47,6 +59,9 @@ _NODE_SCHEMA = (
     "boost_round int, node int, feature string, threshold double, categories array<string>,"
     " left_child int, right_child int, cover long, leaf_value double, valid_auc double"
 )
+_CURVE_SCHEMA = (
+    "fold int, boost_round int, n_train long, n_valid long, valid_auc double, best_round int"
+)
 
 
 def encode_model_inputs(
@@ -62,13 +77,12 @@ def encode_model_inputs(
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training user's weight in the boosted trees and in the rule tree."""
-    return sampling.with_class_weights(read_users(spark, data_dir).select("id_user", LABEL), LABEL)
+    return sampling.with_class_weights(read_labels(spark, data_dir), LABEL)
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training users dealt into five shuffled folds that each keep the class ratio."""
-    users = read_users(spark, data_dir).select("id_user", LABEL)
-    return sampling.with_folds(users, "id_user", LABEL)
+    return sampling.with_folds(read_labels(spark, data_dir), "id_user", LABEL)
 
 
 def fit_boosted_trees(
@@ -78,7 +92,7 @@ def fit_boosted_trees(
     settings: BoostingSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Fit and save one model, stopped early on the last fold; return its nodes and its curve."""
-    fit = fit_user_model(materialize(model_inputs(spark, data_dir)), settings)
+    fit = fit_user_model(model_inputs(spark, data_dir), settings)
     save_model(spark, fit.model, f"{job_folder(spark, 'training', output_dir)}/model")
     (grown,) = fit.folds
     nodes = [
@@ -134,6 +148,33 @@ def train_and_label_users(
     return train_and_label(store_user_features(spark, data_dir, folder), folder, settings)
 
 
+def csv_folder_to_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: BoostingSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Go from a folder with the four raw CSV exports, through training, to written test labels.
+
+    The result also shows the features that depend on how times and row order were read.
+    """
+    folder = job_folder(spark, "training", output_dir)
+    shown = ["trans_count", "mins_to_first_trans", "card_type", "transaction_type"]
+    features = store_user_features(spark, data_dir, folder)
+    return train_and_label(features, folder, settings, shown=shown)
+
+
+def train_with_extra_inputs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: BoostingSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Train and label on email and per-attempt signals too, and on any extra user columns."""
+    features, folder = widened_features(spark, data_dir), job_folder(spark, "training", output_dir)
+    return train_and_label(features, folder, settings, inputs_of(features["train"]), EXTRA_FEATURES)
+
+
 def cross_validation_report(
     spark: SparkSession,
     data_dir: str,
@@ -147,6 +188,39 @@ def cross_validation_report(
     return validation.report()
 
 
+def training_curves(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: BoostingSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Each fold model's ROC-AUC on its own and on its held-out users, after every round.
+
+    Where the two part, the model overfits. ``grown_model`` gets the trees of all these rounds.
+    """
+    users = deal_users(model_inputs(spark, data_dir))
+    fit = fit_boosters(users, USER_INPUTS, LABEL, range(1, sampling.FOLDS + 1), settings)
+    grown = [Booster(fold.fold, fold.trees) for fold in fit.folds]
+    path = f"{job_folder(spark, 'training', output_dir)}/grown_model"
+    save_model(spark, replace(fit.model, boosters=grown), path)
+    sizes = Counter(dict(users.groupBy("fold").count().collect()))
+    rounds = [
+        (own.fold, number, sizes.total() - sizes[own.fold], sizes[own.fold], auc, own.best_round)
+        for own in fit.folds
+        for number, auc in enumerate(own.valid_aucs, 1)
+    ]
+    return (
+        small_table(spark, rounds, _CURVE_SCHEMA)
+        .join(round_aucs(users, grown, LABEL, FITTING), ["fold", "boost_round"])
+        .select(
+            *["fold", "boost_round", "n_train", "n_valid"],
+            F.col("auc").alias("train_auc"),
+            "valid_auc",
+            (F.col("boost_round") <= F.col("best_round")).alias("kept"),
+        )
+    )
+
+
 def fit_transaction_model(
     spark: SparkSession,
     data_dir: str,
@@ -171,17 +245,23 @@ def model_inputs(spark: SparkSession, data_dir: str, split: str = "train") -> Da
 
 
 def fit_user_model(train: DataFrame, settings: BoostingSettings) -> Fit:
-    """Fit one model on stored user features, holding out the last stratified fold."""
-    dealt = materialize(sampling.with_folds(train, "id_user", LABEL))
-    return fit_boosters(dealt, USER_INPUTS, LABEL, [sampling.FOLDS], settings)
+    """Fit one model on user features, holding out the last stratified fold."""
+    return fit_boosters(deal_users(train), USER_INPUTS, LABEL, [sampling.FOLDS], settings)
 
 
 def train_and_label(
-    features: Mapping[str, DataFrame], folder: str, settings: BoostingSettings
+    features: Mapping[str, DataFrame],
+    folder: str,
+    settings: BoostingSettings,
+    inputs: Sequence[str] = USER_INPUTS,
+    shown: Sequence[str] = (),
 ) -> DataFrame:
-    """From stored feature tables, write ``model``, ``training_report`` and ``predictions``."""
+    """From stored feature tables, write ``model``, ``training_report`` and ``predictions``.
+
+    Returns every user's score and verdict, with the features that are to be ``shown``.
+    """
     spark = features["train"].sparkSession
-    validation = cross_validate(features["train"], settings=settings)
+    validation = cross_validate(features["train"], inputs, settings=settings)
     model = validation.model
     labelled = materialize(label_users(features["test"], model))
     report, *_ = run_together(
@@ -193,9 +273,13 @@ def train_and_label(
     overall = report.where(F.col("fold") == ALL_FOLDS).first().asDict()
     logger.info(_OUTCOME, overall)
     scores = union_labelled("split", {"train": validation.out_of_fold, "test": labelled})
+    if shown:
+        own = {split: rows.select("id_user", *shown) for split, rows in features.items()}
+        scores = scores.join(union_labelled("split", own), ["split", "id_user"])
     return scores.select(
         "split",
         "id_user",
+        *shown,
         "fold",
         "prob",
         F.lit(model.threshold).alias("threshold"),
