@@ -1,15 +1,28 @@
 """Stored tables equal a full computation, however the feed is split, repeated or interrupted."""
 
 import shutil
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests import awkward_data
 from tests.support import assert_same_rows, defined_result
+from tillwatch.cli import JOBS
 from tillwatch.plans import refresh
 from tillwatch.sources.keyed_table import KeyedTable
 
+INPUTS = ("train_users", "train_transactions", "transaction_feed")
+
+
+class UpdateIsDone(Exception):
+    """Ends a job where it turns from updating its tables to returning their whole content."""
+
+
+def rows_in(files):
+    return sum(pq.read_metadata(str(file).removeprefix("file://")).num_rows for file in files)
+
 
 def with_feed(awkward_dir, folder, feed):
     shutil.copytree(awkward_dir, folder, ignore=shutil.ignore_patterns("transaction_feed.*"))
@@ -32,28 +45,66 @@ def test_older_and_repeated_changes_never_overwrite_newer_ones(
     assert_same_rows(result, defined_result(awkward_dir, name))
 
 
-def test_user_features_recover_from_a_stop_between_their_two_writes(
-    spark, awkward_dir, tmp_path, monkeypatch
+@pytest.mark.parametrize("name", ["refresh_user_features", "refresh_transaction_features"])
+def test_a_run_that_stops_before_its_ledger_leaves_no_trace(
+    spark, awkward_dir, tmp_path, monkeypatch, feed, name
 ):
-    upsert = KeyedTable.upsert
+    job, output_dir, upsert = getattr(refresh, name), str(tmp_path / "out"), KeyedTable.upsert
 
-    def fail_on_transaction_changes(table, rows):
+    def fail_on_the_ledger(table, *arguments, **options):
         if table.keys == ["tx_id"] and table.exists():
             raise RuntimeError("stopped by the test")
-        upsert(table, rows)
+        upsert(table, *arguments, **options)
 
+    withdrawn = [
+        change | {"id_user": 1, "card_mask_hash": "withdrawn"} for change in feed.to_pylist()
+    ]
+    other_dir = with_feed(awkward_dir, tmp_path / "data", feed.from_pylist(withdrawn, feed.schema))
     with monkeypatch.context() as patch:
-        patch.setattr(KeyedTable, "upsert", fail_on_transaction_changes)
+        patch.setattr(KeyedTable, "upsert", fail_on_the_ledger)
         with pytest.raises(RuntimeError, match="stopped by the test"):
-            refresh.refresh_user_features(spark, awkward_dir, str(tmp_path))
-    result = refresh.refresh_user_features(spark, awkward_dir, str(tmp_path))
-    assert_same_rows(result, defined_result(awkward_dir, "refresh_user_features"))
-
-
-def test_only_the_rows_that_a_change_reaches_are_written(spark, awkward_dir, tmp_path, feed):
-    change = feed.to_pylist()[0] | {"tx_id": 5000, "id_user": 5000, "card_mask_hash": "new card"}
-    data_dir = with_feed(awkward_dir, tmp_path / "data", feed.from_pylist([change], feed.schema))
-    result = refresh.refresh_transaction_features(spark, data_dir, str(tmp_path / "out"))
-    assert_same_rows(result, defined_result(data_dir, "refresh_transaction_features"))
-    (written,) = tmp_path.glob("out/*/*-changes")
-    assert spark.read.parquet(str(written)).count() == 1
+            job(spark, other_dir, output_dir)
+    assert_same_rows(job(spark, awkward_dir, output_dir), defined_result(awkward_dir, name))
+
+
+@pytest.mark.parametrize(
+    ("name", "source"),
+    [
+        ("refresh_transaction_features", "transaction_feed"),
+        ("refresh_user_features", "transaction_feed"),
+        ("stream_user_history", "train_transactions"),
+        ("stream_users_per_card", "train_transactions"),
+    ],
+)
+def test_one_more_row_opens_a_small_share_of_the_stored_rows(
+    spark, tiny_sample_dir, tmp_path, monkeypatch, name, source
+):
+    data_dir, output_dir = tmp_path / "data", tmp_path / "out"
+    tables = {n: pq.read_table(f"{tiny_sample_dir}/{n}.parquet") for n in INPUTS}
+    awkward_data.write_tables(
+        data_dir, tables | {"transaction_feed": tables["transaction_feed"][:0]}
+    )
+    JOBS[name](spark, str(data_dir), str(output_dir))
+
+    arrival = tables[source][:1].to_pylist()[0] | {
+        "tx_id": -1, "id_user": 5, "card_mask_hash": "new"
+    }
+    awkward_data.add_file(data_dir, source, pa.Table.from_pylist([arrival], tables[source].schema))
+    scan, opened = KeyedTable._scan, []
+
+    def scan_and_note_the_files(*arguments):
+        rows = scan(*arguments)
+        opened.extend(rows.inputFiles())
+        return rows
+
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "_scan", scan_and_note_the_files)
+        patch.setattr(KeyedTable, "read", Mock(side_effect=UpdateIsDone))
+        with pytest.raises(UpdateIsDone):
+            JOBS[name](spark, str(data_dir), str(output_dir))
+    assert 0 < rows_in(opened) < rows_in(output_dir.glob("**/_bucket=*/*.parquet")) / 10
+    assert rows_in(output_dir.glob("**/0000000001/_bucket=*/*.parquet")) <= 2
+    assert rows_in(output_dir.glob("**/0000000002/_bucket=*/*.parquet")) <= 4
+    assert_same_rows(
+        JOBS[name](spark, str(data_dir), str(output_dir)), defined_result(data_dir, name)
+    )

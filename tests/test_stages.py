@@ -1,6 +1,7 @@
 """The staged workflow, the command line and the shared folder."""
 
 import shutil
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -30,6 +31,10 @@ def test_the_workflow_resumes_skips_and_notices_stale_stages(spark, awkward_dir,
 
     workflow = Workflow(spark, awkward_dir, str(tmp_path), QUICK)
     assert workflow.run() == []
+    other_data = replace(workflow, data_dir=str(tmp_path / "other"))
+    assert not any(map(other_data.finished_in, stages.STAGES))
+    other_settings = replace(workflow, settings=replace(QUICK, max_rounds=4))
+    assert [other_settings.finished_in(name) for name in stages.STAGES] == [1, 1, None, None, 2]
     assert workflow.run(["user_features"], force=True) == ["user_features"]
     assert [workflow.finished_in(name) for name in stages.STAGES] == [3, 1, None, None, None]
 

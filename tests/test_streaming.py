@@ -4,6 +4,7 @@ import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -105,3 +106,14 @@ def test_a_stream_checks_the_columns_of_its_source(spark, awkward_dir, tmp_path)
     awkward_data.add_file(data_dir, "train_transactions", rows.drop("status"))
     with pytest.raises(SchemaError, match="status"):
         JOBS["stream_hourly_failures"](spark, str(data_dir))
+
+
+def test_the_intake_stream_stores_what_the_batch_load_gives(spark, awkward_dir, tmp_path):
+    JOBS["stream_csv_intake"](spark, awkward_dir, str(tmp_path))
+    typed, rejected = (
+        runner.read_appended(spark, str(tmp_path / "csv_intake" / name))
+        for name in ("transactions", "quarantine")
+    )
+    quarantined = defined_result(awkward_dir, "quarantine_csv_lines")
+    assert_same_rows(typed, defined_result(awkward_dir, "read_transaction_csv"))
+    assert_same_rows(rejected, quarantined.filter(pc.field("source") == "transactions"))

@@ -1,34 +1,15 @@
 """What a feed of new and corrected transactions changes in the tables derived from them.
 
-Each function returns only the rows to replace or add. A change that a table already holds yields
-no rows, so applying a feed twice is harmless.
+A change that the stored transactions already hold is not pending, so applying a feed twice is
+harmless.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.operators import transaction_features as features
-from tillwatch.operators.frames import union_all
-from tillwatch.operators.joins import lookup
-from tillwatch.operators.slicing import Slicing
-from tillwatch.operators.user_features import user_features
-from tillwatch.sources.keyed_table import replace_rows
 from tillwatch.sources.schemas import TRANSACTION_SCHEMA
-from tillwatch.workspace import scratch_table
 
-# The per-transaction features that depend on other rows, and so move when those rows change.
-MOVING_FEATURES = ("users_per_card", *features.HISTORY_FEATURES)
-
-_MOVING_FEATURE_SOURCES = (
-    "tx_id",
-    "id_user",
-    "timestamp_tr",
-    "amount",
-    "status",
-    "error_group",
-    "card_mask_hash",
-    "change_id",
-)
+CARD = "card_mask_hash"
 
 
 def tracked(transactions: DataFrame) -> DataFrame:
@@ -37,73 +18,35 @@ def tracked(transactions: DataFrame) -> DataFrame:
     return transactions.select(*TRANSACTION_SCHEMA.names, no_change)
 
 
-def winning_changes(stored: DataFrame, feed: DataFrame) -> DataFrame:
-    """Each transaction's newest change, unless the stored row already has one at least as new."""
+def pending_changes(stored: DataFrame, feed: DataFrame) -> DataFrame:
+    """Each transaction's newest change, unless the stored row already has one at least as new.
+
+    ``previous`` holds the stored row's user and card, and is null for a new transaction.
+    """
     newest_first = Window.partitionBy("tx_id").orderBy(F.desc("change_id"))
     newest = feed.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
-    applied = stored.where(F.col("change_id").isNotNull()).select(
-        "tx_id", F.col("change_id").alias("_applied")
+    known = stored.select(
+        "tx_id", F.col("change_id").alias("_applied"), F.struct("id_user", CARD).alias("previous")
     )
     return (
-        newest.join(applied, "tx_id", "left")
+        newest.join(known, "tx_id", "left")
         .where(F.col("_applied").isNull() | (F.col("change_id") > F.col("_applied")))
-        .select([name for name in stored.columns if name in feed.columns])
+        .select(*TRANSACTION_SCHEMA.names, "change_id", "previous")
     )
 
 
-def changed_user_features(users: DataFrame, stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """New feature rows for the users who gain, lose or keep a changed transaction."""
-    touched = _keys(_before_and_after(stored, changes), "id_user")
-    merged = replace_rows(stored, changes, ["tx_id"])
-    by_user = Slicing.measure(stored.unionByName(changes), ["id_user"], [F.col("tx_id")])
-    return user_features(
-        users.join(touched, "id_user", "left_semi"), lookup(merged, touched, by_user, "left_semi")
-    )
-
-
-def moving_features(transactions: DataFrame) -> DataFrame:
-    """The :data:`MOVING_FEATURES` of tracked transactions, with the columns they derive from."""
-    return features.with_cards_and_history(transactions.select(*_MOVING_FEATURE_SOURCES))
-
-
-def changed_transaction_features(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """New rows for a stored :func:`moving_features` table.
-
-    Histories are recomputed for the users, and counts for the cards, that a changed transaction
-    had before or has now. A row reached through only one of the two keeps its other features.
-    """
-    touched = _before_and_after(stored, changes)
-    merged = replace_rows(stored, changes.withColumn("_changed", F.lit(True)), ["tx_id"])
-    both = union_all([stored, changes])
-    by_user, by_card = features.slice_histories(both), features.slice_cards(both)
-
-    card_rows = lookup(merged, _keys(touched, "card_mask_hash"), by_card, "left_semi")
-    recounts = features.users_per_card(card_rows).withColumnRenamed("users_per_card", "_recount")
-    recounted = lookup(merged, scratch_table(recounts), by_card)
-
-    touched_users = _keys(touched, "id_user").withColumn("_user_touched", F.lit(True))
-    new_history = F.coalesce("_user_touched", "_changed", F.lit(False))
-    reached = (
-        lookup(by_user.tag(recounted), touched_users, by_user)
-        .where(new_history | (F.col("_recount") != F.col("users_per_card")))
-        .withColumn("users_per_card", F.coalesce("_recount", "users_per_card"))
-        .withColumn("_stored", F.struct(*features.HISTORY_FEATURES))
-    )
-    # Only a touched user has all their rows here, so the others keep their stored history.
-    history = {
-        name: F.when(new_history, F.col(name)).otherwise(F.col("_stored")[name])
-        for name in features.HISTORY_FEATURES
-    }
-    recomputed = features.with_history(reached, slicing=by_user, source=merged)
-    return recomputed.withColumns(history).select(stored.columns)
+def touched(pending: DataFrame, key: str) -> DataFrame:
+    """The users or cards that a changed transaction had before or has now."""
+    both = F.explode(F.array(key, f"previous.{key}")).alias(key)
+    return pending.select(both).dropna().distinct()
 
 
-def _before_and_after(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The user and card of each changed transaction, both as stored and as changed."""
-    columns = ["id_user", "card_mask_hash"]
-    replaced = stored.join(changes, "tx_id", "left_semi")
-    return scratch_table(replaced.select(columns).union(changes.select(columns)).distinct())
+def moved_away(pending: DataFrame) -> DataFrame:
+    """``(id_user, tx_id)`` as it was, for the transactions that change their user."""
+    stays = F.col("id_user").eqNullSafe(F.col("previous.id_user"))
+    return pending.where(F.col("previous").isNotNull() & ~stays).select("previous.id_user", "tx_id")
 
 
-def _keys(rows: DataFrame, key: str) -> DataFrame:
-    return rows.select(key).where(F.col(key).isNotNull()).distinct()
+def card_users(transactions: DataFrame) -> DataFrame:
+    """The distinct pairs of a card and a user."""
+    return transactions.select(CARD, "id_user").dropna().distinct()

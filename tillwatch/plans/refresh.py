@@ -1,31 +1,55 @@
 """Jobs that bring stored tables up to date after a feed of new and corrected transactions.
 
 The first run into an output folder stores the starting tables. Later runs merge in whatever the
-feed holds that is newer than what is stored, and write only the rows that this changes.
+feed holds that is newer, and read and write only the buckets of the transactions, users and cards
+that this touches. For that, a job keeps one table for each of these ways to look rows up.
+
+A job's ``ledger`` tells which change each transaction has seen. It is updated last, and until then
+all tables are read as they stood before, so a run that stopped is simply made again.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.basics import apply_threshold
+from tillwatch.models.inputs import LABEL
+from tillwatch.models.scoring import mean_scores
+from tillwatch.models.store import saved_model
 from tillwatch.operators import changes
-from tillwatch.operators.user_features import user_features
+from tillwatch.operators import transaction_features as features
+from tillwatch.operators.changes import CARD
+from tillwatch.operators.metrics import tuned_threshold
+from tillwatch.operators.user_features import FEATURE_SOURCES, user_features
+from tillwatch.plans.users import read_split
 from tillwatch.sources import schemas
-from tillwatch.sources.keyed_table import KeyedTable
-from tillwatch.sources.tables import read_table, read_transactions, read_users
-from tillwatch.workspace import job_folder, run_together, scratch_table
+from tillwatch.sources.keyed_table import KeyedTable, replace_rows
+from tillwatch.sources.tables import read_table, read_transactions
+from tillwatch.workspace import Scratch, job_folder, materialize, run_together
+
+__all__ = [
+    "upsert_transactions",
+    "refresh_user_features",
+    "refresh_user_scores",
+    "refresh_transaction_features",
+]
 
-__all__ = ["upsert_transactions", "refresh_user_features", "refresh_transaction_features"]
+_LEDGER_COLUMNS = ["tx_id", "id_user", CARD, "change_id"]
+_BY_USER = ["id_user", "tx_id"]
 
 
 def upsert_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the feed into the stored transactions. The highest ``change_id`` of a row wins."""
-    path = f"{job_folder(spark, 'refresh', output_dir)}/current_transactions"
-    table = _opened(spark, path, "tx_id", lambda: _exported(spark, data_dir))
-    table.upsert(_pending_changes(table.read(), data_dir))
+    exported = changes.tracked(read_transactions(spark, data_dir))
+    folder = job_folder(spark, "refresh", output_dir)
+    (table,) = _opened(spark, folder, {"current_transactions": (["tx_id"], lambda: exported)})
+    table.upsert(_pending_changes(table, data_dir).select(exported.columns))
     return table.read()
 
 
@@ -33,55 +57,167 @@ def refresh_user_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the stored features of the users that the feed touches, and mark them refreshed."""
-    folder = job_folder(spark, "refresh", output_dir)
-    users, exported = read_users(spark, data_dir), _exported(spark, data_dir)
+    folder = f"{job_folder(spark, 'refresh', output_dir)}/current_user_features"
+    return _refresh_users(spark, data_dir, folder, lambda rows: rows, lambda rows, _: rows)
 
-    def first_features() -> DataFrame:
-        return user_features(users, exported).withColumn("refreshed", F.lit(False))
 
-    features, counted = run_together(
-        spark,
-        lambda: _opened(spark, f"{folder}/current_user_features", "id_user", first_features),
-        lambda: _opened(spark, f"{folder}/counted_transactions", "tx_id", lambda: exported),
+def refresh_user_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Rescore the users that the feed touches, and show each user's first and current verdict.
+
+    The threshold is fixed when the table is first stored, so a verdict moves only with its score.
+    """
+    model = saved_model(spark, data_dir, model_dir)
+
+    def first_scores(users: DataFrame) -> DataFrame:
+        scores = materialize(mean_scores(users, model.boosters, ["id_user", LABEL]))
+        threshold = F.lit(model.threshold or tuned_threshold(scores, LABEL, "prob"))
+        added = {"prob_before": F.col("prob"), "threshold": threshold}
+        return scores.select("id_user", "prob").withColumns(added)
+
+    def rescored(users: DataFrame, stored: DataFrame) -> DataFrame:
+        scores = mean_scores(users, model.boosters, ["id_user"]).select("id_user", "prob")
+        return scores.join(stored.drop("prob"), "id_user")
+
+    folder = f"{job_folder(spark, 'refresh', output_dir)}/current_user_scores"
+    return _refresh_users(spark, data_dir, folder, first_scores, rescored).select(
+        "id_user",
+        "prob_before",
+        apply_threshold(F.col("prob_before"), F.col("threshold")).alias("predicted_before"),
+        "prob",
+        apply_threshold(F.col("prob"), F.col("threshold")).alias("predicted"),
+        "threshold",
+        "refreshed",
     )
-    stored = counted.read()
-    pending = scratch_table(_pending_changes(stored, data_dir))
-    rebuilt = changes.changed_user_features(users, stored, pending)
-    # Features go first: after a stop between the two writes, the same changes are still pending.
-    features.upsert(rebuilt.withColumn("refreshed", F.lit(True)))
-    counted.upsert(pending)
-    return features.read()
 
 
 def refresh_transaction_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Update the stored card and history features of every row that the feed's changes reach."""
+    """Update the stored card and history features of every row that the feed's changes reach.
+
+    A card's number of users is stored once, so a new user of a busy card rewrites a single row.
+    """
+    sources = [*_BY_USER, CARD, *features.HISTORY_SOURCES]
+    exported = changes.tracked(read_transactions(spark, data_dir, needs=sources))
+    ledger, histories, card_users, cards = _opened(
+        spark,
+        f"{job_folder(spark, 'refresh', output_dir)}/current_transaction_features",
+        {
+            "ledger": (["tx_id"], lambda: exported.select(_LEDGER_COLUMNS)),
+            "histories": (_BY_USER, lambda: features.with_history(exported.select(sources))),
+            "card_users": ([CARD, "id_user"], lambda: changes.card_users(exported)),
+            "cards": ([CARD], lambda: features.users_per_card(exported)),
+        },
+    )
+    with _update(ledger, data_dir, sources) as update:
+        pending, version = update.pending, update.version
+        merged = update.transactions_of(update.touched("id_user"), histories, sources)
+
+        def recount_cards() -> None:
+            earlier = changes.card_users(pending.select("previous.*"))
+            gone = earlier.join(changes.card_users(merged), [CARD, "id_user"], "left_anti")
+            card_users.upsert(changes.card_users(pending), version, removed=gone)
+            touched = update.touched(CARD)
+            uses = card_users.rows_with(touched).unionByName(touched, allowMissingColumns=True)
+            cards.upsert(features.users_per_card(uses), version)
+
+        def redo_histories() -> None:
+            histories.upsert(features.with_history(merged), version, changes.moved_away(pending))
+
+        run_together(spark, recount_cards, redo_histories)
+    # Both sides are stored tables, so Spark itself splits the rows of a hot card among tasks.
+    counted = histories.read().join(cards.read(), CARD, "left")
+    return counted.select("tx_id", "id_user", "users_per_card", *features.HISTORY_FEATURES)
+
+
+@dataclass(frozen=True)
+class _Update:
+    """The changes that one run applies, and the version under which it writes every table."""
+
+    pending: DataFrame
+    version: int
+    scratch: Scratch
+
+    def touched(self, key: str) -> DataFrame:
+        return self.scratch.store(changes.touched(self.pending, key))
+
+    def transactions_of(
+        self, users: DataFrame, by_user: KeyedTable, columns: Sequence[str]
+    ) -> DataFrame:
+        """All changed transactions, and the unchanged ones of ``users``."""
+        stored = by_user.rows_with(users, before=self.version)
+        return self.scratch.store(replace_rows(stored, self.pending, ["tx_id"]).select(*columns))
+
+
+@contextmanager
+def _update(ledger: KeyedTable, data_dir: str, needs: Sequence[str]) -> Iterator[_Update]:
+    """Offer the pending changes, and enter them in the ledger if the block runs to its end."""
+    with Scratch() as scratch:
+        pending = scratch.store(_pending_changes(ledger, data_dir, needs))
+        yield _Update(pending, ledger.next_version(), scratch)
+        ledger.upsert(pending.select(_LEDGER_COLUMNS))
+
+
+def _refresh_users(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    first_rows: Callable[[DataFrame], DataFrame],
+    new_rows: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """Keep a table current whose rows follow from a user's features and their stored row."""
+    users, transactions = read_split(spark, data_dir)
+    exported = changes.tracked(transactions)
+    sources = [name for name in exported.columns if name in (*_BY_USER, *FEATURE_SOURCES)]
 
-    def first_features() -> DataFrame:
-        return changes.moving_features(_exported(spark, data_dir))
+    def first_table() -> DataFrame:
+        return first_rows(user_features(users, exported)).withColumn("refreshed", F.lit(False))
 
-    path = f"{job_folder(spark, 'refresh', output_dir)}/current_transaction_features"
-    table = _opened(spark, path, "tx_id", first_features)
-    stored = table.read()
-    pending = scratch_table(_pending_changes(stored, data_dir))
-    table.upsert(changes.changed_transaction_features(stored, pending))
-    return table.read().select("tx_id", "id_user", *changes.MOVING_FEATURES)
+    ledger, by_user, table = _opened(
+        spark,
+        folder,
+        {
+            "ledger": (["tx_id"], lambda: exported.select(_LEDGER_COLUMNS)),
+            "transactions": (_BY_USER, lambda: exported.select(sources)),
+            "users": (["id_user"], first_table),
+        },
+    )
+    with _update(ledger, data_dir, sources) as update:
+        touched, version = update.touched("id_user"), update.version
+        merged = update.transactions_of(touched, by_user, sources)
+        # As a plain filter, the range of ids reaches the scan and spares most of its row groups.
+        nearby = F.col("id_user").between(*touched.agg(F.min("id_user"), F.max("id_user")).first())
+        rebuilt = user_features(users.where(nearby).join(touched, "id_user", "left_semi"), merged)
+        rows = new_rows(rebuilt, table.rows_with(touched, before=version))
+        run_together(
+            spark,
+            lambda: table.upsert(rows.withColumn("refreshed", F.lit(True)), version),
+            lambda: by_user.upsert(merged, version, changes.moved_away(update.pending)),
+        )
+    return table.read()
 
 
 def _opened(
-    spark: SparkSession, path: str, key: str, first_rows: Callable[[], DataFrame]
-) -> KeyedTable:
-    table = KeyedTable(spark, path, [key])
-    if not table.exists():
-        table.upsert(first_rows())
-    return table
+    spark: SparkSession,
+    folder: str,
+    tables: Mapping[str, tuple[list[str], Callable[[], DataFrame]]],
+) -> list[KeyedTable]:
+    """Open tables by name, each with its keys and the rows that it starts with if it is new."""
 
+    def opened(name: str, keys: list[str], first_rows: Callable[[], DataFrame]) -> KeyedTable:
+        table = KeyedTable(spark, f"{folder}/{name}", keys)
+        if not table.exists():
+            table.upsert(first_rows())
+        return table
 
-def _exported(spark: SparkSession, data_dir: str) -> DataFrame:
-    return changes.tracked(read_transactions(spark, data_dir))
+    return run_together(spark, *[partial(opened, name, *table) for name, table in tables.items()])
 
 
-def _pending_changes(stored: DataFrame, data_dir: str) -> DataFrame:
-    feed = read_table(stored.sparkSession, data_dir, schemas.TRANSACTION_FEED)
-    return changes.winning_changes(stored, feed)
+def _pending_changes(
+    stored: KeyedTable, data_dir: str, needs: Sequence[str] | None = None
+) -> DataFrame:
+    spec = schemas.TRANSACTION_FEED.needing(needs and ["change_id", *needs])
+    feed = read_table(stored.spark, data_dir, spec)
+    return changes.pending_changes(stored.rows_with(feed), feed)

@@ -3,6 +3,7 @@
 PySpark has no public call for these, so this is the one module that talks to Hadoop directly.
 """
 
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -46,11 +47,10 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the folders directly below ``folder`` whose write ran to its end."""
-    file_system, pattern = _locate(spark, f"{folder}/*/_SUCCESS")
-    markers = file_system.globStatus(pattern) or []
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted names of the files and folders that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return sorted(found.getPath().getName() for found in file_system.globStatus(location) or [])
 
 
 @contextmanager
@@ -87,6 +87,14 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> dict:
+    """A small JSON object; empty if the file is absent or was not written to its end."""
+    try:
+        return json.loads(read_text(spark, path))
+    except json.JSONDecodeError:
+        return {}
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,21 +1,38 @@
-"""A Parquet table with one row per key, updated without rewriting the rows that did not change."""
+"""A Parquet table with one row per key, where lookups and updates cost only what they touch."""
 
-from functools import reduce
+import json
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwatch.sources import folders
+from tillwatch.sources.literals import small_table
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+# Session setting for the buckets of new tables. By default there is one per shuffle partition.
+BUCKETS_SETTING = "spark.tillwatch.tableBuckets"
+_MIN_BUCKETS = 32
+
+_BOOKKEEPING = ("_version", "_removed")
+
+
+class _Contents(NamedTuple):
+    """For each bucket that has rows, the folders that hold them, oldest first."""
+
+    buckets: int
+    schema: dict
+    folders: dict[str, list[str]]
 
 
 class KeyedTable:
-    """Numbered folders under ``path``: a full snapshot, then one folder of changed rows per update.
+    """Numbered Parquet folders under ``path``, partitioned by a hash bucket of the first key.
 
-    A folder counts only once its write has finished, so an update that stops halfway leaves the
-    table as it was. After ``compact_after`` updates the next one writes a new snapshot; folders
-    before the newest snapshot are never read again and may be expired. One writer at a time.
+    An update writes only its own rows. A bucket that has gathered more than ``compact_after``
+    updates is rewritten as one. ``<number>.json`` comes last and lists the folders that are in use,
+    so an update that stops halfway leaves the table as it was. Whatever the newest two lists do not
+    name is never read again and may be expired. One writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str], compact_after: int = 10):
@@ -26,52 +43,99 @@ class KeyedTable:
 
     def exists(self, before: int | None = None) -> bool:
         """Whether the table has been written, counting only versions below ``before`` if given."""
-        return bool(self._live_folders(before))
+        return self._latest(before)[1] is not None
+
+    def next_version(self) -> int:
+        """The number that the next update gets by default."""
+        return self._latest(None)[0] + 1
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before the version ``before``."""
-        live = self._live_folders(before)
-        if not live:
-            raise FileNotFoundError(f"No table has been written to {self.path}")
-        snapshot = self.spark.read.parquet(live.pop(min(live)))
-        if not live:
-            return snapshot
-        reader = self.spark.read.schema(snapshot.schema)
-        changes = reduce(
-            DataFrame.unionByName,
-            [reader.parquet(path).withColumn("_version", F.lit(v)) for v, path in live.items()],
-        )
-        if len(live) > 1:
+        contents = self._contents(before)
+        return self._rows(contents, contents.folders).drop(*_BOOKKEEPING)
+
+    def rows_with(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """Like :meth:`read`, for the rows whose first key is in ``wanted``, which is read twice.
+
+        Only their buckets are opened, and in those only the row groups within their range.
+        """
+        contents, name = self._contents(before), self.keys[0]
+        key = F.col(name).cast(StructType.fromJson(contents.schema)[name].dataType)
+        bucket = _bucket(key, contents.buckets).cast("string")
+        buckets, low, high = wanted.agg(F.collect_set(bucket), F.min(key), F.max(key)).first()
+        nearby = self._rows(contents, buckets).where(F.col(name).between(low, high))
+        return nearby.join(wanted, name, "left_semi").select(nearby.drop(*_BOOKKEEPING).columns)
+
+    def upsert(
+        self, rows: DataFrame, version: int | None = None, removed: DataFrame | None = None
+    ) -> None:
+        """Replace or add ``rows`` and drop the keys in ``removed``; no key may occur twice.
+
+        The first call creates the table. A caller that may have to repeat an update, like a stream,
+        passes its own ``version``, so that the repeat takes the place of the earlier attempt.
+        """
+        latest, contents = self._latest(version)
+        version = latest + 1 if version is None else version
+        rows = rows.withColumn("_removed", F.lit(False))
+        if removed is not None:
+            rows = rows.unionByName(removed.withColumn("_removed", F.lit(True)), True)
+        rows = rows.withColumn("_version", F.lit(version).cast("long"))
+        contents = contents or _Contents(self._new_bucket_count(), rows.schema.jsonValue(), {})
+
+        name = f"{version:010d}"
+        folders.write_text(self.spark, f"{self.path}/{name}.json", "")
+        for bucket in self._write(rows, name, contents.buckets):
+            contents.folders.setdefault(bucket, []).append(name)
+        full = [b for b, names in contents.folders.items() if len(names) > self.compact_after + 1]
+        if full:
+            left = self._write(self._rows(contents, full), f"{name}-compacted", contents.buckets)
+            for bucket in full:
+                contents.folders[bucket] = [f"{name}-compacted"] if bucket in left else []
+        folders.write_text(self.spark, f"{self.path}/{name}.json", json.dumps(contents._asdict()))
+
+    def _write(self, rows: DataFrame, name: str, buckets: int) -> set[str]:
+        """Write one folder, sorted within its files, and return the buckets that it has."""
+        placed = rows.withColumn("_bucket", _bucket(F.col(self.keys[0]), buckets))
+        ordered = placed.hint("rebalance", "_bucket").sortWithinPartitions("_bucket", *self.keys)
+        ordered.write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.path}/{name}")
+        written = folders.matching_names(self.spark, f"{self.path}/{name}/_bucket=*")
+        return {folder.removeprefix("_bucket=") for folder in written}
+
+    def _rows(self, contents: _Contents, buckets: Iterable[str]) -> DataFrame:
+        """Each bucket's oldest folder, with the newest row of each key from its later ones."""
+        names = {bucket: contents.folders.get(bucket, []) for bucket in buckets}
+        rows = self._scan(contents, {bucket: own[:1] for bucket, own in names.items()})
+        if any(len(own) > 1 for own in names.values()):
+            changes = self._scan(contents, {bucket: own[1:] for bucket, own in names.items()})
             newest_first = Window.partitionBy(self.keys).orderBy(F.desc("_version"))
             changes = changes.withColumn("_age", F.row_number().over(newest_first))
-            changes = changes.where(F.col("_age") == 1)
-        return replace_rows(snapshot, changes.drop("_version", "_age"), self.keys)
+            rows = replace_rows(rows, changes.where(F.col("_age") == 1).drop("_age"), self.keys)
+        return rows.where(~F.col("_removed"))
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Replace or add ``rows``, whose keys must be unique. The first call creates the table.
+    def _scan(self, contents: _Contents, names: Mapping[str, Sequence[str]]) -> DataFrame:
+        schema = StructType.fromJson(contents.schema)
+        paths = [f"{self.path}/{name}/_bucket={b}" for b, own in names.items() for name in own]
+        if not paths:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
-        A stream passes its batch number as ``version``, so that a replayed batch takes the place
-        of its earlier attempt.
-        """
-        live = self._live_folders(version)
-        if version is None:
-            version = max(live, default=-1) + 1
-        kind = _CHANGES if 0 < len(live) <= self.compact_after else _SNAPSHOT
-        if live and kind == _SNAPSHOT:
-            rows = replace_rows(self.read(version), rows, self.keys)
-        rows.write.mode("overwrite").parquet(f"{self.path}/{version:010d}-{kind}")
-
-    def _live_folders(self, before: int | None) -> dict[int, str]:
-        """The newest snapshot and the changes after it, by version."""
-        live = {}
-        for name in folders.complete_subfolders(self.spark, self.path):
-            version, kind = name.split("-")
-            if before is not None and int(version) >= before:
-                break
-            if kind == _SNAPSHOT:
-                live.clear()
-            live[int(version)] = f"{self.path}/{name}"
-        return live
+    def _contents(self, before: int | None) -> _Contents:
+        if (contents := self._latest(before)[1]) is None:
+            raise FileNotFoundError(f"No table has been written to {self.path}")
+        return contents
+
+    def _latest(self, before: int | None) -> tuple[int, _Contents | None]:
+        """The newest finished version and its contents, or -1 and nothing."""
+        for name in reversed(folders.matching_names(self.spark, f"{self.path}/[0-9]*.json")):
+            version = int(name.removesuffix(".json"))
+            if before is None or version < before:
+                if listed := folders.read_json(self.spark, f"{self.path}/{name}"):
+                    return version, _Contents(**listed)
+        return -1, None
+
+    def _new_bucket_count(self) -> int:
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return int(self.spark.conf.get(BUCKETS_SETTING, str(max(partitions, _MIN_BUCKETS))))
 
 
 def replace_rows(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -79,3 +143,7 @@ def replace_rows(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFram
     replaced = rows.select([F.col(key).alias(f"_new_{key}") for key in keys])
     same_key = [F.col(key).eqNullSafe(F.col(f"_new_{key}")) for key in keys]
     return table.join(replaced, same_key, "left_anti").unionByName(rows, allowMissingColumns=True)
+
+
+def _bucket(key: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets))

@@ -11,7 +11,7 @@ from tillwatch.sources import schemas
 from tillwatch.sources.keyed_table import KeyedTable
 from tillwatch.streaming import runner
 from tillwatch.streaming.runner import CATCH_UP, Pace
-from tillwatch.workspace import job_folder
+from tillwatch.workspace import Scratch, job_folder
 
 __all__ = ["stream_user_history"]
 
@@ -29,11 +29,13 @@ def stream_user_history(
 ) -> DataFrame:
     """Keep each attempt's gap, place and failure history current, correcting for late rows."""
     folder = f"{job_folder(spark, 'stream', output_dir)}/live_user_history"
-    table = KeyedTable(spark, f"{folder}/table", ["tx_id"])
+    table = KeyedTable(spark, f"{folder}/table", ["id_user", "tx_id"])
 
     def write_batch(arrivals: DataFrame, batch: int) -> None:
         if table.exists(before=batch):
-            table.upsert(extend_history(table.read(before=batch), arrivals), batch)
+            with Scratch() as scratch:
+                stored = scratch.store(table.rows_with(arrivals, before=batch))
+                table.upsert(extend_history(stored, arrivals), batch)
         else:
             table.upsert(features.with_history(arrivals, _FEATURES), batch)
 

@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import start_of_hour
-from tillwatch.operators.joins import lookup
 from tillwatch.operators.risk import trouble_counts, trouble_flags
-from tillwatch.operators.slicing import Slicing
 from tillwatch.sources import schemas
 from tillwatch.sources.keyed_table import KeyedTable
 from tillwatch.streaming import runner
@@ -31,11 +29,8 @@ def stream_users_per_card(
 
     def write_batch(moved: DataFrame, batch: int) -> None:
         uses.upsert(moved, batch)
-        if cards.exists(before=batch):
-            known = uses.read()
-            by_card = Slicing.measure(known, [_CARD], [F.col("id_user")])
-            moved = lookup(known, moved.select(_CARD).distinct(), by_card, "left_semi")
-        cards.upsert(_card_summaries(moved), batch)
+        known = uses.rows_with(moved) if cards.exists(before=batch) else moved
+        cards.upsert(_card_summaries(known), batch)
 
     running_uses = (
         runner.stream_table(spark, data_dir, schemas.TRANSACTIONS["train"], pace)
