@@ -12,14 +12,18 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.basics import apply_threshold
 from tillwatch.models.curves import round_aucs, stopping_rounds
-from tillwatch.models.inputs import CATEGORICAL_INPUTS, LABEL
+from tillwatch.models.inputs import CATEGORICAL_INPUTS, LABEL, USER_INPUTS
 from tillwatch.models.scoring import fold_scores, label_users, mean_scores
 from tillwatch.models.store import saved_model
 from tillwatch.models.trees import Ensemble
-from tillwatch.operators import metrics
+from tillwatch.operators import metrics, replay
+from tillwatch.operators.drift import feature_drift
 from tillwatch.operators.profiling import category_values
+from tillwatch.operators.user_features import NUMERIC_USER_FEATURES
 from tillwatch.plans.training import model_inputs, write_predictions
+from tillwatch.plans.users import read_split, widened_features
 from tillwatch.sources.literals import with_groups
+from tillwatch.sources.schemas import SPLITS
 from tillwatch.workspace import job_folder, materialize
 
 __all__ = [
@@ -34,6 +38,8 @@ __all__ = [
     "threshold_sweep",
     "best_threshold",
     "metrics_by_segment",
+    "backtest_fraud_alerts",
+    "train_test_drift",
 ]
 
 
@@ -53,8 +59,10 @@ def label_users_with_saved_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Label the test users with the saved ensemble at its tuned threshold, and write the labels."""
-    test = model_inputs(spark, data_dir, "test")
-    labelled = materialize(label_users(test, tuned_model(spark, data_dir, model_dir)))
+    model, test = tuned_model(spark, data_dir, model_dir), model_inputs(spark, data_dir, "test")
+    if not set(model.inputs) <= set(test.columns):
+        test = widened_features(spark, data_dir)["test"]
+    labelled = materialize(label_users(test, model))
     write_predictions(labelled, job_folder(spark, "labels", output_dir))
     return labelled
 
@@ -115,6 +123,31 @@ def metrics_by_segment(
     )
 
 
+def backtest_fraud_alerts(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """When the tuned ensemble would first have flagged each user, and what they paid after that.
+
+    Every attempt is scored on the user's features as they stood right after it.
+    """
+    model = tuned_model(spark, data_dir, model_dir)
+    users, transactions = read_split(spark, data_dir)
+    replayed = replay.features_after_each_attempt(users, transactions)
+    scored = mean_scores(replayed, model.boosters, ["id_user", "tx_id", "trans_count", "paid"])
+    alerts = replay.alert_summaries(materialize(scored), model.threshold)
+    return users.select("id_user", LABEL).join(alerts, "id_user", "left").fillna(0, ["n_alerts"])
+
+
+def train_test_drift(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """How far the test users differ from the training users, in each input and in their score."""
+    model = saved_model(spark, data_dir, model_dir)
+    train, test = (
+        mean_scores(model_inputs(spark, data_dir, split), model.boosters, USER_INPUTS)
+        for split in SPLITS
+    )
+    return feature_drift(train, test, [*NUMERIC_USER_FEATURES, "prob"], CATEGORICAL_INPUTS)
+
+
 def tuned_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> Ensemble:
     """The saved ensemble with its own threshold, or else the best one on the training users."""
     model = saved_model(spark, data_dir, model_dir)
