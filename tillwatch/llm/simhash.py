@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.relational import look_up
-from tillwatch.operators.network import connected_components
+from tillwatch.operators.graphs import connected_components
 from tillwatch.workspace import scratch_table
 
 SHINGLE_WORDS = 3
