@@ -124,10 +124,10 @@ def test_overlapping_trees_still_take_exact_newton_steps(spark):
 def test_the_model_depends_on_neither_partitioning_nor_the_other_folds(spark, monkeypatch):
     df, inputs = small_table(spark, noisy_rows(600), SCHEMA), ["x", "y", "kind"]
     together = fit_boosters(df, inputs, "label", [1, 2, 3], QUICK)
-    monkeypatch.setattr(boosting, "_MAX_ROWS_PER_TASK", 130)
+    monkeypatch.setattr(passes, "_MAX_SHARD_ROWS", 160)
     monkeypatch.setattr(passes, "_PARTS_PER_MERGE", 2)
-    alone = fit_boosters(df.orderBy("y"), inputs, "label", [1], QUICK)
-    assert alone.folds[0] == together.folds[0]
+    sharded = fit_boosters(df.orderBy("y"), inputs, "label", [1, 2], QUICK)
+    assert sharded.folds == together.folds[:2]
 
 
 def test_losing_all_cached_rows_between_passes_changes_nothing(spark, monkeypatch):
