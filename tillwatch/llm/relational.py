@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 HOT_KEYS = 10_000
 
+# Keys with fewer rows cannot burden a task, and need not compete for a place among the hot ones.
+_MIN_HOT_USES = 8
+
 _RANGES_PER_PARTITION = 8
 
 
@@ -20,10 +23,10 @@ def literal_table(spark: SparkSession, rows: Sequence[Mapping], fields: str) ->
 def look_up(rows: DataFrame, details: DataFrame, key: str, hot_keys: int = HOT_KEYS) -> DataFrame:
     """Left join to a stored table that has one narrow row per ``key``, and its number of ``uses``.
 
-    The ``hot_keys`` most used keys are broadcast, so their rows stay where they are. Any other key
-    has less than that fraction of the rows, and those are shuffled. ``rows`` is read twice.
+    The ``hot_keys`` most used keys are broadcast, so their rows stay where they are. The rows of
+    all others, none of which can have a large share, are shuffled. ``rows`` is read twice.
     """
-    hot = details.orderBy(F.desc("uses"), key).limit(hot_keys)
+    hot = details.where(F.col("uses") >= _MIN_HOT_USES).orderBy(F.desc("uses"), key).limit(hot_keys)
     others = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
     joined = rows.join(F.broadcast(hot), key).unionByName(others.join(details, key, "left"))
     return joined.drop("uses")
