@@ -9,7 +9,6 @@ from tests.llm.support import prose, table, texts
 from tests.support import assert_same_rows, by_key, records
 from tillwatch.llm import decontamination, jobs
 from tillwatch.llm.alignment import GAP, MATCH, MISMATCH, align
-from tillwatch.workspace import scratch_table
 
 ITEM_SCHEMA = "item_id long, text string"
 
@@ -70,7 +69,7 @@ def benchmark(spark):
 
 @pytest.fixture(scope="module")
 def leaks(docs, benchmark):
-    return scratch_table(decontamination.find_leaks(docs, benchmark))
+    return decontamination.find_leaks(docs, benchmark)
 
 
 def test_verbatim_and_edited_copies_are_found_and_nothing_else(leaks):

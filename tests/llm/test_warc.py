@@ -11,8 +11,9 @@ import pytest
 from pyspark.errors import PythonException
 
 from tests.llm.support import table
-from tests.support import records
+from tests.support import assert_same_rows, records, run_sql
 from tillwatch.llm import jobs, warc
+from tillwatch.llm.__main__ import main
 from tillwatch.llm.warc_records import pack, read_records
 
 PAGE_SCHEMA = "page_id long, url string, html string"
@@ -111,10 +112,11 @@ def test_damage_stops_a_strict_read_and_is_listed_by_a_lenient_one(spark, tmp_pa
     ]
 
 
-def test_the_sample_comes_back_whole(spark, sample_dir):
+def test_the_command_line_archives_a_crawl_with_copies_as_its_sql_says(spark, sample_dir, tmp_path):
     pages = jobs.read_input(spark, sample_dir, "pages")
-    expected = pages.selectExpr("page_id", "octet_length(html)", "sha2(html, 256)")
-    found = jobs.archive_pages(spark, sample_dir).select(
-        "page_id", "payload_bytes", "payload_digest"
-    )
-    assert sorted(found.collect()) == sorted(expected.collect())
+    copies = pages.where("page_id % 3 = 0").withColumn("page_id", -1 - pages["page_id"])
+    pages.union(copies).write.parquet(str(tmp_path / "pages.parquet"))
+    main(["archive_pages", str(tmp_path), str(tmp_path / "out")])
+    stored = spark.read.parquet(str(tmp_path / "out" / "archive_pages"))
+    assert_same_rows(stored, run_sql(tmp_path, jobs.ARCHIVED_PAGES_SQL))
+    assert list(tmp_path.glob("out/archives/*.warc.gz"))

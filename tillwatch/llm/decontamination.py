@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.alignment import MATCH, align
 from tillwatch.llm.tokens import Tokens, chunks, words
-from tillwatch.workspace import scratch_table
+from tillwatch.workspace import Scratch, scratch_table
 
 # Seeds and items are broadcast if the benchmark has at most this many words, and salted otherwise.
 MAX_BROADCAST_WORDS = 2_000_000
@@ -63,41 +63,22 @@ def find_leaks(
     reported, in words from 0. Texts of any length are searched whole. Null texts and those with
     fewer words than a seed match nothing. Rows that share an id, or have none, are reported as one.
     """
-    items = scratch_table(
-        _tokenized(benchmark.select("item_id", "text").distinct(), settings.seed_words)
-        .withColumnsRenamed({"words": "item_words"})
-        .withColumn("item", F.monotonically_increasing_id())
-    )
-    is_small = (items.agg(F.sum(F.size("item_words"))).first()[0] or 0) <= max_broadcast_words
-    seeds = scratch_table(_rare_seeds(items, docs, settings))
-    suspects = scratch_table(
-        _tokenized(docs.select("doc_id", "text"), settings.seed_words, _Sieve.of(seeds, "gram"))
-        .withColumn("row", F.monotonically_increasing_id())
-    )
-
-    hits = suspects.select("row", F.inline(F.arrays_zip("grams", "places")).alias("gram", "place"))
-    passages = _passages(_join_benchmark(hits, seeds, "gram", is_small))
-    passage = F.slice("words", F.col("start") + 1, F.col("stop") - F.col("start"))
-    cut_out = passages.join(suspects, "row").select(
-        "row", "doc_id", "item", "start", passage.alias("passage")
-    )
-    pairs = _join_benchmark(
-        cut_out, items.select("item", "item_id", "item_words"), "item", is_small
-    )
-
-    points = F.col("found")[0]
-    copy = F.struct(
-        (points / (MATCH * F.size("item_words"))).alias("score"),
-        (F.col("start") + F.col("found")[1]).alias("first_word"),
-        (F.col("start") + F.col("found")[2]).alias("end_word"),
-    )
-    return (
-        pairs.withColumn("found", _alignment(F.col("item_words"), F.col("passage")))
-        .where((copy["score"] >= settings.min_score) | (points >= MATCH * settings.min_run_words))
-        .groupBy("doc_id", "item_id")
-        .agg(F.min_by(copy, F.struct(-copy["score"], copy)).alias("copy"))
-        .select("doc_id", "item_id", "copy.*")
-    )
+    item, row = (F.monotonically_increasing_id().alias(name) for name in ("item", "row"))
+    with Scratch() as scratch:
+        tests = benchmark.select("item_id", "text").distinct()
+        items = _tokenized(tests, settings.seed_words).withColumnRenamed("words", "item_words")
+        items = scratch.store(items.select("*", item))
+        is_small = (items.agg(F.sum(F.size("item_words"))).first()[0] or 0) <= max_broadcast_words
+        seeds = scratch.store(_rare_seeds(items, docs, settings, scratch))
+        texts, sieve = docs.select("doc_id", "text"), _Sieve.of(seeds, "gram")
+        suspects = scratch.store(_tokenized(texts, settings.seed_words, sieve).select("*", row))
+
+        hit = F.inline(F.arrays_zip("grams", "places")).alias("gram", "place")
+        passages = _passages(_join_benchmark(suspects.select("row", hit), seeds, "gram", is_small))
+        passage = F.slice("words", F.col("start") + 1, F.expr("stop - start")).alias("passage")
+        cut_out = passages.join(suspects, "row").select("row", "doc_id", "item", "start", passage)
+        pairs = _join_benchmark(cut_out, items.drop("grams", "places"), "item", is_small)
+        return scratch_table(_best_copies(pairs, settings))
 
 
 def leak_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -121,8 +102,7 @@ def leak_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows, with all their columns, whose ``doc_id`` has no leak."""
-    leaky = scratch_table(leaks.select("doc_id").distinct())
-    return docs.join(leaky, docs["doc_id"].eqNullSafe(leaky["doc_id"]), "left_anti")
+    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti")
 
 
 @dataclass(frozen=True, eq=False)
@@ -204,14 +184,16 @@ def _word_counts(docs: DataFrame, sieve: _Sieve) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _rare_seeds(items: DataFrame, docs: DataFrame, settings: LeakSettings) -> DataFrame:
+def _rare_seeds(
+    items: DataFrame, docs: DataFrame, settings: LeakSettings, scratch: Scratch
+) -> DataFrame:
     """``(gram, item, offset, length)``: the seeds, with their place in an item of that length."""
     length = F.size("item_words").alias("length")
     placed = items.select(
         "item", "grams", length, F.posexplode("item_words").alias("offset", "word")
     )
     placed = placed.withColumn("gram", F.get("grams", "offset")).drop("grams")
-    counts = scratch_table(_word_counts(docs, _Sieve.of(placed, "word")))
+    counts = scratch.store(_word_counts(docs, _Sieve.of(placed, "word")))
     total = counts.where(F.col("word").isNull()).agg(F.sum("count")).first()[0] or 1
 
     own_words = Window.partitionBy("item").orderBy("offset").rowsBetween(0, settings.seed_words - 1)
@@ -264,6 +246,22 @@ def _join_benchmark(rows: DataFrame, side: DataFrame, key: str, is_small: bool)
     return salted.join(repeated, [key, "salt"]).drop("salt")
 
 
+def _best_copies(pairs: DataFrame, settings: LeakSettings) -> DataFrame:
+    points = F.col("found")[0]
+    copy = F.struct(
+        (points / (MATCH * F.size("item_words"))).alias("score"),
+        (F.col("start") + F.col("found")[1]).alias("first_word"),
+        (F.col("start") + F.col("found")[2]).alias("end_word"),
+    )
+    return (
+        pairs.withColumn("found", _alignment(F.col("item_words"), F.col("passage")))
+        .where((copy["score"] >= settings.min_score) | (points >= MATCH * settings.min_run_words))
+        .groupBy("doc_id", "item_id")
+        .agg(F.min_by(copy, F.struct(-copy["score"], copy)).alias("copy"))
+        .select("doc_id", "item_id", "copy.*")
+    )
+
+
 def _alignment(item: Column, passage: Column) -> Column:
     @F.arrow_udf("array<long>")
     def smith_waterman(items: pa.Array, passages: pa.Array) -> pa.Array:

@@ -26,6 +26,19 @@ from tillwatch.llm import (
 from tillwatch.llm.url_filter import ALLOW, BLOCK, ListedRule
 from tillwatch.workspace import job_folder
 
+__all__ = [
+    "judge_urls",
+    "identify_languages",
+    "archive_pages",
+    "score_toxicity",
+    "scan_licences",
+    "score_quality",
+    "group_near_duplicates",
+    "search_neighbours",
+    "mix_corpus",
+    "find_benchmark_leaks",
+]
+
 LISTED_RULES = (
     ListedRule(ALLOW, "com", "/"),
     ListedRule(BLOCK, "example.com", "/en/"),
@@ -39,6 +52,18 @@ SOURCE_WEIGHTS = mixing.repeating_weights([3, 1, 2])
 # Every vector whose id is a multiple of this is a query.
 QUERY_STRIDE = 100
 
+# What :func:`archive_pages` must read back, in DuckDB's dialect.
+ARCHIVED_PAGES_SQL = """
+SELECT page_id, payload_bytes, payload_digest,
+       if(page_id = original, 'response', 'revisit') AS record_type,
+       nullif(original, page_id) AS refers_to
+FROM (
+    SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
+           if(payload_bytes < 100, page_id, min(page_id) OVER (PARTITION BY payload)) AS original
+    FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages)
+)
+"""
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the data folder."""

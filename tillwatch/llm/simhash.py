@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.relational import look_up
 from tillwatch.operators.graphs import connected_components
-from tillwatch.workspace import scratch_table
+from tillwatch.workspace import Scratch, scratch_table
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -73,36 +73,30 @@ def drop_near_duplicates(
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    # Both the join and the choice among repeats use the one shuffle by this key.
+    # As a struct, a null id equals itself. Repeats collapse before the one shuffle by this key.
     key = F.struct("doc_id").alias("key")
-    chosen = rows.select(key, "row").join(kept.select(key), "key", "left_semi")
-    return chosen.groupBy("key").agg(
-        F.min_by("row", F.struct("row.text")).alias("row")
-    ).select("row.*")
+    rows = docs.select(key, F.struct("*").alias("row")).groupBy("key")
+    single = rows.agg(F.min_by("row", F.xxhash64("row.text")).alias("row"))
+    return single.join(kept.select(key), "key", "left_semi").select("row.*")
 
 
 def group_fingerprints(
     prints: DataFrame, max_distance: int = MAX_DISTANCE, crowd_size: int = CROWD_SIZE
 ) -> DataFrame:
     """Add ``component_id`` to a stored table ``(doc_id, fingerprint)``."""
-    distinct = scratch_table(
-        prints.groupBy("fingerprint").agg(
-            F.min("doc_id").alias("first"), F.count("*").alias("uses")
+    first, uses = F.min("doc_id").alias("first"), F.count("*").alias("uses")
+    with Scratch() as scratch:
+        distinct = scratch.store(prints.groupBy("fingerprint").agg(first, uses))
+        links = fingerprint_links(distinct.select("fingerprint"), max_distance, crowd_size)
+        labels = connected_components(links).toDF("fingerprint", "component")
+        linked = scratch.store(distinct.join(labels, "fingerprint").drop("uses"))
+        names = scratch.store(linked.groupBy("component").agg(F.min("first").alias("name"), uses))
+        named = distinct.join(
+            look_up(linked.drop("first"), names, "component"), "fingerprint", "left"
         )
-    )
-    links = fingerprint_links(distinct.select("fingerprint"), max_distance, crowd_size)
-    labels = connected_components(links).toDF("fingerprint", "component")
-    linked = scratch_table(distinct.join(labels, "fingerprint").drop("uses"))
-    names = linked.groupBy("component").agg(
-        F.min("first").alias("name"), F.count("*").alias("uses")
-    )
-    named = look_up(linked.drop("first"), scratch_table(names), "component")
-    groups = distinct.join(named, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("name", "first").alias("component_id"), "uses"
-    )
-    grouped = look_up(prints, scratch_table(groups), "fingerprint")
-    return grouped.select("doc_id", "fingerprint", "component_id")
+        component_id = F.coalesce("name", "first").alias("component_id")
+        groups = scratch_table(named.select("fingerprint", component_id, "uses"))
+    return look_up(prints, groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def fingerprint_links(

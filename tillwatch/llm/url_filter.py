@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.relational import look_up
-from tillwatch.workspace import scratch_table
+from tillwatch.workspace import Scratch, scratch_table
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -104,34 +104,31 @@ def mine_block_rules(labelled: DataFrame, settings: MiningSettings = MiningSetti
     Each rule lists its rarest token first. A rule is left out if a part of it is a rule already.
     Rows with a null verdict are ignored and repeated rows count. No blocked rows give no rules.
     """
-    is_blocked = F.col("verdict") == BLOCK
-    baskets = scratch_table(
-        labelled.where(F.col("verdict").isNotNull()).select(
-            url_tokens(F.col("host"), F.col("path")).alias("basket"), is_blocked.alias("blocked")
-        )
-    )
-    blocked = baskets.where("blocked").count()
-    needed = max(settings.min_blocked, settings.min_support * blocked, 1)
+    basket = url_tokens(F.col("host"), F.col("path")).alias("basket")
+    is_blocked = (F.col("verdict") == BLOCK).alias("blocked")
+    rows = labelled.select(F.monotonically_increasing_id().alias("row"), basket, is_blocked)
     tallies = [F.count_if("blocked").alias("blocked"), F.count("*").alias("urls")]
-    kinds = scratch_table(baskets.groupBy("basket").agg(*tallies))
     sums = [F.sum(name).alias(name) for name in ("blocked", "urls")]
-    confidence = F.col("blocked") / F.col("urls")
-
-    candidates = kinds.limit(0).select(F.col("basket").alias("tokens"))
-    if blocked >= needed:
-        tokens = kinds.select(F.explode("basket").alias("token"), "blocked", "urls")
-        frequent = tokens.groupBy("token").agg(*sums).where(F.col("blocked") >= needed)
-        candidates = _frequent_combinations(baskets, frequent, needed / blocked, settings)
-    rules = scratch_table(
-        _matches(kinds, scratch_table(candidates))
-        .groupBy("tokens")
-        .agg(*sums)
-        .where((F.col("blocked") >= needed) & (confidence >= settings.min_confidence))
-        .select(
-            "tokens", (F.col("blocked") / blocked).alias("support"), confidence.alias("confidence")
+    confidence = (F.col("blocked") / F.col("urls")).alias("confidence")
+    with Scratch() as scratch:
+        baskets = scratch.store(rows.dropna())
+        blocked = baskets.where("blocked").count()
+        needed = max(settings.min_blocked, settings.min_support * blocked, 1)
+        kinds = scratch.store(baskets.groupBy("basket").agg(*tallies))
+        candidates = kinds.limit(0).select(F.col("basket").alias("tokens"))
+        if blocked >= needed:
+            tokens = kinds.withColumn("token", F.explode("basket")).groupBy("token").agg(*sums)
+            frequent = _broadcast_if_small(scratch.store(tokens.where(F.col("blocked") >= needed)))
+            proposals = scratch.store(_proposals(baskets, frequent, settings.basket_tokens))
+            candidates = _frequent_combinations(proposals, frequent, needed / blocked, settings)
+        rules = scratch.store(
+            _matches(kinds, scratch.store(candidates))
+            .groupBy("tokens")
+            .agg(*sums)
+            .where((F.col("blocked") >= needed) & (confidence >= settings.min_confidence))
+            .select("tokens", (F.col("blocked") / blocked).alias("support"), confidence)
         )
-    )
-    return scratch_table(_without_redundant(rules, settings.max_tokens))
+        return scratch_table(_without_redundant(rules, settings.max_tokens))
 
 
 def filter_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame) -> DataFrame:
@@ -160,24 +157,23 @@ def _part(url: Column, group: int) -> Column:
     return F.coalesce(F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group), F.lit(""))
 
 
-def _frequent_combinations(
-    baskets: DataFrame, frequent: DataFrame, support: float, settings: MiningSettings
-) -> DataFrame:
-    """The ``tokens`` that FP-growth finds together in blocked URLs, each set rarest first."""
-    frequent = _broadcast_if_small(scratch_table(frequent))
-    numbered = baskets.where("blocked").select(
-        "basket", F.monotonically_increasing_id().alias("row")
-    )
+def _proposals(baskets: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
+    """For each blocked URL, as ``items``, the frequent tokens that most often mean a block."""
     telling_first = F.struct(-F.col("blocked") / F.col("urls"), "token")
-    best = F.slice(F.sort_array(F.collect_list(telling_first)), 1, settings.basket_tokens)
-    proposals = scratch_table(
-        scratch_table(numbered)
+    return (
+        baskets.where("blocked")
         .select("row", F.explode("basket").alias("token"))
         .join(frequent, "token")
         .groupBy("row")
-        .agg(best["token"].alias("items"))
+        .agg(F.slice(F.sort_array(F.collect_list(telling_first)), 1, size)["token"].alias("items"))
         .drop("row")
     )
+
+
+def _frequent_combinations(
+    proposals: DataFrame, frequent: DataFrame, support: float, settings: MiningSettings
+) -> DataFrame:
+    """The ``tokens`` that FP-growth finds together, each set with its rarest first."""
     # Slightly lower, so that rounding loses no itemset that has just enough support.
     itemsets = FPGrowth(minSupport=support * (1 - 1e-9)).fit(proposals).freqItemsets
     return (
