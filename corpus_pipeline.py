@@ -5,10 +5,13 @@ that the stage before it kept. The filters return their rows unchanged, extra co
 Every stage turns an empty table into an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.llm import decontamination, language, mixing, simhash, toxicity
 from tillwatch.llm.jobs import SOURCE_WEIGHTS, read_input
+from tillwatch.session import build_session
 from tillwatch.sources.tables import write_parquet
 from tillwatch.workspace import job_folder
 
@@ -56,3 +59,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = write_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("data_dir")
+    parser.add_argument("output_dir")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, arguments.output_dir)
