@@ -65,6 +65,8 @@ def test_filtering_keeps_wanted_rows_as_they_are(spark, model):
 def test_no_rows_or_one_language_still_give_a_model(spark):
     nothing = language.train_language_model(documents(spark, []))
     assert identify(spark, nothing, ["word"]) == [("und", 0.0)]
+    docs = texts(spark, [(1, "word"), (2, "42")])
+    assert language.keep_identified(docs, nothing).collect() == docs.collect()[:1]
     single = language.train_language_model(documents(spark, [(1, "kati", "aa", None)]))
     assert identify(spark, single, ["word", None]) == [("aa", 1.0), ("und", 0.0)]
 
@@ -73,7 +75,7 @@ def test_a_tie_goes_to_the_first_language(spark):
     tied = language.train_language_model(
         documents(spark, [(1, "x", "bb", None), (2, "x", "aa", None)])
     )
-    assert identify(spark, tied, ["x"]) == [("aa", 0.5)]
+    assert identify(spark, tied, ["x"]) == [("aa", pytest.approx(0.5))]
 
 
 def test_frequencies_count_every_document_once(spark):

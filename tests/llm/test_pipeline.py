@@ -15,13 +15,13 @@ INSULTS = "grubnork snivwit dolthax"
 
 def write_inputs(spark, folder, docs):
     marks = [(n, int(n >= 100)) for n in [*range(80), *range(100, 125)]]
-    docs.write.parquet(f"{folder}/documents.parquet")
-    table(
-        spark, [*marks, (None, None)], "doc_id long, toxic int"
-    ).write.parquet(f"{folder}/labels.parquet")
-    table(
-        spark, [(1, ITEM), (2, None)], "item_id long, text string"
-    ).write.parquet(f"{folder}/benchmark.parquet")
+    tables = {
+        "documents": docs,
+        "labels": table(spark, [*marks, (None, None)], "doc_id long, toxic int"),
+        "benchmark": table(spark, [(1, ITEM), (2, None)], "item_id long, text string"),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
@@ -57,6 +57,5 @@ def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, tmp_p
 
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
-    assert corpus_pipeline.run(
-        spark, write_inputs(spark, tmp_path, documents(spark, []))
-    ).collect() == []
+    data_dir = write_inputs(spark, tmp_path, documents(spark, []))
+    assert corpus_pipeline.run(spark, data_dir).collect() == []

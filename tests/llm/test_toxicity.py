@@ -58,8 +58,10 @@ def test_filtering_keeps_clean_rows_as_they_are(spark, model):
     assert toxicity.drop_toxic(docs, model).collect() == docs.collect()[:3]
 
 
-def test_without_labels_nothing_is_toxic(spark):
-    blank = toxicity.train_toxicity_model(texts(spark, []), table(spark, [], LABEL_SCHEMA))
+@pytest.mark.parametrize("marks", [[], [(1, 0)]])
+def test_without_toxic_examples_nothing_is_toxic(spark, marks):
+    docs = texts(spark, [(doc_id, prose(doc_id)) for doc_id, _ in marks])
+    blank = toxicity.train_toxicity_model(docs, table(spark, marks, LABEL_SCHEMA))
     assert max(scores(spark, blank, [insulting(1), None])) < 0.5
 
 

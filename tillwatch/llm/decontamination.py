@@ -143,16 +143,16 @@ def _tokenized(df: DataFrame, seed_words: int, sieve: _Sieve | None = None) -> D
                 single = words(texts)
                 grams = single.grams(*range(1, seed_words)) if seed_words > 1 else single
                 kept = _passes(table, grams.values) if sieve else np.arange(len(grams.values))
+                if not len(kept):
+                    continue
                 owners = grams.owners[kept]
-                places = Tokens(kept - np.searchsorted(grams.owners, owners), owners)
                 found = {
-                    "words": single, "grams": Tokens(grams.values[kept], owners), "places": places
+                    "words": single,
+                    "grams": Tokens(grams.values[kept], owners),
+                    "places": Tokens(kept - np.searchsorted(grams.owners, owners), owners),
                 }
                 lists = {name: tokens.to_lists(len(texts)) for name, tokens in found.items()}
-                if len(kept):
-                    yield pa.record_batch({key.name: batch[0][rows]} | lists).take(
-                        np.unique(owners)
-                    )
+                yield pa.record_batch({key.name: batch[0][rows]} | lists).take(np.unique(owners))
 
     key = df.schema[0]
     lists = "words array<long>, grams array<long>, places array<long>"

@@ -27,6 +27,8 @@ MAX_COLUMNS = 2**32 // MAX_CHUNK_TEXTS
 _ROWS_PER_SHARD = 4_000
 _ROWS_PER_STEP = 8
 
+_TIE_BREAK = 1e-6
+
 # A task holds about this many feature values at a time, however long its texts are.
 _VALUES_PER_WINDOW = 6_000_000
 
@@ -112,9 +114,8 @@ class LinearModel:
                 sums = np.zeros((len(weights), len(batch)))
                 for rows, texts in chunks(batch):
                     found = self.space.extract(texts)
-                    sums[:, rows] = found._replace(
-                        columns=places.take(found.columns)
-                    ).times(weights)
+                    renumbered = found._replace(columns=places.take(found.columns))
+                    sums[:, rows] = renumbered.times(weights)
                 outputs = finish(_per_class(sums + self.bias[:, None]))
                 offsets = np.arange(len(batch) + 1, dtype=np.int32) * len(outputs)
                 yield pa.ListArray.from_arrays(offsets, outputs.T.ravel())
@@ -165,7 +166,7 @@ def fit(
 ) -> LinearModel:
     """Fit a model for ``classes``, corrected for the rates at which the sample drew them.
 
-    Without any rows, all weights are zero and the first class is the likelier one.
+    Where the rows leave two classes undecided, or there are no rows, the first is the likelier.
     """
     outputs = len(classes) if len(classes) > 2 else 1
     numbers = {value: number for number, value in enumerate(classes)}
@@ -196,7 +197,7 @@ def fit(
     for own, weights in parts:
         mean[:, np.searchsorted(columns, own)] += weights.reshape(outputs, -1) / len(parts)
     shift = -np.log([sample.rates.get(value) or 1.0 for value in classes] or [1.0])
-    bias = mean[:, -1] + (shift - shift[0])[-outputs:] - (0.0 if parts else 1.0)
+    bias = mean[:, -1] + (shift - shift[0])[-outputs:] - (_TIE_BREAK if parts else 1.0)
     return LinearModel(space, columns[:-1], mean[:, :-1], bias)
 
 

@@ -98,12 +98,9 @@ def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's toxicity, with a fifth of the labels held out of training."""
     docs, held_out = read_input(spark, data_dir, "documents"), _fold(5) == 0
-    model = toxicity.train_toxicity_model(
-        docs, read_input(spark, data_dir, "labels").where(~held_out)
-    )
-    scored = docs.select(
-        "doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score")
-    )
+    labels = read_input(spark, data_dir, "labels").where(~held_out)
+    score = toxicity.train_toxicity_model(docs, labels).score(F.col("text"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", apply_threshold(F.col("score"), toxicity.THRESHOLD))
 
 
@@ -114,18 +111,16 @@ def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     return licences.licence_report(docs, notices)
 
 
-def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_quality(spark: SparkSession, data_dir: str, url_column: str | None = None) -> DataFrame:
     """Score every document's quality, with a fifth of the labels held out of training.
 
-    Documents with a ``url`` column are pooled by its host and first folder. Otherwise the source
-    stands for the host, and the language for the section of it.
+    Evidence is pooled by the host and first folder of ``url_column``. For documents without URLs,
+    the source stands for the host, and the language for a section of it.
     """
     docs, held_out = read_input(spark, data_dir, "documents"), _fold(5) == 0
-    model = quality.train_quality_model(
-        docs, read_input(spark, data_dir, "labels").where(~held_out)
-    )
-    has_url = ("url", "string") in docs.dtypes
-    site = quality.site_of(F.col("url")) if has_url else (F.col("source"), F.col("lang"))
+    labels = read_input(spark, data_dir, "labels").where(~held_out)
+    model = quality.train_quality_model(docs, labels)
+    site = quality.site_of(F.col(url_column)) if url_column else (F.col("source"), F.col("lang"))
     verdict = {"predicted": apply_threshold(F.col("score"), 0.5), "held_out": held_out}
     return quality.rate_documents(docs, model, *site).withColumns(verdict)
 
@@ -139,9 +134,8 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten nearest of all embeddings for every hundredth one."""
     vectors = read_input(spark, data_dir, "embeddings")
-    return neighbours.nearest_neighbours(
-        vectors, vectors.where(F.col("vec_id") % QUERY_STRIDE == 0)
-    )
+    queries = vectors.where(F.col("vec_id") % QUERY_STRIDE == 0)
+    return neighbours.nearest_neighbours(vectors, queries)
 
 
 def mix_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,7 +98,12 @@ def keep_identified(
     wanted: Sequence[str] | None = None,
     min_score: float = MIN_SCORE,
 ) -> DataFrame:
-    """The rows, with all their columns, in a ``wanted`` language: by default, any that is known."""
+    """The rows, with all their columns, in a ``wanted`` language: by default, any that is known.
+
+    A model that knows none cannot judge, and by default rejects only the texts without a letter.
+    """
+    if wanted is None and not model.languages:
+        return docs.where(_has_letter(F.col("text")))
     found = model.identify(F.col("text"))
     languages = list(model.languages if wanted is None else wanted)
     return docs.where(found["lang"].isin(languages) & (found["score"] >= min_score))

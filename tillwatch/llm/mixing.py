@@ -137,9 +137,7 @@ def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSe
     totals = sources.agg(F.count("*"), F.sum("blocks"), F.sum(F.expr("documents * epochs")))
     count, blocks, uses = (total or 0 for total in totals.first())
     streams = F.broadcast(sources.select(F.col("source").alias("name"), "stream"))
-    documents = sized.join(
-        streams, F.col("source").eqNullSafe(F.col("name"))
-    ).drop("source", "name")
+    documents = sized.join(streams, F.expr("source <=> name")).drop("source", "name")
     pieces = _cut_into_blocks(documents, sources, uses, settings).join(
         _schedule(sources, count, blocks), ["stream", "block"]
     )
@@ -161,14 +159,11 @@ def _source_targets(sized: DataFrame, weights: Weights, settings: MixSettings) -
     size, weight, words = F.col("source_size"), F.col("weight"), F.col("words")
     by_name = Window.orderBy(F.asc_nulls_last("source"))
     limit = F.when(weight > 0, size * settings.max_epochs).otherwise(0.0)
-    # Sources reach their limit in this order. Assuming that the first few have, and sharing the
-    # rest among the others, never gives more words per weight than the truth, and once gives just
-    # that.
-    first_full = Window.orderBy(F.try_divide(limit, weight), "stream")
-    spent = F.sum(limit).over(first_full) - limit
-    sharing = F.sum(weight).over(
-        Window.orderBy(F.desc(F.try_divide(limit, weight)), F.desc("stream"))
-    )
+    # Sources fill up in the order of their room. Each row supposes that those before it are full
+    # and the others share the rest. The highest level of words per weight is then the true one.
+    room = F.try_divide(limit, weight)
+    spent = F.sum(limit).over(Window.orderBy(room, "stream")) - limit
+    sharing = F.sum(weight).over(Window.orderBy(room.desc(), F.desc("stream")))
     total = F.sum(size).over(Window.partitionBy()) * settings.total_share
     return (
         sources.withColumn("stream", F.row_number().over(by_name) - 1)

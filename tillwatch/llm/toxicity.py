@@ -66,13 +66,12 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 def word_features(texts: Sequence[str]) -> Features:
     """Which words, adjacent pairs and pairs with one word skipped occur, damped in long texts."""
     single = words(texts)
-    kinds = [
-        (single, 0), (single.grams(1), _COLUMNS_PER_KIND), (single.grams(2), _COLUMNS_PER_KIND)
+    pairs = single.grams(1), single.grams(2)
+    occurrences = [(single.owners, single.values % _COLUMNS_PER_KIND)]
+    occurrences += [
+        (own.owners, _COLUMNS_PER_KIND + own.values % _COLUMNS_PER_KIND) for own in pairs
     ]
-    found = Features.count(
-        ((grams.owners, grams.values % _COLUMNS_PER_KIND + first) for grams, first in kinds),
-        len(texts),
-    )
+    found = Features.count(occurrences, len(texts))
     lengths = np.bincount(single.owners, minlength=len(texts)) + _TYPICAL_WORDS / 5
     damping = (_TYPICAL_WORDS / lengths) ** 0.25
     values = np.where(found.columns < _COLUMNS_PER_KIND, 1.0, _PAIR_VALUE)

@@ -144,9 +144,13 @@ def filter_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame
     judged = scratch_table(with_listed_verdicts(pages, listed).withColumn("kind", kind))
     kinds = judged.groupBy("kind", basket.alias("basket")).agg(F.count("*").alias("uses"))
     rule = F.struct(F.array_join(F.sort_array("tokens"), " ").alias("mined_rule"), "confidence")
-    best_first = F.struct(-F.col("confidence"), -F.col("support"), "tokens")
-    strongest = _matches(kinds, mined).groupBy("kind", "uses").agg(
-        F.min_by(rule, best_first).alias("by")
+    strength = F.struct(-F.col("confidence"), -F.col("support"), "tokens")
+    # Baskets without a match are listed too, since they can be just as hot.
+    strongest = (
+        _matches(kinds, mined)
+        .unionByName(kinds, allowMissingColumns=True)
+        .groupBy("kind", "uses")
+        .agg(F.min_by(rule, F.when(F.col("tokens").isNotNull(), strength)).alias("by"))
     )
     matched = look_up(judged, scratch_table(strongest.select("kind", "uses", "by.*")), "kind")
     by_mining = F.when(F.col("mined_rule").isNull(), ALLOW).otherwise(BLOCK)
