@@ -30,10 +30,8 @@ def write_exports(folder, time="2025-01-01T11:00"):
 
 def test_raw_exports_without_unused_columns_lead_to_written_labels(spark, tmp_path):
     job, settings = JOBS["csv_folder_to_predictions"], BoostingSettings(max_rounds=1, max_depth=1)
-    result = job(
-        spark, write_exports(tmp_path / "in"), str(tmp_path), settings
-    ).where("split = 'test'")
-    users = by_key(result, "id_user")
+    result = job(spark, write_exports(tmp_path / "in"), str(tmp_path), settings)
+    users = by_key(result.where("split = 'test'"), "id_user")
     shown = ["trans_count", "mins_to_first_trans", "card_type"]
     assert [[users[n][name] for name in shown] for n in (1, 2, 3)] == [
         [2, 30, "prepaid"], [1, 60, "unknown"], [0, 0, "unknown"]

@@ -13,7 +13,9 @@ from tillwatch.cli import JOBS
 from tillwatch.plans import refresh
 from tillwatch.sources.keyed_table import KeyedTable
 
-INPUTS = ("train_users", "train_transactions", "transaction_feed")
+INPUTS = (
+    "train_users", "test_users", "train_transactions", "test_transactions", "transaction_feed"
+)
 
 
 class UpdateIsDone(Exception):

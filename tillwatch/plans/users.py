@@ -89,9 +89,8 @@ def read_split(
     spark: SparkSession, data_dir: str, split: str = "train", needs: Sequence[str] = FEATURE_SOURCES
 ) -> tuple[DataFrame, DataFrame]:
     """A split's users and transactions, by default with what their user features need."""
-    return read_users(spark, data_dir, split, needs), read_transactions(
-        spark, data_dir, split, needs
-    )
+    users = read_users(spark, data_dir, split, needs)
+    return users, read_transactions(spark, data_dir, split, needs)
 
 
 def split_features(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:

@@ -57,12 +57,14 @@ class KeyedTable:
     def rows_with(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """Like :meth:`read`, for the rows whose first key is in ``wanted``, which is read twice.
 
-        Only their buckets are opened, and in those only the row groups within their range.
+        Only their buckets are opened, and in those only the row groups within their range. Null
+        matches nothing.
         """
         contents, name = self._contents(before), self.keys[0]
         key = F.col(name).cast(StructType.fromJson(contents.schema)[name].dataType)
         bucket = _bucket(key, contents.buckets).cast("string")
-        buckets, low, high = wanted.agg(F.collect_set(bucket), F.min(key), F.max(key)).first()
+        extent = F.collect_set(bucket), F.min(key), F.max(key)
+        buckets, low, high = wanted.where(key.isNotNull()).agg(*extent).first()
         nearby = self._rows(contents, buckets).where(F.col(name).between(low, high))
         return nearby.join(wanted, name, "left_semi").select(nearby.drop(*_BOOKKEEPING).columns)
 
