@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 
 import pytest
@@ -65,7 +66,10 @@ def test_the_longest_listed_rule_that_fits_decides(spark):
     assert [row[1:] for row in sorted(found.collect())] == list(cases.values())
 
 
-def test_mined_rules_equal_a_count_of_all_combinations(labelled, mined):
+@pytest.mark.parametrize("long_basket", [2, 10])
+def test_mined_rules_equal_a_count_of_all_combinations(spark, labelled, long_basket):
+    rows = spark.createDataFrame(labelled, ["host", "path", "verdict"])
+    mined = url_filter.mine_block_rules(rows, replace(SETTINGS, long_basket=long_basket))
     seen, blocked = Counter(), Counter()
     for host, path, verdict in labelled:
         parts = [part for size in (1, 2, 3) for part in combinations(tokens(host, path), size)]
@@ -100,7 +104,7 @@ def test_mined_rules_decide_where_no_listed_one_does(spark, mined):
 def test_a_long_url_that_repeats_does_not_blow_up_mining(spark):
     path = "/".join("".join(pair) for pair in combinations("abcdefghijkl", 2))
     rows = spark.createDataFrame([("", path, "block")] * 10, ["host", "path", "verdict"])
-    assert url_filter.mine_block_rules(rows).count() >= SETTINGS.basket_tokens
+    assert url_filter.mine_block_rules(rows).count() == len(path.split("/"))
 
 
 def test_an_empty_table_gives_no_rules_and_no_rows(spark):

@@ -6,7 +6,7 @@ rules, which are matched through an inverted index from token to rule. Only Data
 Spark's own FP-growth are used.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 from string import ascii_lowercase, ascii_uppercase
@@ -45,15 +45,15 @@ class MiningSettings:
     of its matches.
 
     FP-growth has no limit on an itemset's length, so one long URL that repeats would yield every
-    subset of its tokens. Each URL therefore proposes combinations of only its ``basket_tokens``
-    most telling tokens. Counting and matching use all tokens.
+    subset of its tokens. For URLs with more than ``long_basket`` frequent tokens, the combinations
+    of up to ``max_tokens`` are therefore counted directly. The rules are the same either way.
     """
 
     min_support: float = 0.02
     min_blocked: int = 5
     min_confidence: float = 0.95
     max_tokens: int = 3
-    basket_tokens: int = 10
+    long_basket: int = 10
 
 
 def host_of(url: Column) -> Column:
@@ -115,14 +115,16 @@ def mine_block_rules(labelled: DataFrame, settings: MiningSettings = MiningSetti
         blocked = baskets.where("blocked").count()
         needed = max(settings.min_blocked, settings.min_support * blocked, 1)
         kinds = scratch.store(baskets.groupBy("basket").agg(*tallies))
-        candidates = kinds.limit(0).select(F.col("basket").alias("tokens"))
-        if blocked >= needed:
-            tokens = kinds.withColumn("token", F.explode("basket")).groupBy("token").agg(*sums)
-            frequent = _broadcast_if_small(scratch.store(tokens.where(F.col("blocked") >= needed)))
-            proposals = scratch.store(_proposals(baskets, frequent, settings.basket_tokens))
-            candidates = _frequent_combinations(proposals, frequent, needed / blocked, settings)
+        tokens = kinds.withColumn("token", F.explode("basket")).groupBy("token").agg(*sums)
+        frequent = _broadcast_if_small(scratch.store(tokens.where(F.col("blocked") >= needed)))
+        # A token that is a rule by itself would only make longer rules redundant.
+        undecided = frequent.where(confidence < settings.min_confidence)
+        narrowed = scratch.store(_narrowed(baskets.where("blocked"), undecided))
+        candidates = frequent.select(F.array("token").alias("tokens"))
+        for itemsets in _frequent_itemsets(narrowed, needed / max(blocked, needed), settings):
+            candidates = candidates.union(_rarest_first(itemsets, undecided))
         rules = scratch.store(
-            _matches(kinds, scratch.store(candidates))
+            _matches(kinds, scratch.store(candidates.distinct()))
             .groupBy("tokens")
             .agg(*sums)
             .where((F.col("blocked") >= needed) & (confidence >= settings.min_confidence))
@@ -161,29 +163,48 @@ def _part(url: Column, group: int) -> Column:
     return F.coalesce(F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group), F.lit(""))
 
 
-def _proposals(baskets: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
-    """For each blocked URL, as ``items``, the frequent tokens that most often mean a block."""
-    telling_first = F.struct(-F.col("blocked") / F.col("urls"), "token")
+def _narrowed(baskets: DataFrame, tokens: DataFrame) -> DataFrame:
+    """For each URL that has any, its sorted ``items`` among ``tokens``."""
     return (
-        baskets.where("blocked")
-        .select("row", F.explode("basket").alias("token"))
-        .join(frequent, "token")
+        baskets.select("row", F.explode("basket").alias("token"))
+        .join(tokens, "token")
         .groupBy("row")
-        .agg(F.slice(F.sort_array(F.collect_list(telling_first)), 1, size)["token"].alias("items"))
+        .agg(F.sort_array(F.collect_list("token")).alias("items"))
         .drop("row")
     )
 
 
-def _frequent_combinations(
-    proposals: DataFrame, frequent: DataFrame, support: float, settings: MiningSettings
-) -> DataFrame:
-    """The ``tokens`` that FP-growth finds together, each set with its rarest first."""
+def _frequent_itemsets(
+    baskets: DataFrame, support: float, settings: MiningSettings
+) -> Iterator[DataFrame]:
+    """The ``items`` that are frequent among the short baskets or among the long ones.
+
+    Whatever has a share ``support`` of all baskets has that share of one of the two kinds.
+    """
     # Slightly lower, so that rounding loses no itemset that has just enough support.
-    itemsets = FPGrowth(minSupport=support * (1 - 1e-9)).fit(proposals).freqItemsets
+    support *= 1 - 1e-9
+    is_long = F.size("items") > settings.long_basket
+    short_ones, long_ones = baskets.agg(F.count_if(~is_long), F.count_if(is_long)).first()
+    if short_ones:
+        itemsets = FPGrowth(minSupport=support).fit(baskets.where(~is_long)).freqItemsets
+        yield itemsets.where(F.size("items") <= settings.max_tokens)
+    if long_ones:
+        subsets = baskets.where(is_long).groupBy(F.col("items").alias("rest")).count()
+        subsets = subsets.withColumn("items", F.array().cast("array<string>"))
+        for _ in range(settings.max_tokens):
+            subsets = subsets.select("*", F.posexplode("rest").alias("place", "token")).select(
+                "count",
+                F.array_append("items", F.col("token")).alias("items"),
+                F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+            )
+            counted = subsets.groupBy("items").agg(F.sum("count").alias("freq"))
+            yield counted.where(F.col("freq") >= support * long_ones)
+
+
+def _rarest_first(itemsets: DataFrame, tokens: DataFrame) -> DataFrame:
     return (
-        itemsets.where(F.size("items") <= settings.max_tokens)
-        .select("items", F.explode("items").alias("token"))
-        .join(frequent, "token")
+        itemsets.select("items", F.explode("items").alias("token"))
+        .join(tokens, "token")
         .groupBy("items")
         .agg(F.sort_array(F.collect_list(F.struct("urls", "token")))["token"].alias("tokens"))
         .drop("items")
