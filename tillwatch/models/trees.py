@@ -35,6 +35,10 @@ class Tree(NamedTuple):
     boost_round: int
     nodes: Sequence[Node]
 
+    def __reduce__(self) -> tuple:
+        """Trees are sent with every job, and plain tuples pickle much faster than named ones."""
+        return _tree_of_tuples, (self.tree_id, self.boost_round, list(map(tuple, self.nodes)))
+
 
 class Booster(NamedTuple):
     """The model that held out ``fold``. A row's margin is the sum of the leaves it reaches."""
@@ -69,3 +73,7 @@ def split_features(boosters: Sequence[Booster]) -> list[str]:
     """The inputs that any tree of these models looks at."""
     nodes = (node for booster in boosters for tree in booster.trees for node in tree.nodes)
     return sorted({node.feature for node in nodes} - {None})
+
+
+def _tree_of_tuples(tree_id: int, boost_round: int, nodes: Sequence[tuple]) -> Tree:
+    return Tree(tree_id, boost_round, list(map(Node._make, nodes)))
