@@ -39,8 +39,8 @@ def stream_user_history(
         else:
             table.upsert(features.with_history(arrivals, _FEATURES), batch)
 
-    transactions = runner.stream_table(spark, data_dir, schemas.TRANSACTIONS["train"], pace)
-    events = transactions.select(_EVENT_COLUMNS)
+    spec = schemas.TRANSACTIONS["train"].needing(_EVENT_COLUMNS)
+    events = runner.stream_table(spark, data_dir, spec, pace).select(_EVENT_COLUMNS)
     runner.run_stream(events, write_batch, f"{folder}/checkpoint", pace)
     return table.read().select("tx_id", "id_user", *_FEATURES)
 

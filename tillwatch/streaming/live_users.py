@@ -72,7 +72,7 @@ def _follow_users(
     folder: str,
     pace: Pace,
 ) -> DataFrame:
-    users = read_users(spark, data_dir, split)
+    users = read_users(spark, data_dir, split, features.FEATURE_SOURCES)
     table = KeyedTable(spark, f"{folder}/table", ["id_user"])
 
     def write_batch(totals: DataFrame, batch: int) -> None:
@@ -80,6 +80,7 @@ def _follow_users(
         how = "inner" if table.exists(before=batch) else "left"
         table.upsert(finish(features.features_from_totals(users, totals, how)), batch)
 
-    transactions = runner.stream_table(spark, data_dir, schemas.TRANSACTIONS[split], pace)
+    spec = schemas.TRANSACTIONS[split].needing(["tx_id", "id_user", *features.FEATURE_SOURCES])
+    transactions = runner.stream_table(spark, data_dir, spec, pace)
     runner.run_stream(running_user_totals(transactions), write_batch, f"{folder}/checkpoint", pace)
     return table.read()

@@ -32,8 +32,9 @@ def stream_users_per_card(
         known = uses.rows_with(moved) if cards.exists(before=batch) else moved
         cards.upsert(_card_summaries(known), batch)
 
+    spec = schemas.TRANSACTIONS["train"].needing([_CARD, "id_user", "timestamp_tr"])
     running_uses = (
-        runner.stream_table(spark, data_dir, schemas.TRANSACTIONS["train"], pace)
+        runner.stream_table(spark, data_dir, spec, pace)
         .where(F.col(_CARD).isNotNull())
         .groupBy(_CARD, "id_user")
         .agg(F.count("*").alias("n_transactions"), F.min("timestamp_tr").alias("first_use"))
@@ -49,8 +50,11 @@ def stream_hourly_failures(
     folder = f"{job_folder(spark, 'stream', output_dir)}/live_hours"
     table = KeyedTable(spark, f"{folder}/table", ["hour_start"])
     time = F.col("timestamp_tr")
+    spec = schemas.TRANSACTIONS["train"].needing(
+        ["timestamp_tr", "amount", "status", "error_group"]
+    )
     hours = (
-        runner.stream_table(spark, data_dir, schemas.TRANSACTIONS["train"], pace)
+        runner.stream_table(spark, data_dir, spec, pace)
         .where(time.isNotNull())
         .withColumns(trouble_flags())
         .groupBy(start_of_hour(time).alias("hour_start"))
