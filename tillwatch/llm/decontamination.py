@@ -25,8 +25,11 @@ from tillwatch.workspace import Scratch, scratch_table
 MAX_BROADCAST_WORDS = 2_000_000
 _SALTS = 32
 
-# Tasks skip hashes that a bit set of this fixed size rules out. The joins decide about the rest.
-_SIEVE_BITS = 2**26
+# Tasks skip hashes that a Bloom filter of so many 64-bit cells rules out; the joins decide about
+# the rest. A hash's low bits pick its cell, and the six bits at each of these shifts pick a bit
+# there.
+_SIEVE_CELLS = 2**20
+_SIEVE_SHIFTS = (32, 38, 44)
 
 # A task adds up its word counts whenever it holds this many.
 _COUNTS_AT_ONCE = 2_000_000
@@ -114,20 +117,28 @@ class _Sieve:
 
     @classmethod
     def of(cls, df: DataFrame, column: str) -> "_Sieve":
-        place = F.col(column).bitwiseAND(_SIEVE_BITS - 1).cast("int")
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
-        filled = df.groupBy(F.shiftright(place, 6)).agg(F.bit_or(bit)).toArrow()
+        places = [F.shiftright(column, shift).bitwiseAND(63).cast("int") for shift in _SIEVE_SHIFTS]
+        filled = (
+            df.withColumn("place", F.explode(F.array(places)))
+            .groupBy(F.col(column).bitwiseAND(_SIEVE_CELLS - 1))
+            .agg(F.expr("bit_or(shiftleft(1L, place))"))
+            .toArrow()
+        )
         return cls(*(values.to_numpy() for values in filled.columns))
 
     def unpacked(self) -> np.ndarray:
-        table = np.zeros(_SIEVE_BITS // 64, np.int64)
+        table = np.zeros(_SIEVE_CELLS, np.int64)
         table[self.cells] = self.bits
         return table
 
 
 def _passes(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    places = hashes.view(np.int64) & (_SIEVE_BITS - 1)
-    return np.flatnonzero((table.take(places >> 6) >> (places & 63)) & 1)
+    signed = hashes.view(np.int64)
+    cells = table.take(signed & (_SIEVE_CELLS - 1))
+    passing = np.flatnonzero(cells)
+    for shift in _SIEVE_SHIFTS:
+        passing = passing[(cells[passing] >> ((signed[passing] >> shift) & 63)) & 1 == 1]
+    return passing
 
 
 def _tokenized(df: DataFrame, seed_words: int, sieve: _Sieve | None = None) -> DataFrame:
