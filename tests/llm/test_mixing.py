@@ -1,12 +1,13 @@
 """Source mixing: targets against plain Python, and the shape of the schedule."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
 from tests.llm.support import documents
-from tests.support import assert_same_rows, physical_plan, records
+from tests.support import assert_same_rows, physical_plan, records, session_settings
 from tillwatch.llm import mixing
 from tillwatch.llm.jobs import SOURCE_WEIGHTS
 
@@ -98,6 +99,13 @@ def test_passages_hold_exactly_the_words_taken(spark, mix, rows, pieces):
     assert sum(row["taken"] for row in passages) == sum(piece["words"] for piece in pieces)
 
 
+def test_passages_shuffle_the_texts_once(spark, mix, rows):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(mix.passages(documents(spark, rows)))
+    # One exchange brings the texts, and the other the places that they go to.
+    assert len(re.findall(r"Exchange hashpartitioning\(.*identity", plan)) == 2
+
+
 def test_an_unlisted_source_is_left_out(spark):
     docs = documents(
         spark, [(1, "a b", None, "kept"), (2, "c d e", None, "other"), (3, "f", None, None)]

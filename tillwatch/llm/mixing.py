@@ -146,7 +146,8 @@ def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSe
 
 def _identity() -> Column:
     """Equal for repeated rows only, and the same in every run."""
-    return F.struct("doc_id", F.xxhash64("source", F.isnull("source"), "text").alias("content"))
+    content = F.hex(F.xxhash64("source", F.isnull("source"), "text"))
+    return F.concat_ws(":", content, F.col("doc_id").cast("string"))
 
 
 def _source_targets(sized: DataFrame, weights: Weights, settings: MixSettings) -> DataFrame:
