@@ -71,6 +71,10 @@ class FtrlSettings:
     ``l1`` and ``l2`` are the elastic-net penalties for one pass over a shard. ``dropout`` hides
     that share of the features in each step, so that no single one has to be present. With
     ``non_negative`` a feature can only speak for a class, never against it.
+
+    With a ``ratio_prior``, each feature of a two-class problem is learned at the scale of its
+    log-count ratio (Wang and Manning, 2012), smoothed by that many imagined rows. Telling features
+    then overcome the L1 penalty even if they are rare.
     """
 
     alpha: float
@@ -80,6 +84,7 @@ class FtrlSettings:
     passes: int
     dropout: float = 0.0
     non_negative: bool = False
+    ratio_prior: float | None = None
 
 
 @dataclass(frozen=True, eq=False)
@@ -222,6 +227,7 @@ class Learner:
         self._space, self._settings = space, settings
         self._gradients = np.zeros((outputs, space.columns + 1), np.float32)
         self._squares = np.zeros_like(self._gradients)
+        self._scales = np.full(space.columns + 1, not settings.ratio_prior, np.float32)
         self._passes = 1
         self._random = np.random.default_rng(0)
 
@@ -241,6 +247,7 @@ class Learner:
         """The columns that have a weight for any output, and their weights."""
         touched = np.flatnonzero(self._squares.any(axis=0))
         weights = self._weights(self._gradients[:, touched], np.sqrt(self._squares[:, touched]))
+        weights *= self._scales[touched]
         kept = weights.any(axis=0)
         return touched[kept], weights[:, kept]
 
@@ -252,7 +259,21 @@ class Learner:
         values = np.append(found.values, np.ones(count)).astype(np.float32)
         return _Step(columns, Features(rows, places.astype(np.int32), values, count), classes)
 
+    def _count_ratios(self, window: Sequence[_Step]) -> np.ndarray:
+        """By how much each feature's presence raises the log-odds of the second of two classes."""
+        seen = np.zeros((2, self._space.columns + 1), np.float32)
+        for columns, found, classes in window:
+            np.add.at(seen, (np.take(classes, found.rows), columns[found.columns]), 1)
+        sizes = seen[:, -1:] + 1
+        first, second = np.log1p(seen / (self._settings.ratio_prior * sizes / sizes.sum()))
+        return np.append(np.maximum(second - first, 0)[:-1], np.float32(1))
+
     def _replay(self, window: Sequence[_Step]) -> None:
+        if self._settings.ratio_prior:
+            # A feature that has been learned at one scale keeps it.
+            self._scales = np.where(self._scales > 0, self._scales, self._count_ratios(window))
+            for columns, found, _ in window:
+                found.values[:] *= self._scales[columns][found.columns]
         for done in range(self._settings.passes):
             self._passes = max(self._passes, done + 1)
             for step in window:

@@ -19,7 +19,7 @@ THRESHOLD = 0.5
 MAX_TRAINING_ROWS = 24_000
 
 SETTINGS = FtrlSettings(
-    alpha=2.0, beta=1.0, l1=0.5, l2=0.001, passes=6, dropout=0.4, non_negative=True
+    alpha=2.0, beta=1.0, l1=0.5, l2=0.001, passes=6, dropout=0.4, non_negative=True, ratio_prior=8
 )
 
 # Single words and pairs of words are hashed apart, so the far more numerous pairs never land on the
