@@ -101,6 +101,15 @@ def test_mined_rules_decide_where_no_listed_one_does(spark, mined):
     assert not any(name in physical_plan(found) for name in ("Python", "Arrow", "Pandas"))
 
 
+def test_a_listed_section_condemns_its_lookalikes_but_not_the_whole_site(spark):
+    listed = [url_filter.ListedRule("block", "shop.io", "/bets/")]
+    urls = ["http://shop.io/bets/1", "http://shop.io/toys/1", "http://news.org/bets/1"] * 40
+    pages = table(spark, list(enumerate([*urls, "http://shop.io/old/bets/"])), PAGE_SCHEMA)
+    mined = url_filter.mine_block_rules(url_filter.labels_from_list(pages, listed))
+    unlisted = url_filter.filter_urls(pages, listed, mined).where("rule IS NULL")
+    assert unlisted.where("verdict = 'block'").select("path").collect() == [("/old/bets/",)]
+
+
 def test_a_long_url_that_repeats_does_not_blow_up_mining(spark):
     path = "/".join("".join(pair) for pair in combinations("abcdefghijkl", 2))
     rows = spark.createDataFrame([("", path, "block")] * 10, ["host", "path", "verdict"])

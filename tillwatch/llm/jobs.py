@@ -71,9 +71,9 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page, by the listed rules and by rules mined from what those decide."""
+    """Allow or block every page, by the listed rules and by rules mined from what those block."""
     pages = read_input(spark, data_dir, "pages")
-    mined = url_filter.mine_block_rules(url_filter.with_listed_verdicts(pages, LISTED_RULES))
+    mined = url_filter.mine_block_rules(url_filter.labels_from_list(pages, LISTED_RULES))
     return url_filter.filter_urls(pages, LISTED_RULES, mined)
 
 

@@ -98,6 +98,15 @@ def with_listed_verdicts(pages: DataFrame, listed: Sequence[ListedRule]) -> Data
     )
 
 
+def labels_from_list(pages: DataFrame, listed: Sequence[ListedRule]) -> DataFrame:
+    """Labels to mine rules from where there is only a list: what it does not block is allowed.
+
+    Were unlisted pages left out, a list that blocks one section of a site and is silent on the rest
+    would make the whole site's name a rule of full confidence.
+    """
+    return with_listed_verdicts(pages, listed).fillna({"verdict": ALLOW})
+
+
 def mine_block_rules(labelled: DataFrame, settings: MiningSettings = MiningSettings()) -> DataFrame:
     """A stored table ``(tokens, support, confidence)``, mined from ``(host, path, verdict)``.
 
