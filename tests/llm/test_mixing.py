@@ -99,6 +99,15 @@ def test_passages_hold_exactly_the_words_taken(spark, mix, rows, pieces):
     assert sum(row["taken"] for row in passages) == sum(piece["words"] for piece in pieces)
 
 
+def test_a_text_that_is_cut_short_keeps_its_layout(spark):
+    docs = documents(spark, [(1, " one\n\n\ttwo  three four\n", None, "web")])
+    passages = mixing.mix_sources(docs, SOURCE_WEIGHTS).passages(docs)
+    assert dict(passages.select("epoch", "text").collect()) == {
+        1: " one\n\n\ttwo  three four\n",
+        2: " one\n\n\ttwo",
+    }
+
+
 def test_passages_shuffle_the_texts_once(spark, mix, rows):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = physical_plan(mix.passages(documents(spark, rows)))

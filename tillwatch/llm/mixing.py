@@ -23,6 +23,7 @@ from tillwatch.workspace import scratch_table
 MAX_SOURCES = 100_000
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 
 # The golden ratio's fraction, with enough digits to keep a trillion points evenly spread.
 _GOLDEN_STEP = Decimal("0.618033988749894848204587")
@@ -80,7 +81,7 @@ class Mix:
         """``(slot, position, doc_id, source, epoch, taken, text)`` for each use of a document.
 
         Read them in the order of the first two columns. Where a source's target ends inside a
-        document, the text holds only the words that were taken.
+        document, the text ends with the last word that was taken, and keeps its white space.
         """
         uses = self.pieces.groupBy("row", "epoch").agg(
             F.min_by("slot", "first_word").alias("slot"),
@@ -88,8 +89,8 @@ class Mix:
             F.sum("words").alias("taken"),
         )
         texts = docs.select(_identity().alias("identity"), "source", "text")
-        words = F.regexp_extract_all("text", F.lit(_WORD), 0)
-        start = F.array_join(F.slice(words, 1, F.col("taken").cast("int")), " ")
+        words = F.split("text", _WORD_END)
+        start = F.array_join(F.slice(words, 1, F.col("taken").cast("int")), "")
         return (
             uses.join(self.documents, "row")
             .join(texts.dropDuplicates(["identity"]), "identity")
