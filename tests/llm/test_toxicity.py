@@ -120,4 +120,5 @@ def test_held_out_documents_are_ranked_and_labelled_well(spark, large_sample_dir
     )
     # Some junk texts are labelled toxic without holding an insult, so no ranking can find them.
     assert pairwise_auc((row["toxic"], row["score"]) for row in rows if row["quality"]) > 0.98
+    assert pairwise_auc((row["toxic"], row["score"]) for row in rows) > 0.96
     assert np.mean([row["predicted"] == row["toxic"] for row in rows]) > 0.98
