@@ -8,6 +8,7 @@ from itertools import groupby
 from operator import itemgetter
 from statistics import mean, median
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,9 +20,11 @@ from tests.support import (
     pairwise_auc,
     path_of,
     records,
+    session_settings,
 )
 from tillwatch import workspace
 from tillwatch.models import boosting, passes
+from tillwatch.models.batches import BATCH_BYTES_SETTING, batches_cut_by_rows
 from tillwatch.models.binning import learn_thresholds
 from tillwatch.models.boosting import BoostingSettings, fit_boosters
 from tillwatch.models.inputs import USER_INPUTS, category_lists, encode_categories, inputs_of
@@ -161,6 +164,21 @@ def test_a_fit_keeps_only_the_latest_copy_of_its_rows(spark, tmp_path, monkeypat
     assert not list(tmp_path.glob("*/temporary-*"))
 
 
+def test_the_byte_limit_is_lifted_only_inside_the_block_and_unless_it_was_set(spark):
+    def batch_count():
+        def mark(batches):
+            return (pa.record_batch({"rows": [len(batch)]}) for batch in batches)
+
+        wide = spark.range(100, numPartitions=1).select(F.rpad(F.col("id"), 2**20, "x"))
+        return len(wide.mapInArrow(mark, "rows long").collect())
+
+    with batches_cut_by_rows(spark):
+        assert batch_count() == 1
+        with session_settings(spark, {BATCH_BYTES_SETTING: "8m"}):
+            assert batch_count() > 10
+    assert batch_count() > 1
+
+
 def test_a_single_class_and_empty_inputs_still_give_a_model(spark):
     df = small_table(spark, [(None, 1.0, None, 0, fold) for fold in (1, 2)] * 5, SCHEMA)
     fit = fit_boosters(df, ["x", "y", "kind"], "label", [2, 3], QUICK)

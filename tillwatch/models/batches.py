@@ -1,10 +1,11 @@
 """Sending the rows of an Arrow batch down a tree, inside a task."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -20,6 +21,9 @@ ROWS_PER_BATCH = 50_000
 
 _REMEMBERED_CONDITIONS = 1_000
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_NO_BYTE_LIMIT = str(2**31 - 1)
+
 
 def pack_inputs(df: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """The columns ``keep``, then the inputs as one struct: text as it is, the rest as doubles."""
@@ -30,6 +34,22 @@ def pack_inputs(df: DataFrame, names: Sequence[str], keep: Sequence[str]) -> Dat
     return df.select(*map(column, keep), F.struct(values or [F.lit(0.0)]).alias(INPUTS))
 
 
+@contextmanager
+def batches_cut_by_rows(spark: SparkSession) -> Iterator[None]:
+    """Let this thread's jobs limit Arrow batches by rows alone, as :func:`rebatch` does anyway.
+
+    Spark otherwise measures all buffers after every row, which takes several times as long as
+    converting a row of many small columns. A byte limit that is set on the session still holds.
+    """
+    context = spark.sparkContext
+    earlier = context.getLocalProperty(BATCH_BYTES_SETTING)
+    context.setLocalProperty(BATCH_BYTES_SETTING, _NO_BYTE_LIMIT)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(BATCH_BYTES_SETTING, earlier)
+
+
 def rebatch(
     batches: Iterable[pa.RecordBatch], rows: int = ROWS_PER_BATCH
 ) -> Iterator[pa.RecordBatch]:
