@@ -8,6 +8,7 @@ import pytest
 import xxhash
 
 from tests.llm.support import prose, texts
+from tests.support import physical_plan
 from tillwatch.llm import jobs, simhash
 from tillwatch.sources.literals import small_table
 
@@ -104,6 +105,21 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert simhash.drop_near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_a_short_list_of_copies_is_dropped_without_shuffling_the_texts(spark):
+    kept = simhash.drop_near_duplicates(texts(spark, [(1, prose(1)), (2, prose(1)), (3, prose(3))]))
+    assert "Exchange hashpartitioning" not in physical_plan(kept)
+    assert sorted(row["doc_id"] for row in kept.collect()) == [1, 3]
+
+
+def test_rows_without_an_id_are_thinned_like_any_others(spark):
+    def kept(rows):
+        found = simhash.drop_near_duplicates(texts(spark, rows))
+        return found.select("doc_id", "text").collect()
+
+    assert kept([(None, "a b"), (None, "a b")]) == [(None, "a b")]
+    assert kept([(None, "a b"), (5, "a b")]) == [(5, "a b")]
+
+
 def test_the_sample_is_grouped_as_by_brute_force(spark, tiny_sample_dir):
     docs = jobs.read_input(spark, tiny_sample_dir, "documents").select("doc_id", "text").collect()
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in docs}

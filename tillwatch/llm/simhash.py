@@ -69,15 +69,24 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group, with all its columns: that with the smallest ``doc_id``.
 
-    An id stands for one document, so of rows that share a kept id only one stays.
+    An id stands for one document, so of rows that share a kept id only one stays. Texts are joined
+    only to the ids that lose rows, and need no shuffle where Spark finds that list small enough.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")
-    # As a struct, a null id equals itself. Repeats collapse before the one shuffle by this key.
+    # As a struct, a null id equals itself.
     key = F.struct("doc_id").alias("key")
-    rows = docs.select(key, F.struct("*").alias("row")).groupBy("key")
-    single = rows.agg(F.min_by("row", F.xxhash64("row.text")).alias("row"))
-    return single.join(kept.select(key), "key", "left_semi").select("row.*")
+    names_its_group = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    thinned = scratch_table(
+        groups.groupBy(key)
+        .agg(F.bool_or(names_its_group).alias("stays"), F.count("*").alias("rows"))
+        .where(~F.col("stays") | (F.col("rows") > 1))
+    )
+    rows = docs.select(key, F.struct("*").alias("row"))
+    kept, repeated = rows.join(thinned, "key", "left_anti"), thinned.where("stays")
+    if not repeated.isEmpty():
+        repeats = rows.join(repeated, "key", "left_semi").groupBy("key")
+        kept = kept.union(repeats.agg(F.min_by("row", F.xxhash64("row.text"))))
+    return kept.select("row.*")
 
 
 def group_fingerprints(
