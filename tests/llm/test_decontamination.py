@@ -36,6 +36,15 @@ def test_alignments_equal_the_textbook_recurrence(pairs):
         assert points == plain_points(item, passage) == plain_points(item, passage[start:stop])
 
 
+@given(SEQUENCES, st.lists(SEQUENCES, min_size=1, max_size=5), SEQUENCES, SEQUENCES)
+@settings(deadline=None)
+def test_items_that_begin_alike_align_as_they_do_alone(opening, endings, one, another):
+    items = [np.array(opening + ending, np.int64) for ending in endings for _ in range(2)]
+    passages = [np.array(passage, np.int64) for passage in (one, another)] * len(endings)
+    alone = [align([item], [passage])[0].tolist() for item, passage in zip(items, passages)]
+    assert align(items, passages).tolist() == alone
+
+
 def surrounded(seed, words):
     return f"{prose(seed, 100)} {' '.join(words)} {prose(-seed, 100)}"
 
@@ -103,6 +112,25 @@ def test_an_item_is_found_even_if_it_is_all_the_corpus_holds(spark, benchmark):
     assert decontamination.find_leaks(copies, benchmark).count() == 2_000
 
 
+@pytest.mark.parametrize("max_broadcast_words", [decontamination.MAX_BROADCAST_WORDS, 0])
+def test_a_passage_is_found_for_all_the_items_that_share_it(spark, max_broadcast_words):
+    # Made-up questions. The corpus has all their words, but never in this order.
+    questions = [[f"q{n}w{place}" for place in range(8)] for n in range(60)]
+    items = [(n, " ".join(ITEM + question)) for n, question in enumerate(questions)]
+    items += [(60, items[0][1].upper()), (None, items[0][1]), (61, " ".join(questions[1] + ITEM))]
+    planted = [(1, surrounded(1, ITEM)), (2, surrounded(2, ITEM + questions[0]))]
+    clean = [(n, surrounded(n, question[::-1])) for n, question in enumerate(questions, 100)]
+    found = decontamination.find_leaks(
+        texts(spark, planted + clean),
+        table(spark, items, ITEM_SCHEMA),
+        max_broadcast_words=max_broadcast_words,
+    )
+    expected = {(doc, item): (30 / 38, 100, 130) for doc in (1, 2) for item, _ in items}
+    expected |= {(2, item): (1.0, 100, 138) for item in (0, 60, None)}
+    assert {row[:2]: row[2:] for row in found.collect()} == expected
+    assert found.count() == len(expected)
+
+
 def test_empty_tables_have_no_leaks(docs, benchmark):
     assert decontamination.find_leaks(docs.limit(0), benchmark).collect() == []
     assert decontamination.find_leaks(docs, benchmark.limit(0)).collect() == []

@@ -17,12 +17,14 @@ def align(items: Sequence[np.ndarray], passages: Sequence[np.ndarray]) -> np.nda
 
     Of equally good alignments, that which ends first in the item and then in the passage wins.
     Pairs of similar length are padded to one matrix and advance through their items together.
+    There, items that begin alike share the work on a passage up to their first different word.
     """
     results = np.zeros((len(items), 3), np.int64)
     waiting = np.argsort([-len(passage) for passage in passages], kind="stable")
     while len(waiting):
         count = max(_CELLS_PER_ROW // (len(passages[waiting[0]]) + 1), 1)
         pairs, waiting = waiting[:count], waiting[count:]
+        pairs = sorted(pairs, key=lambda pair: (passages[pair].tobytes(), items[pair].tobytes()))
         results[pairs] = _align_padded(
             _padded([items[pair] for pair in pairs], 0),
             _padded([passages[pair] for pair in pairs], 1),
@@ -37,12 +39,27 @@ def _padded(sequences: Sequence[np.ndarray], filler: int) -> np.ndarray:
     return matrix
 
 
+def _shared_words(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    """For how many words of its item each pair aligns exactly like the pair before it."""
+    same_passage = (passages[1:] == passages[:-1]).all(axis=1)
+    same_words = np.logical_and.accumulate(items[1:] == items[:-1], axis=1).sum(axis=1)
+    return np.append(0, same_words * same_passage)
+
+
 def _align_padded(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
-    pairs, fresh = np.arange(len(items)), np.arange(passages.shape[1] + 1)
+    shared, fresh = _shared_words(items, passages), np.arange(passages.shape[1] + 1)
     gaps = fresh * GAP * _SCORE_UNIT
-    row = np.tile(fresh, (len(items), 1))
-    best, stop = np.zeros_like(pairs), np.zeros_like(pairs)
-    for word in items.T:
+    # A pair uses the row of the pair before it until their items part, and then takes a copy.
+    has_row = shared == 0
+    row_of, passages = np.cumsum(has_row) - 1, passages[has_row]
+    row = np.tile(fresh, (len(passages), 1))
+    best, stop = np.zeros((2, len(passages)), np.int64)
+    for place, column in enumerate(items.T):
+        has_row = shared <= place
+        if len(parents := row_of[has_row]) > len(row):
+            row, passages, best, stop = (part[parents] for part in (row, passages, best, stop))
+            row_of = np.cumsum(has_row) - 1
+        pairs, word = np.arange(len(row)), column[has_row]
         step = np.where(passages == word[:, None], MATCH * _SCORE_UNIT, MISMATCH * _SCORE_UNIT)
         row[:, 1:] = np.maximum(row[:, :-1] + step, row[:, 1:] + GAP * _SCORE_UNIT)
         # Skipping words of the passage costs the same for each, so a running maximum settles it.
@@ -50,4 +67,4 @@ def _align_padded(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
         end = (row // _SCORE_UNIT).argmax(axis=1)
         better = row[pairs, end] // _SCORE_UNIT > best // _SCORE_UNIT
         best, stop = np.where(better, row[pairs, end], best), np.where(better, end, stop)
-    return np.column_stack([best // _SCORE_UNIT, best % _SCORE_UNIT, stop])
+    return np.column_stack([best // _SCORE_UNIT, best % _SCORE_UNIT, stop])[row_of]

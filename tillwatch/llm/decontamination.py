@@ -5,7 +5,8 @@ joined to the seed's items, and a Smith-Waterman alignment tells how much of the
 
 An n-gram is rare if its words, at their frequencies in the whole corpus, would seldom meet by
 chance. Its own count is deliberately not used: an item that leaked a million times would look
-common by it.
+common by it. Nor does it matter how many items have it, as many questions may share one passage.
+Items with the same words are searched for as one, and get their ids back after the alignment.
 """
 
 import math
@@ -39,15 +40,14 @@ _COUNTS_AT_ONCE = 2_000_000
 class LeakSettings:
     """What seeds a search, and what counts as a copy.
 
-    A seed has ``seed_words`` words, a chance below ``max_seed_chance`` at any place of the corpus,
-    and occurs in at most ``max_seed_items`` items. An item's ``min_seeds`` rarest n-grams are seeds
-    in any case. A copy reaches ``min_score`` of the points of a verbatim one, or as many points as
-    ``min_run_words`` verbatim words.
+    A seed has ``seed_words`` words and a chance below ``max_seed_chance`` at any place of the
+    corpus. An item's ``min_seeds`` rarest n-grams are seeds in any case. A copy reaches
+    ``min_score`` of the points of a verbatim one, or as many points as ``min_run_words`` verbatim
+    words.
     """
 
     seed_words: int = 3
     max_seed_chance: float = 1e-8
-    max_seed_items: int = 50
     min_seeds: int = 4
     min_score: float = 0.5
     min_run_words: int = 13
@@ -69,9 +69,10 @@ def find_leaks(
     item, row = (F.monotonically_increasing_id().alias(name) for name in ("item", "row"))
     with Scratch() as scratch:
         tests = benchmark.select("item_id", "text").distinct()
-        items = _tokenized(tests, settings.seed_words).withColumnRenamed("words", "item_words")
-        items = scratch.store(items.select("*", item))
-        is_small = (items.agg(F.sum(F.size("item_words"))).first()[0] or 0) <= max_broadcast_words
+        tests = _tokenized(tests, settings.seed_words).withColumnRenamed("words", "item_words")
+        tests = scratch.store(tests.drop("places"))
+        items = scratch.store(tests.drop("item_id").distinct().select("*", item))
+        is_small = (tests.agg(F.sum(F.size("item_words"))).first()[0] or 0) <= max_broadcast_words
         seeds = scratch.store(_rare_seeds(items, docs, settings, scratch))
         texts, sieve = docs.select("doc_id", "text"), _Sieve.of(seeds, "gram")
         suspects = scratch.store(_tokenized(texts, settings.seed_words, sieve).select("*", row))
@@ -80,8 +81,10 @@ def find_leaks(
         passages = _passages(_join_benchmark(suspects.select("row", hit), seeds, "gram", is_small))
         passage = F.slice("words", F.col("start") + 1, F.expr("stop - start")).alias("passage")
         cut_out = passages.join(suspects, "row").select("row", "doc_id", "item", "start", passage)
-        pairs = _join_benchmark(cut_out, items.drop("grams", "places"), "item", is_small)
-        return scratch_table(_best_copies(pairs, settings))
+        pairs = _join_benchmark(cut_out, items.drop("grams"), "item", is_small)
+        ids = tests.join(items, "item_words").select("item", "item_id")
+        copies = _join_benchmark(_copies(pairs, settings), ids, "item", is_small)
+        return scratch_table(_best_copies(copies))
 
 
 def leak_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -215,13 +218,10 @@ def _rare_seeds(
         .withColumn("known", F.count("count").over(own_words))
         .where(F.col("known") == settings.seed_words)
     )
-    shared = placed.groupBy("gram").agg(F.count_distinct("item").alias("items"))
-    is_stock_phrase = F.col("items") > settings.max_seed_items
-    is_rare = ~is_stock_phrase & (F.col("log_chance") <= math.log(_rare_chance(settings, total)))
-    rarest_first = Window.partitionBy("item").orderBy(is_stock_phrase, "log_chance", "offset")
+    is_rare = F.col("log_chance") <= math.log(_rare_chance(settings, total))
+    rarest_first = Window.partitionBy("item").orderBy("log_chance", "offset")
     return (
-        possible.join(shared, "gram")
-        .withColumn("rank", F.row_number().over(rarest_first))
+        possible.withColumn("rank", F.row_number().over(rarest_first))
         .where(is_rare | (F.col("rank") <= settings.min_seeds))
         .select("gram", "item", "offset", "length")
     )
@@ -257,7 +257,8 @@ def _join_benchmark(rows: DataFrame, side: DataFrame, key: str, is_small: bool)
     return salted.join(repeated, [key, "salt"]).drop("salt")
 
 
-def _best_copies(pairs: DataFrame, settings: LeakSettings) -> DataFrame:
+def _copies(pairs: DataFrame, settings: LeakSettings) -> DataFrame:
+    """``(row, doc_id, item, copy)`` for the pairs whose alignment counts as a copy."""
     points = F.col("found")[0]
     copy = F.struct(
         (points / (MATCH * F.size("item_words"))).alias("score"),
@@ -267,7 +268,14 @@ def _best_copies(pairs: DataFrame, settings: LeakSettings) -> DataFrame:
     return (
         pairs.withColumn("found", _alignment(F.col("item_words"), F.col("passage")))
         .where((copy["score"] >= settings.min_score) | (points >= MATCH * settings.min_run_words))
-        .groupBy("doc_id", "item_id")
+        .select("row", "doc_id", "item", copy.alias("copy"))
+    )
+
+
+def _best_copies(copies: DataFrame) -> DataFrame:
+    copy = F.col("copy")
+    return (
+        copies.groupBy("doc_id", "item_id")
         .agg(F.min_by(copy, F.struct(-copy["score"], copy)).alias("copy"))
         .select("doc_id", "item_id", "copy.*")
     )
