@@ -131,6 +131,18 @@ def test_a_passage_is_found_for_all_the_items_that_share_it(spark, max_broadcast
     assert found.count() == len(expected)
 
 
+@pytest.mark.parametrize("repeats", [1, 200])
+def test_any_part_of_an_item_is_found_whatever_the_size_of_the_corpus(spark, repeats):
+    # Made-up words. Both items open with their rarest ones, which no copy has.
+    rare, common = [f"rare{n}" for n in range(4)], [f"common{n}" for n in range(24)]
+    items = [(1, " ".join(rare + common)), (2, " ".join(rare + common[:4]))]
+    parts = [common[start : start + 13] for start in range(12)]
+    edited = ["swapped" if n % 6 == 0 else word for n, word in enumerate(common)]
+    corpus = texts(spark, list(enumerate(map(" ".join, [*parts, edited, rare[::-1]]))) * repeats)
+    found = decontamination.find_leaks(corpus, table(spark, items, ITEM_SCHEMA))
+    assert {row[:2] for row in found.collect()} == {(n, 1) for n in range(13)} | {(0, 2)}
+
+
 def test_empty_tables_have_no_leaks(docs, benchmark):
     assert decontamination.find_leaks(docs.limit(0), benchmark).collect() == []
     assert decontamination.find_leaks(docs, benchmark.limit(0)).collect() == []

@@ -41,9 +41,11 @@ class LeakSettings:
     """What seeds a search, and what counts as a copy.
 
     A seed has ``seed_words`` words and a chance below ``max_seed_chance`` at any place of the
-    corpus. An item's ``min_seeds`` rarest n-grams are seeds in any case. A copy reaches
-    ``min_score`` of the points of a verbatim one, or as many points as ``min_run_words`` verbatim
-    words.
+    corpus, whatever its size. Seeds in any case are an item's ``min_seeds`` rarest n-grams, and the
+    rarest within any ``seeded_run_words`` of its words in a row, or fewer if they make a copy.
+
+    A copy reaches ``min_score`` of the points of a verbatim one, or as many points as
+    ``min_run_words`` verbatim words.
     """
 
     seed_words: int = 3
@@ -51,6 +53,7 @@ class LeakSettings:
     min_seeds: int = 4
     min_score: float = 0.5
     min_run_words: int = 13
+    seeded_run_words: int = 5
 
 
 def find_leaks(
@@ -218,18 +221,26 @@ def _rare_seeds(
         .withColumn("known", F.count("count").over(own_words))
         .where(F.col("known") == settings.seed_words)
     )
-    is_rare = F.col("log_chance") <= math.log(_rare_chance(settings, total))
-    rarest_first = Window.partitionBy("item").orderBy("log_chance", "offset")
+    is_rare = F.col("log_chance") <= math.log(settings.max_seed_chance)
+    rarest_first = Window.orderBy("log_chance", "offset")
     return (
-        possible.withColumn("rank", F.row_number().over(rarest_first))
-        .where(is_rare | (F.col("rank") <= settings.min_seeds))
+        possible.withColumn("rank", F.row_number().over(rarest_first.partitionBy("item")))
+        .withColumn("run", F.explode(_runs_around(settings)))
+        .withColumn("run_rank", F.row_number().over(rarest_first.partitionBy("item", "run")))
+        .where(is_rare | (F.col("rank") <= settings.min_seeds) | (F.col("run_rank") == 1))
         .select("gram", "item", "offset", "length")
+        .distinct()
     )
 
 
-def _rare_chance(settings: LeakSettings, corpus_words: int) -> float:
-    """Whatever chance would not put into the whole corpus even once is rare as well."""
-    return max(settings.max_seed_chance, 1 / corpus_words)
+def _runs_around(settings: LeakSettings) -> Column:
+    """The first words of the runs that need a seed and hold the n-gram at ``offset``."""
+    offset, length = F.col("offset"), F.col("length")
+    longest = F.lit(min(settings.seeded_run_words, settings.min_run_words))
+    run_words = F.least(longest, F.ceil(length * settings.min_score), length)
+    run_words = F.greatest(run_words, F.lit(settings.seed_words))
+    first = F.greatest(offset + settings.seed_words - run_words, F.lit(0))
+    return F.sequence(first, F.least(offset, length - run_words))
 
 
 def _passages(hits: DataFrame) -> DataFrame:
