@@ -133,6 +133,19 @@ def test_the_model_depends_on_neither_partitioning_nor_the_other_folds(spark, mo
     assert sharded.folds == together.folds[:2]
 
 
+def test_even_a_small_fit_groups_its_sums_by_model_and_input(spark, monkeypatch):
+    df, keys = small_table(spark, noisy_rows(60), SCHEMA), []
+    group_by = type(df).groupBy
+
+    def group_and_note_the_keys(rows, *columns):
+        keys.append(tuple(map(str, columns)))
+        return group_by(rows, *columns)
+
+    monkeypatch.setattr(type(df), "groupBy", group_and_note_the_keys)
+    fit_boosters(df, ["x", "y", "kind"], "label", [1], replace(QUICK, max_rounds=1))
+    assert ("model", "input") in keys
+
+
 def test_losing_all_cached_rows_between_passes_changes_nothing(spark, monkeypatch):
     df, inputs = small_table(spark, noisy_rows(600), SCHEMA), ["x", "y", "kind"]
     undisturbed = fit_boosters(df, inputs, "label", [1], QUICK)
