@@ -65,6 +65,11 @@ def test_links_connect_exactly_the_close_fingerprints(spark, max_distance, crowd
     assert partition(prints, links) == partition(prints, close_pairs(prints, max_distance))
 
 
+def test_variants_are_not_broadcast_however_small_their_source_looks(spark):
+    distinct = small_table(spark, zip(clustered_fingerprints()), "fingerprint long")
+    assert "Broadcast" not in physical_plan(simhash.fingerprint_links(distinct))
+
+
 def test_a_chain_is_one_group_named_after_its_smallest_id(spark):
     rows = [
         (7, 0b0),

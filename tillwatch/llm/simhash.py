@@ -126,16 +126,26 @@ def fingerprint_links(
     few = F.col("fingerprints") <= crowd_size
     verified = (
         matches.where(few)
-        .join(segments.toDF("a", "segment", "low"), ["segment", "low"])
-        .join(segments.toDF("b", "segment", "high"), ["segment", "high"])
+        .join(_shuffled(segments.toDF("a", "segment", "low")), ["segment", "low"])
+        .join(_shuffled(segments.toDF("b", "segment", "high")), ["segment", "high"])
         .where((F.col("low") != F.col("high")) | (F.col("a") < F.col("b")))
         .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
     )
     crowded = matches.where(~few).select(
         "segment", F.explode(F.array("low", "high")).alias("value")
     )
-    crowd = segments.join(crowded, ["segment", "value"], "left_semi").select("fingerprint")
-    return verified.select("a", "b").unionByName(_star_links(crowd.distinct(), max_distance))
+    crowd = segments.join(_shuffled(crowded), ["segment", "value"], "left_semi")
+    stars = _star_links(crowd.select("fingerprint").distinct(), max_distance)
+    return verified.select("a", "b").unionByName(stars)
+
+
+def _shuffled(df: DataFrame) -> DataFrame:
+    """Have a join with ``df`` shuffle both of its sides, and broadcast neither.
+
+    Spark sizes an exploded table by the compressed files that it comes from, and so would
+    broadcast millions of rows as if they were a few megabytes.
+    """
+    return df.hint("merge")
 
 
 def _matching_values(values: DataFrame, spans: list[range]) -> DataFrame:
@@ -148,7 +158,7 @@ def _matching_values(values: DataFrame, spans: list[range]) -> DataFrame:
     is_clear = F.col("signature") == F.col("value")
     clear = variants.where(is_clear).select("bit", "signature", "count", "segment")
     is_set = variants.where(~is_clear).select("bit", "signature", F.col("count").alias("more"))
-    one_bit_apart = clear.join(is_set, ["bit", "signature"]).select(
+    one_bit_apart = clear.join(_shuffled(is_set), ["bit", "signature"]).select(
         "segment", "signature", F.col("signature").bitwiseOR(wildcard), F.expr("count + more")
     )
     equal = values.where(F.col("count") > 1).select("segment", "value", "value", "count")
@@ -171,7 +181,8 @@ def _star_links(crowd: DataFrame, max_distance: int) -> DataFrame:
 
     hubs = around(max_distance // 2).groupBy("midpoint").agg(F.min("fingerprint").alias("a"))
     spokes = around((max_distance + 1) // 2).withColumnRenamed("fingerprint", "b")
-    return hubs.join(spokes, "midpoint").where(F.col("a") != F.col("b")).select("a", "b")
+    links = hubs.join(_shuffled(spokes), "midpoint")
+    return links.where(F.col("a") != F.col("b")).select("a", "b")
 
 
 def _mask(bits: range | tuple[int, ...]) -> int:
