@@ -86,6 +86,12 @@ def test_a_chain_is_one_group_named_after_its_smallest_id(spark):
     ]
 
 
+def test_only_the_most_copied_fingerprints_are_broadcast_with_their_groups(spark):
+    prints = small_table(spark, [(1, 0), (2, 0), (3, -1)], "doc_id long, fingerprint long")
+    plan = physical_plan(simhash.group_fingerprints(prints))
+    assert re.findall(r"(\w+Join) .*LeftOuter", plan) == ["SortMergeJoin"]
+
+
 def test_fingerprints_follow_their_definition(spark):
     given = [
         None,

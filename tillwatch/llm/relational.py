@@ -20,16 +20,21 @@ def literal_table(spark: SparkSession, rows: Sequence[Mapping], fields: str) ->
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
-def look_up(rows: DataFrame, details: DataFrame, key: str, hot_keys: int = HOT_KEYS) -> DataFrame:
+def look_up(
+    rows: DataFrame, details: DataFrame, key: str, hot_keys: int = HOT_KEYS, is_long: bool = False
+) -> DataFrame:
     """Left join to a stored table that has one narrow row per ``key``, and its number of ``uses``.
 
     The ``hot_keys`` most used keys are broadcast, so their rows stay where they are. The rows of
     all others, none of which can have a large share, are shuffled. ``rows`` is read twice.
+
+    Spark may broadcast all ``details`` if their files are small. ``is_long`` rules that out, for a
+    table whose many narrow rows take far more memory than disk.
     """
     hot = details.where(F.col("uses") >= _MIN_HOT_USES).orderBy(F.desc("uses"), key).limit(hot_keys)
     others = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
-    joined = rows.join(F.broadcast(hot), key).unionByName(others.join(details, key, "left"))
-    return joined.drop("uses")
+    others = others.join(details.hint("merge") if is_long else details, key, "left")
+    return rows.join(F.broadcast(hot), key).unionByName(others).drop("uses")
 
 
 def rows_per_range(spark: SparkSession, rows: int) -> int:

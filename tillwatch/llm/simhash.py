@@ -98,14 +98,14 @@ def group_fingerprints(
         distinct = scratch.store(prints.groupBy("fingerprint").agg(first, uses))
         links = fingerprint_links(distinct.select("fingerprint"), max_distance, crowd_size)
         labels = connected_components(links).toDF("fingerprint", "component")
-        linked = scratch.store(distinct.join(labels, "fingerprint").drop("uses"))
+        linked = scratch.store(distinct.join(_shuffled(labels), "fingerprint").drop("uses"))
         names = scratch.store(linked.groupBy("component").agg(F.min("first").alias("name"), uses))
-        named = distinct.join(
-            look_up(linked.drop("first"), names, "component"), "fingerprint", "left"
-        )
+        members = look_up(linked.drop("first"), names, "component", is_long=True)
+        named = distinct.join(_shuffled(members), "fingerprint", "left")
         component_id = F.coalesce("name", "first").alias("component_id")
         groups = scratch_table(named.select("fingerprint", component_id, "uses"))
-    return look_up(prints, groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    grouped = look_up(prints, groups, "fingerprint", is_long=True)
+    return grouped.select("doc_id", "fingerprint", "component_id")
 
 
 def fingerprint_links(
@@ -142,8 +142,8 @@ def fingerprint_links(
 def _shuffled(df: DataFrame) -> DataFrame:
     """Have a join with ``df`` shuffle both of its sides, and broadcast neither.
 
-    Spark sizes an exploded table by the compressed files that it comes from, and so would
-    broadcast millions of rows as if they were a few megabytes.
+    Spark sizes a table by the compressed files that it comes from, even if it is exploded, and so
+    would broadcast millions of rows as if they were a few megabytes.
     """
     return df.hint("merge")
 
