@@ -4,10 +4,12 @@ import csv
 import math
 import random
 from dataclasses import replace
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from statistics import mean, median
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -27,6 +29,7 @@ from tillwatch.models import boosting, passes
 from tillwatch.models.batches import BATCH_BYTES_SETTING, batches_cut_by_rows
 from tillwatch.models.binning import learn_thresholds
 from tillwatch.models.boosting import BoostingSettings, fit_boosters
+from tillwatch.models.histograms import Cohorts, LeafSums
 from tillwatch.models.inputs import USER_INPUTS, category_lists, encode_categories, inputs_of
 from tillwatch.models.scoring import mean_scores
 from tillwatch.models.store import load_model, save_model
@@ -146,6 +149,37 @@ def test_even_a_small_fit_groups_its_sums_by_model_and_input(spark, monkeypatch)
     assert ("model", "input") in keys
 
 
+def test_passes_read_one_stored_row_for_each_batch_of_a_fold(spark):
+    df, thresholds = small_table(spark, noisy_rows(600), SCHEMA), {"x": [5.5, 99.0]}
+    with passes.TrainingRows(df, 600, "label", ["x", "kind"], thresholds, [1, 2, 3]) as rows:
+        assert rows.held_out().count() == 3
+        assert rows.held_out_size == 600
+
+
+def test_the_model_depends_on_neither_batches_nor_ranges_of_margins(spark, monkeypatch):
+    df, inputs = small_table(spark, noisy_rows(600), SCHEMA), ["x", "y", "kind"]
+    whole = fit_boosters(df, inputs, "label", [1, 2], QUICK)
+    in_short_ranges = partial(boosting.packed_round_aucs, rows_per_range=40)
+    monkeypatch.setattr(boosting, "packed_round_aucs", in_short_ranges)
+    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(passes, "_MAX_SHARD_ROWS", 100)
+    monkeypatch.setattr(passes, "_MAX_BATCH_ROWS", 16)
+    assert fit_boosters(df, inputs, "label", [1, 2], QUICK) == whole
+
+
+@pytest.mark.parametrize("width", [1, 7, 300])
+def test_sums_by_cohort_equal_those_of_each_tree_alone(width):
+    rng, sizes = np.random.default_rng(3), [9, 5, 2, 1]
+    bins, leaves = rng.integers(width, size=500), [rng.integers(n, size=500) for n in sizes]
+    steps = rng.integers(-99, 99, (2, 500)) / 64
+    trees = [Cohorts(own, np.eye(size)) for own, size in zip(leaves, sizes)]
+    expected = np.zeros((3, sum(sizes), width))
+    for place, own in enumerate(leaves):
+        for row, leaf in enumerate(own):
+            expected[:, sum(sizes[:place]) + leaf, bins[row]] += [*steps[:, row], 1]
+    assert np.array_equal(LeafSums(trees, *steps).by_bin(bins, width), expected)
+
+
 def test_losing_all_cached_rows_between_passes_changes_nothing(spark, monkeypatch):
     df, inputs = small_table(spark, noisy_rows(600), SCHEMA), ["x", "y", "kind"]
     undisturbed = fit_boosters(df, inputs, "label", [1], QUICK)
