@@ -5,8 +5,16 @@ import random
 
 import pytest
 
-from tests.support import assert_same_rows, by_key, defined_result, pairwise_auc, records
-from tillwatch.models.curves import round_aucs, stopping_rounds
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    defined_result,
+    pairwise_auc,
+    physical_plan,
+    records,
+)
+from tillwatch.models.cross_validation import deal_users
+from tillwatch.models.curves import FITTING, HELD_OUT, round_aucs, stopping_rounds
 from tillwatch.models.store import saved_model
 from tillwatch.operators import metrics
 from tillwatch.plans.evaluation import approx_roc_auc
@@ -90,6 +98,20 @@ def test_curves_are_exact_when_margins_are_cut_into_many_ranges(spark, awkward_d
     assert_same_rows(curves, defined_result(awkward_dir, "auc_by_round"))
 
 
+@pytest.mark.parametrize("which", [None, FITTING, HELD_OUT])
+def test_large_tables_get_the_same_curves_without_shuffling_margins(
+    spark, awkward_dir, monkeypatch, which
+):
+    users = deal_users(model_inputs(spark, awkward_dir))
+    boosters = saved_model(spark, awkward_dir).boosters
+    by_ranges = round_aucs(users, boosters, "is_fraud", which)
+    frauds = users.where("is_fraud = 1").count()
+    monkeypatch.setattr("tillwatch.models.curves._ROWS_PER_CHUNK", frauds - 1)
+    by_chunks = round_aucs(users, boosters, "is_fraud", which)
+    assert "good_margins" not in physical_plan(by_chunks)
+    assert sorted(by_chunks.collect()) == sorted(by_ranges.collect())
+
+
 def test_early_stopping_ignores_ties_and_rounds_after_the_stop(spark):
     curves = {1: [0.6, 0.7, 0.7, 0.65, 0.9], 2: [0.5, 0.4, 0.6, 0.5], 3: [None] * 4}
     rows = [(fold, n, auc) for fold, curve in curves.items() for n, auc in enumerate(curve, 1)]
