@@ -1,6 +1,7 @@
 """What a task keeps in memory while it sends batches down trees."""
 
 import gc
+import tracemalloc
 import weakref
 
 import numpy as np
@@ -35,3 +36,17 @@ def test_a_scored_batch_is_freed_at_once(no_cycle_collector):
     alive = weakref.ref(rows)
     del rows
     assert alive() is None
+
+
+def peak_bytes(batches, booster):
+    tracemalloc.start()
+    try:
+        for _ in range(batches):
+            assert batch_of_numbers().margins(booster)[1] == len(booster.trees) - 1
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_remembered_conditions_take_little_memory_however_many_there_are():
+    assert peak_bytes(1, stumps(900)) < 20 * 2**20
