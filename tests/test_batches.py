@@ -50,3 +50,7 @@ def peak_bytes(batches, booster):
 
 def test_remembered_conditions_take_little_memory_however_many_there_are():
     assert peak_bytes(1, stumps(900)) < 20 * 2**20
+
+
+def test_scoring_many_batches_takes_no_more_memory_than_one(no_cycle_collector):
+    assert peak_bytes(20, stumps(100)) < 1.2 * peak_bytes(1, stumps(100))
