@@ -54,3 +54,20 @@ def test_remembered_conditions_take_little_memory_however_many_there_are():
 
 def test_scoring_many_batches_takes_no_more_memory_than_one(no_cycle_collector):
     assert peak_bytes(20, stumps(100)) < 1.2 * peak_bytes(1, stumps(100))
+
+
+def test_a_remembered_condition_takes_a_bit_for_each_row():
+    growth = peak_bytes(1, stumps(300)) - peak_bytes(1, stumps(100))
+    assert growth < 200 * ROWS_PER_BATCH / 4
+
+
+@pytest.mark.parametrize("leaves", [1, 2, 256, 257])
+def test_rows_reach_their_leaves_however_many_there_are(leaves):
+    nodes = []
+    for n in range(leaves - 1):
+        split = Node(2 * n, "x", n, left_child=2 * n + 1, right_child=2 * n + 2)
+        nodes += [split, Node(2 * n + 1, leaf_value=n)]
+    tree = Tree(0, 1, [*nodes, Node(len(nodes), leaf_value=leaves - 1)])
+    rows, numbers = batch_of_numbers(), np.arange(ROWS_PER_BATCH)
+    assert np.array_equal(rows.leaf_values(tree), np.minimum(numbers, leaves - 1))
+    assert np.array_equal(rows.leaves(tree), np.minimum(2 * numbers + 1, len(nodes)))
