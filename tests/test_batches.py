@@ -71,3 +71,16 @@ def test_rows_reach_their_leaves_however_many_there_are(leaves):
     rows, numbers = batch_of_numbers(), np.arange(ROWS_PER_BATCH)
     assert np.array_equal(rows.leaf_values(tree), np.minimum(numbers, leaves - 1))
     assert np.array_equal(rows.leaves(tree), np.minimum(2 * numbers + 1, len(nodes)))
+
+
+def test_trees_added_in_sweeps_round_exactly_as_one_after_another():
+    rows, trees = batch_of_numbers(), []
+    for n in range(37):
+        root = Node(0, "x", 1_300 * n, left_child=1, right_child=2)
+        trees.append(Tree(n, n + 1, [root, Node(1, leaf_value=n / 7), Node(2, leaf_value=-0.1)]))
+    margins = np.random.default_rng(1).normal(size=ROWS_PER_BATCH)
+    expected = margins.copy()
+    for n in range(37):
+        expected += np.where(np.arange(ROWS_PER_BATCH) <= 1_300 * n, n / 7, -0.1)
+    rows.add_trees(margins, trees)
+    assert np.array_equal(margins, expected)
