@@ -2,7 +2,9 @@
 
 import shutil
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -10,7 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward_data
-from tests.support import assert_same_rows, defined_result, session_settings
+from tests.support import assert_same_rows, defined_result, records, session_settings
 from tillwatch.cli import JOBS
 from tillwatch.sources.schemas import SchemaError
 from tillwatch.streaming import runner
@@ -101,6 +103,42 @@ def test_a_stream_with_an_interval_keeps_taking_new_files(spark, awkward_dir, tm
     assert_same_rows(job.result(), defined_result(awkward_dir, name))
 
 
+def test_the_card_stream_keeps_its_uses_once_and_in_one_file_per_bucket(
+    spark, tiny_sample_dir, tmp_path
+):
+    JOBS["stream_users_per_card"](spark, tiny_sample_dir, str(tmp_path))
+    folder = tmp_path / "live_cards"
+    for table in ("uses", "table"):
+        files = Counter(path.parent for path in folder.glob(f"{table}/*/_bucket=*/*.parquet"))
+        assert set(files.values()) == {1}
+    assert not list(folder.glob("checkpoint/state/*"))
+
+
+def test_the_card_stream_adds_up_late_repeated_and_incomplete_rows(spark, awkward_dir, tmp_path):
+    data_dir, rows = folder_without("train_transactions", awkward_dir, tmp_path)
+    day = {None: None} | {number: datetime(2025, 1, number, tzinfo=UTC) for number in range(1, 10)}
+
+    def after(*attempts):
+        arrivals = [
+            {"tx_id": 1, "card_mask_hash": card, "id_user": user, "timestamp_tr": day[number]}
+            for card, user, number in attempts
+        ]
+        awkward_data.add_file(
+            data_dir, "train_transactions", rows.from_pylist(arrivals, rows.schema)
+        )
+        cards = JOBS["stream_users_per_card"](spark, str(data_dir), str(tmp_path / "out"))
+        return sorted(tuple(card.values()) for card in records(cards))
+
+    # The cards and payments are made up for this test.
+    first = after(("a", 1, 5), ("a", 1, 5), ("a", 2, 7), ("a", 3, None), ("", None, 1))
+    assert first == [("", 1, 0, None), ("a", 4, 3, day[7])]
+    assert after((None, 1, 1)) == first
+    late = after(("a", 2, 3), ("a", None, 1), ("", None, 2), ("", 1, 4))
+    assert late == [("", 3, 1, None), ("a", 6, 3, day[5])]
+    tied = after(("a", 3, 3), ("a", 2, None), ("a", None, 1))
+    assert tied == [("", 3, 1, None), ("a", 9, 3, day[3])]
+
+
 def test_a_stream_checks_the_columns_of_its_source(spark, awkward_dir, tmp_path):
     data_dir, rows = folder_without("train_transactions", awkward_dir, tmp_path)
     awkward_data.add_file(data_dir, "train_transactions", rows.drop("status"))

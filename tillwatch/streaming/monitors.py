stream_users_per_card: keep each card's uses in one place

Symptom: stream_users_per_card spent most of its CPU on bookkeeping, and its number of files grew with tasks times buckets.
Evidence: On 1.8 million rows it took 209 CPU s per GB. RocksDB held a second copy of the stored uses table, and that state turned off adaptive execution, so every task wrote into every bucket and reading the cards back took 96 tasks.
Fix: Total each batch with a plain groupBy and add it to the uses table as it stood before that batch. To resume a stream begun by an earlier version, remove its live_cards/checkpoint/state folder once; the tables stay valid.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1840 -> 321 s, shuffle 0.42 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.96 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 137 -> 134 MB; at 6 GB of input CPU 2522 -> 799 s, shuffle 2.46 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 5.73 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 168 -> 369 MB; with hot keys, at 1 GB of input CPU 2097 -> 343 s, shuffle 0.55 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.21 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 137 -> 143 MB.

@@ -9,7 +9,7 @@ from tillwatch.sources import schemas
 from tillwatch.sources.keyed_table import KeyedTable
 from tillwatch.streaming import runner
 from tillwatch.streaming.runner import CATCH_UP, Pace
-from tillwatch.workspace import job_folder
+from tillwatch.workspace import Scratch, job_folder
 
 __all__ = ["stream_users_per_card", "stream_hourly_failures"]
 
@@ -22,24 +22,29 @@ def stream_users_per_card(
     """Track how many users each card has, and since when it has been shared.
 
     State is kept per card and user, so a card with millions of users is spread like any other.
+    The ``uses`` table is its only copy. A streaming aggregation would keep a second one, and turn
+    off adaptive execution, without which every task writes a file into every bucket of the tables.
     """
     folder = f"{job_folder(spark, 'stream', output_dir)}/live_cards"
     uses = KeyedTable(spark, f"{folder}/uses", [_CARD, "id_user"])
     cards = KeyedTable(spark, f"{folder}/table", [_CARD])
 
-    def write_batch(moved: DataFrame, batch: int) -> None:
-        uses.upsert(moved, batch)
-        known = uses.rows_with(moved) if cards.exists(before=batch) else moved
-        cards.upsert(_card_summaries(known), batch)
+    def write_batch(arrived: DataFrame, batch: int) -> None:
+        with Scratch() as scratch:
+            known = moved = arrived
+            if uses.exists(before=batch):
+                known = scratch.store(_add_uses(uses.rows_with(arrived, before=batch), arrived))
+                moved = known.where("moved").drop("moved")
+            uses.upsert(moved, batch)
+            cards.upsert(_card_summaries(known), batch)
 
     spec = schemas.TRANSACTIONS["train"].needing([_CARD, "id_user", "timestamp_tr"])
-    running_uses = (
+    attempts = (
         runner.stream_table(spark, data_dir, spec, pace)
         .where(F.col(_CARD).isNotNull())
-        .groupBy(_CARD, "id_user")
-        .agg(F.count("*").alias("n_transactions"), F.min("timestamp_tr").alias("first_use"))
+        .select(_CARD, "id_user", "timestamp_tr")
     )
-    runner.run_stream(running_uses, write_batch, f"{folder}/checkpoint", pace)
+    runner.run_stream(attempts, write_batch, f"{folder}/checkpoint", pace, _card_uses)
     return cards.read()
 
 
@@ -69,6 +74,27 @@ def stream_hourly_failures(
     return table.read()
 
 
+def _card_uses(attempts: DataFrame) -> DataFrame:
+    """One row per card and user, the null user included."""
+    return attempts.groupBy(_CARD, "id_user").agg(
+        F.count("*").alias("n_transactions"), F.min("timestamp_tr").alias("first_use")
+    )
+
+
+def _add_uses(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Both sets of uses added up. ``moved`` marks those that the arrivals have a part in."""
+    return (
+        stored.withColumn("moved", F.lit(False))
+        .unionByName(arrived.withColumn("moved", F.lit(True)))
+        .groupBy(_CARD, "id_user")
+        .agg(
+            F.sum("n_transactions").alias("n_transactions"),
+            F.min("first_use").alias("first_use"),
+            F.bool_or("moved").alias("moved"),
+        )
+    )
+
+
 def _card_summaries(uses: DataFrame) -> DataFrame:
     """One row per card. Spark keeps only each task's two earliest uses before it shuffles them."""
     totals = uses.groupBy(_CARD).agg(

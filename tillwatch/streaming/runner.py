@@ -71,15 +71,20 @@ def run_stream(
     write_batch: Callable[[DataFrame, int], None],
     checkpoint: str,
     pace: Pace,
+    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
     """Hand each batch of new or updated rows to ``write_batch``, with the batch's number.
 
     After a stop the last batch is delivered again under the same number, so ``write_batch`` must
     replace whatever it wrote for that number before. A source that has no files yet delivers an
     empty batch 0 in the same way, so that the result exists from the start.
+
+    Each batch passes through ``condense`` first, so a writer that needs only its totals does not
+    have all its rows cached.
     """
 
     def deliver(rows: DataFrame, batch: int) -> None:
+        rows = condense(rows)
         # Reading every partition once commits the state, however often the writer reads the rows.
         try:
             rows.persist().count()
@@ -97,7 +102,7 @@ def run_stream(
     finally:
         query.stop()
     if not folders.count_matches(spark, f"{checkpoint}/offsets/[0-9]*"):
-        write_batch(small_table(spark, [], stream.schema), 0)
+        write_batch(condense(small_table(spark, [], stream.schema)), 0)
 
 
 def append_batch(rows: DataFrame, path: str, batch: int) -> None:
