@@ -18,7 +18,11 @@ from tillwatch.operators.running import (
     sum_overall,
     sum_so_far,
 )
-from tillwatch.operators.slicing import SLICE_ROWS_SETTING, Slicing
+from tillwatch.operators.slicing import MAX_SLICES, SLICE_ROWS_SETTING, Slicing
+from tillwatch.operators.transaction_features import (
+    slice_histories_and_cards,
+    with_cards_and_history,
+)
 from tillwatch.sources.literals import small_table
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -75,6 +79,66 @@ def test_a_table_without_hot_keys_is_not_cut(spark):
     assert not Slicing.measure(df, ["key"], [F.col("id")]).cuts
 
 
+def attempts(spark, rows, hot_key=-1):
+    """Made-up undated payments, a third of which have ``hot_key`` as their user and their card."""
+    key = F.when(F.col("id") % 3 == 0, F.lit(hot_key)).otherwise(F.col("id") % 50_000)
+    return spark.range(0, rows, numPartitions=4).select(
+        F.col("id").alias("tx_id"),
+        key.alias("id_user"),
+        key.cast("string").alias("card_mask_hash"),
+        F.lit(None).cast("timestamp").alias("timestamp_tr"),
+        F.lit(1.0).alias("amount"),
+        F.lit("fail").alias("status"),
+        F.lit(None).cast("string").alias("error_group"),
+    )
+
+
+def test_hot_users_and_cards_are_found_in_one_pass(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    df = attempts(spark, 90_000)
+    by_user, by_card = slice_histories_and_cards(df.mapInArrow(counted, df.schema))
+    assert by_user.cuts and by_card.cuts
+    assert rows_read.value == 90_000
+
+
+@pytest.mark.parametrize(
+    ("rows", "hot_key", "chosen"),
+    [
+        (600_000, -1, {}),
+        (6_000_000, None, {}),
+        (6_000_000, -1, {SLICE_ROWS_SETTING: "10000"}),
+    ],
+)
+def test_one_pass_cuts_about_as_often_as_counting_first(spark, rows, hot_key, chosen):
+    df, grouping = attempts(spark, rows, hot_key), (["id_user"], [F.col("tx_id")])
+    with session_settings(spark, chosen):
+        counted = Slicing.measure(df, *grouping)
+        (uncounted,) = Slicing.measure_together(df, [grouping], count_first=False)
+    assert {cut["key"] for cut in uncounted.cuts} == {counted.cuts[0]["key"]}
+    assert len(uncounted.cuts) == pytest.approx(len(counted.cuts), rel=0.2)
+
+
+def test_one_pass_keeps_the_number_of_slices_bounded(spark):
+    with session_settings(spark, {SLICE_ROWS_SETTING: "2"}):
+        by_user, _ = slice_histories_and_cards(attempts(spark, 600_000))
+    assert MAX_SLICES / 4 < len(by_user.cuts) < MAX_SLICES
+
+
+@pytest.mark.parametrize("rows", [0, 1, 60])
+def test_cuts_from_one_pass_change_nothing_for_null_keys_and_repeated_rows(spark, rows):
+    df = attempts(spark, rows).union(attempts(spark, rows, hot_key=None))
+    whole = with_cards_and_history(df.union(df)).toArrow()
+    with session_settings(spark, {SLICE_ROWS_SETTING: "7"}):
+        assert_same_rows(with_cards_and_history(df.union(df)), whole)
+    assert len(whole) == 4 * rows
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, tiny_slices, how):
     rng = random.Random(1)
